@@ -58,21 +58,24 @@ def keyed_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | Sequence[Column],
     aggs: Sequence[Running],
 ) -> DataFrame:
     """Attach running aggregates per ``keys`` along ``order`` (ascending, total order).
 
-    ``bucket`` must be non-decreasing along ``order`` within a key. ``keys`` may be
+    ``bucket`` (one column, or several compared left to right) must be
+    non-decreasing along ``order`` within a key. ``keys`` may be
     empty for a global scan. Key columns must not be NULL (filter or fill them first):
     plain equality on ``(key, bucket)`` lets the join reuse the window's partitioning,
     so the big table is shuffled only once.
     """
     keys = list(keys)
     order = list(order)
-    data = df.withColumn(_B, bucket.cast("bigint"))
-    w_local = Window.partitionBy(*keys, _B).orderBy(*order)
-    w_bucket = Window.partitionBy(*keys).orderBy(_B)
+    parts = [bucket] if isinstance(bucket, Column) else list(bucket)
+    bcols = [f"{_B}{i}" for i in range(len(parts))]
+    data = df.withColumns({n: c for n, c in zip(bcols, parts)})
+    w_local = Window.partitionBy(*keys, *bcols).orderBy(*order)
+    w_bucket = Window.partitionBy(*keys).orderBy(*bcols)
     order_struct = F.struct(*[F.col(c) for c in order])
 
     local_cols: dict[str, Column] = {_RN: F.row_number().over(w_local)}
@@ -121,14 +124,14 @@ def keyed_scan(
 
     local = data.withColumns(local_cols)
     # Summary per (key, bucket): computed from the same input, aggregated map-side.
-    summary = data.groupBy(*keys, _B).agg(*summary_aggs)
+    summary = data.groupBy(*keys, *bcols).agg(*summary_aggs)
     prefix = summary.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(_B).alias("_k_b"), *prefix_cols
+        *[F.col(k).alias(f"_k_{k}") for k in keys], *[F.col(b).alias(f"_k_{b}") for b in bcols], *prefix_cols
     )
-    cond = [F.col(k) == F.col(f"_k_{k}") for k in keys] + [F.col(_B) == F.col("_k_b")]
+    cond = [F.col(k) == F.col(f"_k_{k}") for k in keys + bcols]
     joined = local.join(prefix, on=cond, how="inner")
     out = joined.withColumns({a.name: finals[a.name]() for a in aggs})
-    drop = [_B, _RN, "_k_b"] + [f"_k_{k}" for k in keys]
+    drop = [*bcols, _RN] + [f"_k_{k}" for k in keys + bcols]
     drop += [c for c in out.columns if c.startswith(("_l_", "_p_"))]
     return out.drop(*drop)
 
