@@ -111,10 +111,12 @@ def test_partition_map_tagging(spark, mid_dir):
     assert Counter((r["seq"], r["user_name"], r["url_len"]) for r in rows) == want
 
 
-def test_buffered_chunks_hold_every_row(spark, mid_dir, scratch):
-    df = Y.buffered_chunk_writer(spark, mid_dir, 10)
+def test_buffered_chunks_hold_every_row(spark, small_dir, scratch):
+    from tidemark.operators.custom import FolderSink, deliver_chunks
+
+    df = Y.buffered_chunk_writer(spark, small_dir, 10)
     rows = df.collect()
-    log = pq.read_table(os.path.join(mid_dir, "click_log.parquet")).to_pylist()
+    log = pq.read_table(os.path.join(small_dir, "click_log.parquet")).to_pylist()
     assert Counter((r["seq"], r["ts_ms"]) for r in rows) == Counter((r["seq"], r["ts_ms"]) for r in log)
     by_chunk = Counter(r["chunk_id"] for r in rows)
     assert max(by_chunk.values()) <= 10
@@ -124,9 +126,14 @@ def test_buffered_chunks_hold_every_row(spark, mid_dir, scratch):
             short[cid.rsplit("-", 1)[0]] += 1
     assert all(v == 1 for v in short.values())
     out = os.path.join(scratch, "chunks")
-    Y.deliver_chunks(df, out)
-    Y.deliver_chunks(df, out)  # a replay replaces, it does not add
-    assert spark.read.parquet(out).count() == len(log)
+    first = deliver_chunks(df, FolderSink(out)).collect()
+    again = deliver_chunks(df, FolderSink(out)).collect()  # a replay replaces, it does not add
+    assert sorted(first) == sorted(again)
+    assert sum(r["rows"] for r in first) == len(log)
+    files = os.listdir(out)
+    assert len(files) == len(by_chunk)
+    delivered = spark.read.json(out)
+    assert delivered.count() == len(log)
 
 
 def test_approx_hourly_uv_within_bound(spark, mid_dir):

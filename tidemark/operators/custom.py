@@ -70,3 +70,67 @@ def chunk_rows(df: DataFrame, size: int, schema: str, prefix: str = "") -> DataF
             yield batch
 
     return df.mapInPandas(run, schema)
+
+
+class ChunkSink:
+    """An external sink that accepts one chunk of rows at a time, keyed by chunk id.
+
+    ``put`` must replace an earlier delivery of the same chunk id, which is what makes
+    re-delivery after a task retry or a stream restart harmless.
+    """
+
+    def put(self, chunk_id: str, rows: pd.DataFrame) -> None:
+        raise NotImplementedError
+
+
+class FolderSink(ChunkSink):
+    """Writes each chunk as one JSON-lines file named by its chunk id (replaced on replay)."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def put(self, chunk_id: str, rows: pd.DataFrame) -> None:
+        import os
+
+        os.makedirs(self.folder, exist_ok=True)
+        final = os.path.join(self.folder, f"{chunk_id}.jsonl")
+        partial = final + ".partial"
+        rows.to_json(partial, orient="records", lines=True)
+        os.replace(partial, final)
+
+
+def deliver_chunks(chunked: DataFrame, sink: ChunkSink, retries: int = 3) -> DataFrame:
+    """Send every chunk of ``chunked`` (rows with ``chunk_id``) to ``sink`` from the executors.
+
+    Each chunk is delivered with up to ``retries`` retries. The result is one receipt
+    row per chunk ``(chunk_id, rows)``; it is lazy, so run an action on it.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: pd.DataFrame | None = None
+        receipts = []
+
+        def send(frame: pd.DataFrame) -> None:
+            for cid, rows in frame.groupby("chunk_id", sort=False):
+                for attempt in range(retries + 1):
+                    try:
+                        sink.put(cid, rows.drop(columns=["chunk_id"]))
+                        break
+                    except Exception:
+                        if attempt == retries:
+                            raise
+                receipts.append((cid, len(rows)))
+
+        for batch in batches:
+            # A chunk may straddle two Arrow batches: hold back the last chunk id.
+            frame = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
+            if frame.empty:
+                continue
+            last = frame["chunk_id"].iloc[-1]
+            pending = frame[frame["chunk_id"] == last]
+            send(frame[frame["chunk_id"] != last])
+        if pending is not None and not pending.empty:
+            send(pending)
+        yield pd.DataFrame(receipts, columns=["chunk_id", "rows"])
+
+    return chunked.mapInPandas(run, "chunk_id STRING, rows BIGINT")

@@ -3,8 +3,6 @@ per-task mapping with set-up and tear-down, and chunked delivery to a sink."""
 
 from __future__ import annotations
 
-import os
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,13 +49,3 @@ def buffered_chunk_writer(spark: SparkSession, data_dir: str, size: int = 10) ->
     """Every click row (copies included) assigned to a delivery chunk of at most ``size``."""
     log = read_table(spark, data_dir, "click_log").select("seq", "user_name", "url", "ts_ms")
     return chunk_rows(log, size, "seq BIGINT, user_name STRING, url STRING, ts_ms BIGINT, chunk_id STRING")
-
-
-def deliver_chunks(chunked: DataFrame, path: str) -> None:
-    """Deliver chunked rows: one file set per chunk, replaced if the chunk is delivered again.
-
-    Dynamic partition overwrite makes delivery idempotent: a replayed chunk
-    overwrites its earlier output instead of adding to it.
-    """
-    (chunked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("chunk_id").parquet(os.fspath(path)))
