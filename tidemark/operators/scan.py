@@ -73,7 +73,9 @@ def keyed_scan(
     order = list(order)
     parts = [bucket] if isinstance(bucket, Column) else list(bucket)
     bcols = [f"{_B}{i}" for i in range(len(parts))]
-    data = df.withColumns({n: c for n, c in zip(bcols, parts)})
+    # Non-nullable bucket columns: the join below then infers no extra null filter on
+    # one branch only, so both branches share (and reuse) the same input exchange.
+    data = df.withColumns({n: F.coalesce(c.cast("bigint"), F.lit(0).cast("bigint")) for n, c in zip(bcols, parts)})
     w_local = Window.partitionBy(*keys, *bcols).orderBy(*order)
     w_bucket = Window.partitionBy(*keys).orderBy(*bcols)
     order_struct = F.struct(*[F.col(c) for c in order])
@@ -87,9 +89,8 @@ def keyed_scan(
         loc, summ, pre = f"_l_{a.name}", f"_s_{a.name}", f"_p_{a.name}"
         if a.kind == "count":
             local_cols[loc] = F.count(F.lit(1)).over(_frame(w_local, a.inclusive))
-            summary_aggs.append(F.count(F.lit(1)).alias(summ))
             prefix_cols.append(
-                F.coalesce(F.sum(summ).over(_frame(w_bucket, False)), F.lit(0)).alias(pre)
+                F.coalesce(F.sum("_s_rows").over(_frame(w_bucket, False)), F.lit(0)).alias(pre)
             )
             finals[a.name] = lambda loc=loc, pre=pre: (F.col(loc) + F.col(pre)).cast("bigint")
         elif a.kind == "sum":
@@ -123,8 +124,12 @@ def keyed_scan(
             raise ValueError(f"unknown running aggregate kind {a.kind!r}")
 
     local = data.withColumns(local_cols)
-    # Summary per (key, bucket): computed from the same input, aggregated map-side.
-    summary = data.groupBy(*keys, *bcols).agg(*summary_aggs)
+    # Summary per (key, bucket), taken from the windowed rows: they are already
+    # partitioned by (key, bucket), so the summary needs no shuffle of its own and the
+    # input is read and shuffled once.
+    # The bucket's row count is read from the window's row number, which also keeps the
+    # optimizer from pruning the window out of this branch and re-reading the input.
+    summary = local.groupBy(*keys, *bcols).agg(F.max(_RN).alias("_s_rows"), *summary_aggs)
     prefix = summary.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys], *[F.col(b).alias(f"_k_{b}") for b in bcols], *prefix_cols
     )

@@ -20,12 +20,14 @@ CLICK_LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 def distinct_clicks(log: DataFrame, *columns: str) -> DataFrame:
     """One row per ``seq``: drop at-least-once redeliveries.
 
-    Rows sharing a ``seq`` are identical, so any of them is the click. ``columns``
-    (``seq`` is always kept) prunes before the shuffle, which is hash-partitioned on
-    ``seq`` and therefore balanced whatever the user or URL skew.
+    Rows sharing a ``seq`` are identical copies, so a plain ``distinct`` over the kept
+    columns (``seq`` always among them) removes exactly the redeliveries. It plans as
+    a hash aggregate with map-side combining, and its shuffle is keyed by the whole
+    row, unique ``seq`` included, so it stays balanced whatever the user or URL skew.
+    ``columns`` prunes before the shuffle.
     """
     cols = ["seq", *[c for c in columns if c != "seq"]] if columns else log.columns
-    return log.select(*cols).dropDuplicates(["seq"])
+    return log.select(*cols).distinct()
 
 
 def with_event_time(clicks: DataFrame, ts_ms: str = "ts_ms", name: str = "ts") -> DataFrame:
