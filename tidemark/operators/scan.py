@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _B = "_scan_bucket"
 _RN = "_scan_rn"
@@ -75,7 +76,12 @@ def keyed_scan(
     bcols = [f"{_B}{i}" for i in range(len(parts))]
     # Non-nullable bucket columns: the join below then infers no extra null filter on
     # one branch only, so both branches share (and reuse) the same input exchange.
-    data = df.withColumns({n: F.coalesce(c.cast("bigint"), F.lit(0).cast("bigint")) for n, c in zip(bcols, parts)})
+    data = df.withColumns(dict(zip(bcols, parts)))
+    data = data.withColumns({
+        n: F.coalesce(F.col(n), F.lit("" if isinstance(data.schema[n].dataType, StringType) else 0)
+                      .cast(data.schema[n].dataType))
+        for n in bcols
+    })
     w_local = Window.partitionBy(*keys, *bcols).orderBy(*order)
     w_bucket = Window.partitionBy(*keys).orderBy(*bcols)
     order_struct = F.struct(*[F.col(c) for c in order])

@@ -24,7 +24,7 @@ def whole_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     landing file must fit in one task's memory, as CSV drops normally do.
     """
     use_utc(spark)
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder).selectExpr("_metadata.file_path AS file_name", "value AS content")
