@@ -196,3 +196,18 @@ def test_running_pv_stream_matches_batch(spark, small_dir, tmp):
     got = _rows(spark, out, ["seq", "user_name", "pv"])
     want = sorted(tuple(r) for r in R.running_user_pv(spark, small_dir).collect())
     assert got == want
+
+
+def test_pair_join_stream_matches_batch(spark, small_dir, tmp):
+    from tidemark.plans import joins as J
+
+    src = os.path.join(small_dir, "pair_stream.parquet")
+    land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
+    schema = "seq BIGINT, side STRING, key STRING, tag STRING, ts_ms BIGINT"
+    _land_parquet(src, land, 4, "seq", 0, 2)
+    _run(S.start_pair_join(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(land), out, ck))
+    _land_parquet(src, land, 4, "seq", 2, 4)
+    _run(S.start_pair_join(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(land), out, ck))
+    cols = ["key", "left_seq", "left_tag", "left_ts_ms", "right_seq", "right_tag", "right_ts_ms"]
+    want = sorted(tuple(r) for r in J.two_stream_join(spark, small_dir).select(*cols).collect())
+    assert _rows(spark, out, cols) == want

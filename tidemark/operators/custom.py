@@ -134,3 +134,29 @@ def deliver_chunks(chunked: DataFrame, sink: ChunkSink, retries: int = 3) -> Dat
         yield pd.DataFrame(receipts, columns=["chunk_id", "rows"])
 
     return chunked.mapInPandas(run, "chunk_id STRING, rows BIGINT")
+
+
+def window_aggregate_udf(
+    df: DataFrame, keys: list[str], column: str, fn: Callable[[pd.Series], object], return_type: str, name: str
+) -> DataFrame:
+    """Aggregate ``column`` per group with a user function of a pandas Series.
+
+    A grouped-aggregate pandas UDF: Arrow batches per group, one result per group. Use it
+    when no built-in aggregate expresses the accumulator; the group's values are held
+    in memory by one task, so prefer mergeable built-ins for unbounded groups.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    udaf = pandas_udf(fn, return_type)
+    return df.groupBy(*keys).agg(udaf(df[column]).alias(name))
+
+
+def window_process(
+    df: DataFrame, keys: list[str], fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Apply ``fn(key, rows)`` to the full contents of every group (for example a window).
+
+    ``applyInPandas`` hands each group to the function as one pandas frame, so the
+    function sees the group's rows and, through the key, its bounds.
+    """
+    return df.groupBy(*keys).applyInPandas(fn, schema)

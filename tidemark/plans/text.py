@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import strict_long
 from tidemark.operators.ranking import rank_within
+from tidemark.operators.routing import route_column
 from tidemark.operators.scan import Running, keyed_scan
 from tidemark.sources.tables import read_table
 from tidemark.sources.text import tab_fields, tokens
@@ -64,7 +65,7 @@ def route_numbers(values: DataFrame, threshold: int = 100) -> DataFrame:
     n = strict_long(F.col("value"))
     return values.select(
         "seq", "value", n.alias("n"),
-        F.when(n > threshold, F.lit("main")).otherwise(F.lit("side")).alias("route"),
+        route_column(n > threshold).alias("route"),
     )
 
 
@@ -73,11 +74,6 @@ def number_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_numbers(read_table(spark, data_dir, "number_text"))
 
 
-def write_routes(routed: DataFrame, path: str) -> None:
-    """Write main and side rows to ``route=main`` and ``route=side`` in one pass."""
-    routed.write.mode("overwrite").partitionBy("route").parquet(path)
-
-
 def score_tsv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three tab-separated fields of every line of the score files."""
     return tab_fields(read_table(spark, data_dir, "score_tsv")).select("file_name", "line_no", "f1", "f2", "f3")

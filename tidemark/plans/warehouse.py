@@ -101,6 +101,19 @@ def city_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.where("accepted").select("doc_id", *CITY_FIELDS).dropDuplicates(["doc_id"])
 
 
+def load_city_rows(accepted: DataFrame, sink, batch_size: int = 3, retries: int = 3) -> DataFrame:
+    """Load accepted city rows into a warehouse sink in batches of ``batch_size``.
+
+    Each batch is retried up to ``retries`` times; a batch retried after a partial
+    failure may be delivered twice, so the sink keys rows by ``doc_id`` (an upsert),
+    which leaves exactly one row per accepted document. Returns one receipt per batch.
+    """
+    from tidemark.operators.custom import chunk_rows, deliver_chunks
+
+    schema = "doc_id BIGINT, longitude STRING, city STRING, latitude STRING, chunk_id STRING"
+    return deliver_chunks(chunk_rows(accepted, batch_size, schema, prefix="city-"), sink, retries)
+
+
 def rejected_city_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``doc_id`` of every document that is not a single JSON object."""
     parsed = parse_city_json(read_table(spark, data_dir, "city_json"))

@@ -233,3 +233,28 @@ def running_user_pv_stream(clicks: DataFrame) -> DataFrame:
     return users.groupBy("user_name").applyInPandasWithState(
         _running_pv, RUNNING_PV_SCHEMA, "count BIGINT", "append", GroupStateTimeout.NoTimeout
     )
+
+
+# ---------------------------------------------------------------- stream-stream join
+
+def start_pair_join(pairs: DataFrame, path: str, checkpoint: str, bound_ms: int | None = None) -> StreamingQuery:
+    """Join the left and right rows of a keyed pair stream over their whole history.
+
+    Each pair is emitted once, in the micro-batch where its second row arrives. Without
+    ``bound_ms`` both sides are kept in state forever; with it, rows more than
+    ``bound_ms`` apart in event time are not paired and state is released by watermark.
+    """
+    from tidemark.plans.joins import side
+
+    left, right = side(pairs, "left"), side(pairs, "right")
+    if bound_ms is None:
+        joined = left.join(right, "key", "inner")
+    else:
+        lt = left.withColumn("_lt", ms_to_ts(F.col("left_ts_ms"))).withWatermark("_lt", duration(bound_ms))
+        rt = right.withColumn("_rt", ms_to_ts(F.col("right_ts_ms"))).withWatermark("_rt", duration(bound_ms))
+        cond = ((lt["key"] == rt["key"]) & (F.col("_rt") >= F.col("_lt") - F.expr(f"INTERVAL {bound_ms} MILLISECONDS"))
+                & (F.col("_rt") <= F.col("_lt") + F.expr(f"INTERVAL {bound_ms} MILLISECONDS")))
+        joined = lt.join(rt, cond, "inner").select(lt["key"], "left_seq", "left_tag", "left_ts_ms",
+                                                   "right_seq", "right_tag", "right_ts_ms")
+    return _start(joined.select("key", "left_seq", "left_tag", "left_ts_ms", "right_seq", "right_tag", "right_ts_ms"),
+                  path, checkpoint)
