@@ -211,3 +211,29 @@ def test_pair_join_stream_matches_batch(spark, small_dir, tmp):
     cols = ["key", "left_seq", "left_tag", "left_ts_ms", "right_seq", "right_tag", "right_ts_ms"]
     want = sorted(tuple(r) for r in J.two_stream_join(spark, small_dir).select(*cols).collect())
     assert _rows(spark, out, cols) == want
+
+
+def test_periodic_reports_stream_with_restart(spark, scratch, tmp):
+    from tests.test_goldens import CLICK_FILE, CLICK_SCHEMA
+    from tidemark.streaming.timers import periodic_user_pv_stream
+
+    # The small in-order click file, then one far-future click that moves the watermark
+    # past every timer (made-up user).
+    rows = [(i + 1, u, url, ts, ts) for i, (u, url, ts) in enumerate(CLICK_FILE)]
+    rows.append((len(rows) + 1, "zz-flush", "./x", 10_000_000, 10_000_000))
+    land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
+    os.makedirs(land)
+    cut = [rows[:6], rows[6:]]
+    for i, part in enumerate(cut):
+        path = os.path.join(land, f"part-{i:04d}.parquet")
+        spark.createDataFrame(part, CLICK_SCHEMA).toPandas().to_parquet(path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+        q = (periodic_user_pv_stream(click_stream(spark, land, 1)).writeStream.format("parquet")
+             .option("checkpointLocation", ck).trigger(availableNow=True).start(out))
+        _run(q)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).where("user_name <> 'zz-flush'").collect())
+    assert got == sorted([
+        ("Alice", 12000, 1), ("Bob", 13000, 7), ("Bob", 14000, 7), ("Bob", 15000, 8), ("Bob", 17000, 8),
+        ("Bob", 18000, 8), ("Bob", 19000, 8), ("Bob", 23000, 8), ("Bob", 25000, 8),
+        ("Mary", 11000, 3), ("Mary", 16000, 3), ("Mary", 21000, 3),
+    ])
