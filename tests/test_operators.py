@@ -109,3 +109,28 @@ def test_grouped_udf_and_window_process(spark):
     out = {r["k"]: (r["n"], r["path"]) for r in window_process(df, ["k"], summary, "k STRING, n BIGINT, path STRING")
            .collect()}
     assert out == {"a": (2, "1,5"), "b": (3, "2,2,9")}
+
+
+def test_sessions_match_brute_force_for_any_bucket_width(spark):
+    from tidemark.operators.windows import assign_sessions
+
+    rnd = random.Random(11)
+    rows, t = [], {}
+    for i in range(500):
+        key = "hot" if rnd.random() < 0.4 else f"u{rnd.randint(0, 5)}"
+        t[key] = t.get(key, 0) + rnd.choice([0, 500, 1000, 1999, 2000, 2001, 3000, 9000])
+        rows.append((i, key, t[key]))
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "seq BIGINT, key STRING, ts BIGINT")
+    want = {}
+    for key in {r[1] for r in rows}:
+        mine = sorted((r for r in rows if r[1] == key), key=lambda r: (r[2], r[0]))
+        start, last = None, None
+        for seq, _, ts in mine:
+            if last is None or ts - last > 2000:
+                start = ts
+            want[seq] = start
+            last = ts
+    for width in (1000, 4000, 50_000, 10**9):
+        got = assign_sessions(df, ["key"], "ts", "seq", 2000, bucket_ms=width).collect()
+        assert {r["seq"]: r["session_start_ms"] for r in got} == want, width

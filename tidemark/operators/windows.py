@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import ms_to_ts
-from tidemark.operators.scan import Running, keyed_scan
 
 
 def duration(ms: int) -> str:
@@ -88,14 +87,42 @@ def assign_sessions(
     """Tag every row with ``session_start_ms``, the time of its session's first row.
 
     Each row at ``t`` spans ``[t, t + gap)``; a key's spans that overlap or touch merge
-    into one session. Computed as gaps-and-islands with two skew-safe keyed scans
-    (previous time, then the latest session start so far), bucketed by event time.
+    into one session, so a row starts a session when it is the key's first or lies more
+    than ``gap`` after the previous row. Computed in one bucketed pass (buckets of
+    ``bucket_ms`` event time), so a very active key is spread over many tasks:
+
+    * inside each ``(key, bucket)`` a window finds the previous row and the latest
+      session start among the bucket's rows after its first;
+    * a per-bucket summary (first and last time, latest inner start) is scanned per
+      key, which settles whether each bucket's first row starts a session and the
+      latest start of all earlier buckets;
+    * the summary is joined back on ``(key, bucket)``.
     """
-    order = [ts_ms, tiebreak]
-    bucket = F.floor(F.col(ts_ms) / F.lit(bucket_ms))
-    with_prev = keyed_scan(df, keys, order, bucket, [Running("_prev_ts", "previous", F.col(ts_ms))])
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("_prev_ts").isNull() | (F.col(ts_ms) - F.col("_prev_ts") > gap_ms), F.col(ts_ms))
-    ).drop("_prev_ts")
-    tagged = keyed_scan(starts, keys, order, bucket, [Running("session_start_ms", "max", F.col("_start"))])
-    return tagged.drop("_start")
+    keys = list(keys)
+    b = "_sess_b"
+    data = df.withColumn(b, F.coalesce(F.floor(F.col(ts_ms) / F.lit(bucket_ms)).cast("bigint"), F.lit(0).cast("bigint")))
+    w = Window.partitionBy(*keys, b).orderBy(ts_ms, tiebreak)
+    prev = F.lag(ts_ms).over(w)
+    rn = F.row_number().over(w)
+    inner_start = F.when((rn > 1) & (F.col(ts_ms) - prev > gap_ms), F.col(ts_ms))
+    local = data.withColumn("_rn", rn).withColumn("_inner", inner_start).withColumn(
+        "_inner_run", F.max("_inner").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    summary = local.groupBy(*keys, b).agg(
+        F.min(ts_ms).alias("_first"), F.max(ts_ms).alias("_last"), F.max("_inner").alias("_inner_max"),
+        F.max("_rn").alias("_rows"),
+    )
+    wb = Window.partitionBy(*keys).orderBy(b)
+    prev_last = F.lag("_last").over(wb)
+    first_starts = prev_last.isNull() | (F.col("_first") - prev_last > gap_ms)
+    bucket_start = F.greatest(F.col("_inner_max"), F.when(first_starts, F.col("_first")))
+    prefix = summary.withColumn("_bucket_start", bucket_start).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(b).alias("_k_b"),
+        F.when(first_starts, F.col("_first")).alias("_first_start"),
+        F.max("_bucket_start").over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    )
+    cond = [F.col(k) == F.col(f"_k_{k}") for k in keys] + [F.col(b) == F.col("_k_b")]
+    joined = local.join(prefix, cond, "inner")
+    start = F.greatest(F.col("_inner_run"), F.col("_first_start"), F.col("_before"))
+    drop = [b, "_rn", "_inner", "_inner_run", "_k_b", "_first_start", "_before"] + [f"_k_{k}" for k in keys]
+    return joined.withColumn("session_start_ms", start).drop(*drop)

@@ -250,3 +250,26 @@ UNION ALL SELECT seq, 2, user_name FROM e WHERE user_name = 'Bob'
 UNION ALL SELECT seq, CAST(CASE WHEN user_name = 'Marry' THEN 2 WHEN user_name = 'Bob' THEN 3 ELSE 1 END AS INTEGER), ev
 FROM e
 """
+
+
+def entry_page_bounce_rate(spark: SparkSession, data_dir: str, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
+    """Per entry page: browsing sessions that started there, how many were single-click
+    visits (bounces), and the bounce rate.
+
+    Sessions are those of ``click_session_summary``; sessions whose entry URL is NULL
+    are not attributed to a page.
+    """
+    sessions = click_session_summary(spark, data_dir, gap_ms).where(F.col("entry_url").isNotNull())
+    per_page = sessions.groupBy("entry_url").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum(F.when(F.col("clicks") == 1, 1).otherwise(0)).cast("bigint").alias("bounces"),
+    )
+    return per_page.withColumn("bounce_rate", F.col("bounces") / F.col("sessions"))
+
+
+ENTRY_PAGE_BOUNCE_RATE_SQL = f"""
+WITH s AS ({CLICK_SESSION_SUMMARY_SQL})
+SELECT entry_url, count(*) AS sessions, CAST(sum(CASE WHEN clicks = 1 THEN 1 ELSE 0 END) AS BIGINT) AS bounces,
+       sum(CASE WHEN clicks = 1 THEN 1 ELSE 0 END) / count(*) AS bounce_rate
+FROM s WHERE entry_url IS NOT NULL GROUP BY entry_url
+"""
