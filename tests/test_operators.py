@@ -134,3 +134,26 @@ def test_sessions_match_brute_force_for_any_bucket_width(spark):
     for width in (1000, 4000, 50_000, 10**9):
         got = assign_sessions(df, ["key"], "ts", "seq", 2000, bucket_ms=width).collect()
         assert {r["seq"]: r["session_start_ms"] for r in got} == want, width
+
+
+def test_position_in_runs_matches_brute_force(spark):
+    from tidemark.operators.scan import position_in_runs
+
+    rnd = random.Random(21)
+    rows = []
+    for i in range(600):
+        key = "hot" if rnd.random() < 0.4 else f"u{rnd.randint(0, 4)}"
+        rows.append((i, key, rnd.randint(0, 30)))
+    df = spark.createDataFrame(rows, "seq BIGINT, key STRING, v BIGINT")
+    want, last, pos = {}, {}, {}
+    for seq, key, v in rows:
+        if key not in last or abs(v - last[key]) >= 20:
+            pos[key] = 1
+        else:
+            pos[key] += 1
+        last[key] = v
+        want[seq] = pos[key]
+    for width in (1, 9, 64, 10_000):
+        got = position_in_runs(df, ["key"], ["seq"], F.floor(F.col("seq") / width), "v",
+                               lambda p, c: F.abs(c - p) >= 20).collect()
+        assert {r["seq"]: r["run_pos"] for r in got} == want, width

@@ -172,3 +172,58 @@ def trailing_frame(
     w = Window.partitionBy(*keys, "_tf_chunk").orderBy(pos).rowsBetween(-(size - 1), 0)
     out = data.withColumns({name: fn(w) for name, fn in aggs.items()})
     return out.where(F.col("_tf_chunk") == F.col("_tf_home")).drop("_tf_home", "_tf_chunk")
+
+
+def position_in_runs(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column,
+    value: str,
+    breaks: Callable[[Column, Column], Column],
+    name: str = "run_pos",
+) -> DataFrame:
+    """Number each row within its run: a run restarts at a key's first row and wherever
+    ``breaks(previous_value, value)`` holds between consecutive rows.
+
+    One bucketed pass (no chained scans): inside each ``(key, bucket)`` a window finds
+    the previous row and the latest run start after the bucket's first row; a per-bucket
+    summary (row count, first and last value, latest inner start) is scanned per key to
+    place each bucket's first row and the latest start of earlier buckets; the summary
+    is joined back on ``(key, bucket)``. ``bucket`` must be non-decreasing along
+    ``order``; key columns must not be NULL.
+    """
+    keys, order = list(keys), list(order)
+    b = "_run_b"
+    data = df.withColumn(b, F.coalesce(bucket.cast("bigint"), F.lit(0).cast("bigint")))
+    w = Window.partitionBy(*keys, b).orderBy(*order)
+    local = data.withColumn("_rn", F.row_number().over(w)).withColumn("_prev", F.lag(value).over(w))
+    local = local.withColumn("_inner", F.when((F.col("_rn") > 1) & breaks(F.col("_prev"), F.col(value)), F.col("_rn")))
+    local = local.withColumn("_inner_run", F.max("_inner").over(w.rowsBetween(UNBOUNDED, 0)))
+    summary = local.groupBy(*keys, b).agg(
+        F.max("_rn").alias("_rows"), F.max(F.when(F.col("_rn") == 1, F.col(value))).alias("_first"),
+        F.max_by(value, "_rn").alias("_last"), F.max("_inner").alias("_inner_max"),
+    )
+    wb = Window.partitionBy(*keys).orderBy(b)
+    before = F.coalesce(F.sum("_rows").over(wb.rowsBetween(UNBOUNDED, -1)), F.lit(0))
+    prev_last = F.lag("_last").over(wb)
+    first_starts = prev_last.isNull() | breaks(prev_last, F.col("_first"))
+    staged = summary.withColumn("_before", before).withColumn("_first_starts", first_starts)
+    staged = staged.withColumn(
+        "_bucket_start",
+        F.greatest(F.col("_before") + F.col("_inner_max"), F.when(F.col("_first_starts"), F.col("_before") + 1)),
+    )
+    prefix = staged.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col(b).alias("_k_b"), "_before", "_first_starts",
+        F.max("_bucket_start").over(wb.rowsBetween(UNBOUNDED, -1)).alias("_earlier_start"),
+    )
+    cond = [F.col(k) == F.col(f"_k_{k}") for k in keys] + [F.col(b) == F.col("_k_b")]
+    joined = local.join(prefix, cond, "inner")
+    pos = F.col("_before") + F.col("_rn")
+    start = F.greatest(
+        F.col("_before") + F.col("_inner_run"),
+        F.when(F.col("_first_starts"), F.col("_before") + 1),
+        F.col("_earlier_start"),
+    )
+    drop = [b, "_rn", "_prev", "_inner", "_inner_run", "_k_b", "_before", "_first_starts", "_earlier_start"]
+    return joined.withColumn(name, (pos - start + 1).cast("bigint")).drop(*drop, *[f"_k_{k}" for k in keys])

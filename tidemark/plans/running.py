@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.scan import Running, keyed_scan, trailing_frame
+from tidemark.operators.scan import Running, keyed_scan, position_in_runs, trailing_frame
 from tidemark.sources.clicks import distinct_clicks
 from tidemark.sources.tables import read_table
 
@@ -140,17 +140,11 @@ def idle_reset_visit_counter(spark: SparkSession, data_dir: str, ttl_ms: int = 1
     the run.
     """
     clicks = _user_clicks(spark, data_dir, "arrival_ms")
-    b = seq_bucket(bucket_width)
-    s1 = keyed_scan(
-        clicks, ["user_name"], ["seq"], b,
-        [Running("_pos", "count"), Running("_prev", "previous", F.col("arrival_ms"))],
+    runs = position_in_runs(
+        clicks, ["user_name"], ["seq"], seq_bucket(bucket_width), "arrival_ms",
+        lambda prev, cur: cur - prev >= ttl_ms, name="visits",
     )
-    starts = s1.withColumn(
-        "_start",
-        F.when(F.col("_prev").isNull() | (F.col("arrival_ms") - F.col("_prev") >= ttl_ms), F.col("_pos")),
-    )
-    s2 = keyed_scan(starts, ["user_name"], ["seq"], b, [Running("_run", "max", F.col("_start"))])
-    return s2.select("seq", "user_name", (F.col("_pos") - F.col("_run") + 1).alias("visits"))
+    return runs.select("seq", "user_name", "visits")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -40,11 +40,13 @@ def closed_window_counts(clicks: DataFrame, key: str, size_ms: int, slide_ms: in
                          delay_ms: int) -> DataFrame:
     """Counts per ``key`` and event-time window, emitted once when the window closes.
 
-    Rows behind the watermark are dropped; state of a window is released when the
+    Redeliveries (same ``seq``) count once. Rows behind the watermark are dropped; state of a window is released when the
     watermark passes its end.
     """
     timed = clicks.where(F.col(key).isNotNull()).withColumn("ts", ms_to_ts(F.col("ts_ms")))
-    timed = timed.withWatermark("ts", duration(delay_ms))
+    # Redelivered copies carry the same event time, so they are dropped under the same
+    # watermark that closes the windows; the dedup state expires with it.
+    timed = timed.withWatermark("ts", duration(delay_ms)).dropDuplicatesWithinWatermark(["seq"])
     w = F.window("ts", duration(size_ms), duration(slide_ms)) if slide_ms else F.window("ts", duration(size_ms))
     counts = timed.groupBy(w.alias("window"), key).agg(F.count(F.lit(1)).alias("cnt"))
     return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
