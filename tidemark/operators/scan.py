@@ -61,9 +61,14 @@ def keyed_scan(
     order: Sequence[str],
     bucket: Column | Sequence[Column],
     aggs: Sequence[Running],
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Attach running aggregates per ``keys`` along ``order`` (ascending, total order).
 
+    With ``distinct_rows`` exact duplicate rows are removed first, inside the scan's
+    own ``(key, bucket)`` partitioning (copies share key and bucket), so the input is
+    shuffled once for both the de-duplication and the scan.
+
     ``bucket`` (one column, or several compared left to right) must be
     non-decreasing along ``order`` within a key. ``keys`` may be
     empty for a global scan. Key columns must not be NULL (filter or fill them first):
@@ -82,6 +87,8 @@ def keyed_scan(
                       .cast(data.schema[n].dataType))
         for n in bcols
     })
+    if distinct_rows:
+        data = data.repartition(*keys, *bcols).distinct()
     w_local = Window.partitionBy(*keys, *bcols).orderBy(*order)
     w_bucket = Window.partitionBy(*keys).orderBy(*bcols)
     order_struct = F.struct(*[F.col(c) for c in order])
@@ -182,6 +189,7 @@ def position_in_runs(
     value: str,
     breaks: Callable[[Column, Column], Column],
     name: str = "run_pos",
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Number each row within its run: a run restarts at a key's first row and wherever
     ``breaks(previous_value, value)`` holds between consecutive rows.
@@ -196,6 +204,8 @@ def position_in_runs(
     keys, order = list(keys), list(order)
     b = "_run_b"
     data = df.withColumn(b, F.coalesce(bucket.cast("bigint"), F.lit(0).cast("bigint")))
+    if distinct_rows:  # exact duplicates share key and bucket: drop them after this one shuffle
+        data = data.repartition(*keys, b).distinct()
     w = Window.partitionBy(*keys, b).orderBy(*order)
     local = data.withColumn("_rn", F.row_number().over(w)).withColumn("_prev", F.lag(value).over(w))
     local = local.withColumn("_inner", F.when((F.col("_rn") > 1) & breaks(F.col("_prev"), F.col(value)), F.col("_rn")))

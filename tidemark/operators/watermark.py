@@ -20,12 +20,15 @@ SEQ_BUCKET = 1 << 18
 
 def with_watermark_at_arrival(
     df: DataFrame, ts_ms: str = "ts_ms", seq: str = "seq", delay_ms: int = 0, bucket_width: int = SEQ_BUCKET,
-    name: str = "wm",
+    name: str = "wm", distinct_rows: bool = False,
 ) -> DataFrame:
-    """Add ``name``: the watermark current when each row arrived (NULL for the first)."""
+    """Add ``name``: the watermark current when each row arrived (NULL for the first).
+
+    ``distinct_rows`` drops exact duplicate rows (redeliveries) inside the scan.
+    """
     scanned = keyed_scan(
         df, [], [seq], F.floor(F.col(seq) / F.lit(bucket_width)),
-        [Running("_max_before", "max", F.col(ts_ms), inclusive=False)],
+        [Running("_max_before", "max", F.col(ts_ms), inclusive=False)], distinct_rows=distinct_rows,
     )
     return scanned.withColumn(name, F.col("_max_before") - F.lit(delay_ms) - F.lit(1)).drop("_max_before")
 

@@ -83,6 +83,7 @@ def assign_sessions(
     tiebreak: str,
     gap_ms: int,
     bucket_ms: int = 86_400_000,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Tag every row with ``session_start_ms``, the time of its session's first row.
 
@@ -101,6 +102,8 @@ def assign_sessions(
     keys = list(keys)
     b = "_sess_b"
     data = df.withColumn(b, F.coalesce(F.floor(F.col(ts_ms) / F.lit(bucket_ms)).cast("bigint"), F.lit(0).cast("bigint")))
+    if distinct_rows:  # exact duplicates share key and bucket: drop them after this one shuffle
+        data = data.repartition(*keys, b).distinct()
     w = Window.partitionBy(*keys, b).orderBy(ts_ms, tiebreak)
     prev = F.lag(ts_ms).over(w)
     rn = F.row_number().over(w)

@@ -82,10 +82,10 @@ def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_session_summary(spark: SparkSession, data_dir: str, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
     """Per user browsing session (30 minutes of inactivity ends one): size, distinct URLs,
     entry and exit pages."""
-    clicks = distinct_clicks(_log(spark, data_dir), "user_name", "url", "ts_ms").where(
+    deliveries = _log(spark, data_dir).select("seq", "user_name", "url", "ts_ms").where(
         F.col("user_name").isNotNull()
     )
-    tagged = assign_sessions(clicks, ["user_name"], "ts_ms", "seq", gap_ms)
+    tagged = assign_sessions(deliveries, ["user_name"], "ts_ms", "seq", gap_ms, distinct_rows=True)
     order = F.struct("ts_ms", "seq")
     per_url = tagged.groupBy("user_name", "session_start_ms", "url").agg(
         F.count(F.lit(1)).alias("c"), F.min(order).alias("lo"), F.max(order).alias("hi")

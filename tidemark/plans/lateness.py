@@ -39,7 +39,8 @@ def _closed_only(counts: DataFrame, clicks: DataFrame, delay_ms: int) -> DataFra
 
 def watermark_lag_audit(spark: SparkSession, data_dir: str, delay_ms: int = 0) -> DataFrame:
     """Each click's event time beside the watermark current at its arrival."""
-    audited = with_watermark_at_arrival(_clicks(spark, data_dir).select("seq", "ts_ms"), delay_ms=delay_ms)
+    log = read_table(spark, data_dir, "click_log").select("seq", "ts_ms")
+    audited = with_watermark_at_arrival(log, delay_ms=delay_ms, distinct_rows=True)
     return audited.select(
         "seq", "ts_ms", "wm", (F.col("wm") - F.col("ts_ms")).alias("lag_ms"),
         F.coalesce(F.col("ts_ms") <= F.col("wm"), F.lit(False)).alias("behind"),

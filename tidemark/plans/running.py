@@ -29,14 +29,22 @@ def _user_clicks(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return clicks.where(F.col("user_name").isNotNull())
 
 
-def with_running_pv(clicks: DataFrame, bucket_width: int = SEQ_BUCKET) -> DataFrame:
+def _user_deliveries(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Click-log rows with a user, redeliveries still in: scans that take
+    ``distinct_rows=True`` remove them inside their own partitioning."""
+    log = read_table(spark, data_dir, "click_log").select("seq", "user_name", *cols)
+    return log.where(F.col("user_name").isNotNull())
+
+
+def with_running_pv(clicks: DataFrame, bucket_width: int = SEQ_BUCKET, distinct_rows: bool = False) -> DataFrame:
     """Add ``pv``: the user's clicks with ``seq`` at most this one's."""
-    return keyed_scan(clicks, ["user_name"], ["seq"], seq_bucket(bucket_width), [Running("pv", "count")])
+    return keyed_scan(clicks, ["user_name"], ["seq"], seq_bucket(bucket_width), [Running("pv", "count")],
+                      distinct_rows=distinct_rows)
 
 
 def running_user_pv(spark: SparkSession, data_dir: str, bucket_width: int = SEQ_BUCKET) -> DataFrame:
     """Each user's running click count after every click, in arrival order."""
-    return with_running_pv(_user_clicks(spark, data_dir), bucket_width).select("seq", "user_name", "pv")
+    return with_running_pv(_user_deliveries(spark, data_dir), bucket_width, True).select("seq", "user_name", "pv")
 
 
 def count_changelog(running: DataFrame, count: str = "pv") -> DataFrame:
@@ -53,7 +61,7 @@ def count_changelog(running: DataFrame, count: str = "pv") -> DataFrame:
 
 def user_count_changelog(spark: SparkSession, data_dir: str, bucket_width: int = SEQ_BUCKET) -> DataFrame:
     """The updating click count per user as insert / retract / update rows."""
-    return count_changelog(with_running_pv(_user_clicks(spark, data_dir), bucket_width))
+    return count_changelog(with_running_pv(_user_deliveries(spark, data_dir), bucket_width, True))
 
 
 def most_active_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +90,11 @@ def every_fifth_avg_ts(spark: SparkSession, data_dir: str, every: int = 5,
     The running sum is taken in DECIMAL(38,0) so that very active users cannot
     overflow BIGINT.
     """
-    clicks = _user_clicks(spark, data_dir, "ts_ms")
+    clicks = _user_deliveries(spark, data_dir, "ts_ms")
     scanned = keyed_scan(
         clicks, ["user_name"], ["seq"], seq_bucket(bucket_width),
         [Running("n", "count"), Running("_sum", "sum", F.col("ts_ms").cast("decimal(38,0)"))],
+        distinct_rows=True,
     )
     return scanned.where(F.col("n") % every == 0).select(
         "user_name", "n", "seq", F.floor(F.col("_sum") / F.col("n")).cast("bigint").alias("avg_ts")
@@ -96,8 +105,8 @@ def count_window_user(spark: SparkSession, data_dir: str, size: int = 10, slide:
                       bucket_width: int = SEQ_BUCKET) -> DataFrame:
     """On every ``slide``-th click of a user, summarise that user's last ``size`` clicks."""
     numbered = keyed_scan(
-        _user_clicks(spark, data_dir, "ts_ms"), ["user_name"], ["seq"], seq_bucket(bucket_width),
-        [Running("n", "count")],
+        _user_deliveries(spark, data_dir, "ts_ms"), ["user_name"], ["seq"], seq_bucket(bucket_width),
+        [Running("n", "count")], distinct_rows=True,
     )
     framed = trailing_frame(
         numbered, ["user_name"], "n", size,
@@ -116,10 +125,10 @@ def moving_avg_ts(spark: SparkSession, data_dir: str, preceding: int = 3,
     ``seq``. Positions come from a skew-safe scan bucketed by event hour; the frame of
     four rows then runs inside bounded chunks.
     """
-    clicks = _user_clicks(spark, data_dir, "ts_ms").withColumn("_sec", F.floor(F.col("ts_ms") / 1000))
+    clicks = _user_deliveries(spark, data_dir, "ts_ms").withColumn("_sec", F.floor(F.col("ts_ms") / 1000))
     numbered = keyed_scan(
         clicks, ["user_name"], ["_sec", "seq"], F.floor(F.col("ts_ms") / F.lit(bucket_ms)),
-        [Running("_pos", "count")],
+        [Running("_pos", "count")], distinct_rows=True,
     )
     framed = trailing_frame(
         numbered, ["user_name"], "_pos", preceding + 1,
@@ -139,10 +148,10 @@ def idle_reset_visit_counter(spark: SparkSession, data_dir: str, ttl_ms: int = 1
     to the previous click is at least ``ttl_ms``; the counter is the position within
     the run.
     """
-    clicks = _user_clicks(spark, data_dir, "arrival_ms")
+    clicks = _user_deliveries(spark, data_dir, "arrival_ms")
     runs = position_in_runs(
         clicks, ["user_name"], ["seq"], seq_bucket(bucket_width), "arrival_ms",
-        lambda prev, cur: cur - prev >= ttl_ms, name="visits",
+        lambda prev, cur: cur - prev >= ttl_ms, name="visits", distinct_rows=True,
     )
     return runs.select("seq", "user_name", "visits")
 

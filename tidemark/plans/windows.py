@@ -130,14 +130,15 @@ def sliding_pv_per_uv(spark: SparkSession, data_dir: str, size_ms: int = 10 * SE
 
 # ---------------------------------------------------------------- sessions
 
-def user_sessions(clicks: DataFrame, gap_ms: int) -> DataFrame:
-    """Tag each click with its user's session (``session_start_ms``)."""
-    return assign_sessions(clicks.where(F.col("user_name").isNotNull()), ["user_name"], "ts_ms", "seq", gap_ms)
+def user_sessions(deliveries: DataFrame, gap_ms: int) -> DataFrame:
+    """Tag each click with its user's session (``session_start_ms``); redeliveries are dropped."""
+    return assign_sessions(deliveries.where(F.col("user_name").isNotNull()), ["user_name"], "ts_ms", "seq", gap_ms,
+                           distinct_rows=True)
 
 
 def session_user_count(spark: SparkSession, data_dir: str, gap_ms: int = 2 * SECOND) -> DataFrame:
     """Per-user event-time sessions (gap 2 s, touching spans merge) and their click counts."""
-    tagged = user_sessions(distinct_clicks(read_table(spark, data_dir, "click_log"), "user_name", "ts_ms"), gap_ms)
+    tagged = user_sessions(read_table(spark, data_dir, "click_log").select("seq", "user_name", "ts_ms"), gap_ms)
     return tagged.groupBy("user_name", "session_start_ms").agg(
         F.max("ts_ms").alias("_last"), F.count(F.lit(1)).alias("cnt")
     ).select(
