@@ -237,3 +237,90 @@ def test_periodic_reports_stream_with_restart(spark, scratch, tmp):
         ("Bob", 18000, 8), ("Bob", 19000, 8), ("Bob", 23000, 8), ("Bob", 25000, 8),
         ("Mary", 11000, 3), ("Mary", 16000, 3), ("Mary", 21000, 3),
     ])
+
+
+def test_chunk_delivery_stream_replaces_on_restart(spark, small_dir, tmp):
+    from tidemark.operators.custom import FolderSink
+
+    src = os.path.join(small_dir, "click_log.parquet")
+    land, sink_dir, ck = os.path.join(tmp, "in"), os.path.join(tmp, "sink"), os.path.join(tmp, "ck")
+    for lo, hi in ((0, 2), (2, 4)):
+        _land_parquet(src, land, 4, "seq", lo, hi)
+        _run(S.start_chunk_delivery(click_stream(spark, land, 1), FolderSink(sink_dir), ck))
+    delivered = spark.read.json(sink_dir)
+    assert sorted(r["seq"] for r in delivered.select("seq").collect()) == sorted(
+        pq.read_table(src, columns=["seq"]).column(0).to_pylist())
+    sizes = [sum(1 for _ in open(os.path.join(sink_dir, f))) for f in os.listdir(sink_dir)]
+    assert max(sizes) <= 10
+
+
+def test_owner_lookup_stream_sees_new_dictionary_files(spark, small_dir, tmp):
+    from tidemark.plans import traffic as TR
+
+    topic = os.path.join(small_dir, "traffic_topic.parquet")
+    plates = pq.read_table(os.path.join(small_dir, "plate_dict.parquet"))
+    land, dict_dir, out, ck = (os.path.join(tmp, x) for x in ("in", "dict", "out", "ck"))
+    os.makedirs(dict_dir)
+    pq.write_table(plates.slice(0, plates.num_rows // 3), os.path.join(dict_dir, "d0.parquet"))
+    schema = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
+              "timestampType INT")
+
+    def start():
+        recs = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(land)
+        from tidemark.sources.traffic import parse_readings
+
+        return S.start_owner_lookup(parse_readings(recs), dict_dir, out, ck)
+
+    _land_parquet(topic, land, 2, None, 0, 1)
+    _run(start())
+    pq.write_table(plates.slice(plates.num_rows // 3), os.path.join(dict_dir, "d1.parquet"))
+    _land_parquet(topic, land, 2, None, 1, 2)
+    _run(start())
+    second = spark.read.parquet(out).where("batch_id = 1").select("partition", "offset", "car_id", "owner")
+    full = TR.plate_owner_lookup(spark, small_dir)
+    got = sorted(tuple(r) for r in second.collect())
+    keys = {(r[0], r[1]) for r in got}
+    want = sorted(tuple(r) for r in full.collect() if (r[0], r[1]) in keys)
+    assert got and got == want
+
+
+def test_running_word_counts_stream(spark, small_dir, tmp):
+    from tidemark.plans import text as X
+
+    toks = X.tokenize_lines(spark, small_dir).toPandas()
+    land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
+    os.makedirs(land)
+    names = sorted(toks["file_name"].unique())
+    schema = "file_name STRING, line_no BIGINT, pos INT, word STRING"
+    for i, name in enumerate(names):
+        path = os.path.join(land, f"part-{i:04d}.parquet")
+        spark.createDataFrame(toks[toks["file_name"] == name], schema).toPandas().to_parquet(path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(land)
+        _run(S.running_count_stream(stream, "word", "file_name", "line_no", "pos").writeStream.format("parquet")
+             .option("checkpointLocation", ck).trigger(availableNow=True).start(out))
+    got = sorted((r["order_key"]["a"], r["order_key"]["b"], r["order_key"]["c"], r["key"], r["cnt"])
+                 for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in X.word_count_running(spark, small_dir).collect())
+    assert got == want
+
+
+def test_lateness_updates_and_topic_tail(spark, small_dir, tmp):
+    src = os.path.join(small_dir, "click_log.parquet")
+    land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
+    _land_parquet(src, land, 3, "seq", 0, 3)
+    _run(S.start_lateness_updates(click_stream(spark, land, 1), out, ck))
+    updates = spark.read.parquet(out)
+    newest = updates.groupBy("window_start", "user_name").agg(F.max_by("cnt", "batch_id").alias("cnt")).collect()
+    from tidemark.plans import windows as W
+
+    full = {(r["window_start"], r["user_name"]): r["cnt"] for r in W.tumble_user_count(spark, small_dir).collect()}
+    assert newest and all(r["cnt"] <= full[(r["window_start"], r["user_name"])] for r in newest)
+
+    topic = os.path.join(small_dir, "traffic_topic.parquet")
+    t_land, t_out, t_ck = os.path.join(tmp, "t_in"), os.path.join(tmp, "t_out"), os.path.join(tmp, "t_ck")
+    _land_parquet(topic, t_land, 2, None, 0, 2)
+    schema = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
+              "timestampType INT")
+    _run(S.start_topic_tail(spark.readStream.schema(schema).parquet(t_land), t_out, t_ck))
+    assert spark.read.parquet(t_out).count() == pq.read_metadata(topic).num_rows

@@ -133,3 +133,10 @@ SITE_PV_BY_CITY_SQL = """
 SELECT siteid, citycode, count(*) AS rows, sum(pv) AS pv_sum, count(DISTINCT username) AS users
 FROM site_visits GROUP BY siteid, citycode
 """
+
+
+def insert_columns(spark: SparkSession, table: str, columns: tuple[str, ...], rows: list[tuple]) -> None:
+    """``INSERT INTO table (columns) VALUES ...`` on a catalog table; omitted columns get NULL."""
+    placeholders = ", ".join("(" + ", ".join(f":v{i}_{j}" for j in range(len(columns))) + ")" for i in range(len(rows)))
+    args = {f"v{i}_{j}": v for i, row in enumerate(rows) for j, v in enumerate(row)}
+    spark.sql(f"INSERT INTO {table} ({', '.join(columns)}) VALUES {placeholders}", args=args)

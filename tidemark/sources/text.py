@@ -34,3 +34,8 @@ def tab_fields(lines: DataFrame, n: int = 3, line: str = "line") -> DataFrame:
     parts = F.split(F.col(line), "\t", -1)
     rest = [c for c in lines.columns if c != line]
     return lines.select(*rest, *[F.get(parts, i).alias(f"f{i + 1}") for i in range(n)])
+
+
+def read_tsv(spark: SparkSession, path: str, n: int = 3) -> DataFrame:
+    """The first ``n`` tab-separated fields of every line of every file below ``path``."""
+    return tab_fields(read_lines(spark, path), n)

@@ -260,3 +260,99 @@ def start_pair_join(pairs: DataFrame, path: str, checkpoint: str, bound_ms: int
                                                    "right_seq", "right_tag", "right_ts_ms")
     return _start(joined.select("key", "left_seq", "left_tag", "left_ts_ms", "right_seq", "right_tag", "right_ts_ms"),
                   path, checkpoint)
+
+
+# ---------------------------------------------------------------- more sinks and lookups
+
+def start_chunk_delivery(records: DataFrame, sink, checkpoint: str, size: int = 10,
+                         retries: int = 3) -> StreamingQuery:
+    """Deliver a stream's rows to a keyed sink in chunks of ``size`` per micro-batch task.
+
+    Chunk ids start with the batch id, so a batch replayed after a restart produces the
+    same ids and replaces its earlier delivery; each task's last, short chunk is sent too.
+    """
+    from tidemark.operators.custom import chunk_rows, deliver_chunks
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in records.schema.fields) + ", chunk_id STRING"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        deliver_chunks(chunk_rows(batch, size, schema, prefix=f"b{batch_id}-"), sink, retries).collect()
+
+    return (records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(availableNow=True).start())
+
+
+def start_owner_lookup(readings: DataFrame, dictionary_path: str, path: str, checkpoint: str) -> StreamingQuery:
+    """Enrich each micro-batch of readings with the owners in the dictionary folder.
+
+    The dictionary (``plate_dict``-shaped Parquet) is re-read for every batch, so files
+    that landed since the previous batch take effect immediately.
+    """
+    from tidemark.plans.traffic import lookup_owners
+    from tidemark.sources.traffic import final_owners, parse_plate_lines
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        owners = final_owners(parse_plate_lines(spark.read.parquet(dictionary_path)))
+        enriched = lookup_owners(batch, owners).select("partition", "offset", "car_id", "owner")
+        enriched.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+
+    return (readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(availableNow=True).start())
+
+
+def start_lateness_updates(clicks: DataFrame, path: str, checkpoint: str, size_ms: int = 10_000,
+                           delay_ms: int = 5_000, grace_ms: int = 2_000) -> StreamingQuery:
+    """Counts per user and tumbling window as updates: early results, then corrections
+    for late clicks until ``grace_ms`` after the window closed, then the state is released.
+
+    Each micro-batch writes the changed counts under its batch id; the newest row per
+    ``(window, user)`` is the current count.
+    """
+    timed = clicks.where(F.col("user_name").isNotNull()).withColumn("ts", ms_to_ts(F.col("ts_ms")))
+    timed = timed.withWatermark("ts", duration(delay_ms + grace_ms)).dropDuplicatesWithinWatermark(["seq"])
+    counts = timed.groupBy(F.window("ts", duration(size_ms)).alias("window"), "user_name").agg(
+        F.count(F.lit(1)).alias("cnt")
+    ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "user_name", "cnt")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+
+    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(availableNow=True).start())
+
+
+def start_topic_tail(records: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Forward the decoded values of newly arriving records (start a Kafka source at
+    ``latest`` to tail from launch)."""
+    values = records.select("topic", "partition", "offset", F.col("value").cast("string").alias("value_text"))
+    return _start(values, path, checkpoint)
+
+
+RUNNING_COUNT_SCHEMA = "key STRING, order_key STRUCT<a: STRING, b: BIGINT, c: BIGINT>, cnt BIGINT"
+
+
+def _running_count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    seen = state.get[0] if state.exists else 0
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["a", "b", "c"])
+    cnt = seen + pd.RangeIndex(1, len(rows) + 1)
+    state.update((int(seen + len(rows)),))
+    yield pd.DataFrame({
+        "key": key[0],
+        "order_key": [{"a": a, "b": int(b), "c": int(c)} for a, b, c in zip(rows["a"], rows["b"], rows["c"])],
+        "cnt": cnt.to_numpy(dtype="int64"),
+    })
+
+
+def running_count_stream(df: DataFrame, key: str, a: str, b: str, c: str) -> DataFrame:
+    """Running count per ``key`` in ``(a, b, c)`` order, carried in per-key state.
+
+    Used for running word counts over newly arriving files: within a micro-batch a
+    key's rows are ordered by ``(a, b, c)``; the count continues across batches and
+    restarts.
+    """
+    rows = df.select(F.col(key).alias("key"), F.col(a).alias("a"), F.col(b).cast("bigint").alias("b"),
+                     F.col(c).cast("bigint").alias("c"))
+    return rows.groupBy("key").applyInPandasWithState(
+        _running_count, RUNNING_COUNT_SCHEMA, "count BIGINT", "append", GroupStateTimeout.NoTimeout
+    )
