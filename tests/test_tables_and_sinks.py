@@ -74,3 +74,28 @@ def test_city_rows_load_in_batches_with_retries(spark, small_dir, scratch):
             loaded[rec["doc_id"]] = (rec["longitude"], rec["city"], rec["latitude"])
     want = {r["doc_id"]: (r["longitude"], r["city"], r["latitude"]) for r in accepted.collect()}
     assert loaded == want
+
+
+def test_column_list_insert_fills_nulls(spark, small_dir, scratch):
+    location = tempfile.mkdtemp(dir=scratch)
+    spark.sql(f"CREATE TABLE visits_t ({H.SITE_VISITS_SCHEMA}) USING parquet LOCATION '{location}'")
+    H.site_visits_scan(spark, small_dir).write.insertInto("visits_t")
+    before = spark.table("visits_t").count()
+    H.insert_columns(spark, "visits_t", ("siteid", "username", "pv"), [(23, "visitor_23", 3), (23, "visitor_23", 3)])
+    after = spark.table("visits_t")
+    assert after.count() == before + 2
+    added = after.where("username = 'visitor_23' AND citycode IS NULL AND pv = 3 AND siteid = 23").count()
+    assert added >= 2
+    spark.sql("DROP TABLE visits_t")
+
+
+def test_tsv_folder_reader(spark, scratch):
+    from tidemark.sources.text import read_tsv
+
+    folder = tempfile.mkdtemp(dir=scratch)
+    os.makedirs(os.path.join(folder, "term=a"))
+    # Made-up score lines: full, short, empty-middle and empty lines.
+    with open(os.path.join(folder, "term=a", "p0.tsv"), "w") as fh:
+        fh.write("s1\tmath\t90\ns2\tart\ns3\t\t70\n\n")
+    rows = sorted(((r["f1"], r["f2"], r["f3"]) for r in read_tsv(spark, folder).collect()), key=repr)
+    assert rows == sorted([("s1", "math", "90"), ("s2", "art", None), ("s3", "", "70"), ("", None, None)], key=repr)
