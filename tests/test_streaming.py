@@ -324,3 +324,22 @@ def test_lateness_updates_and_topic_tail(spark, small_dir, tmp):
               "timestampType INT")
     _run(S.start_topic_tail(spark.readStream.schema(schema).parquet(t_land), t_out, t_ck))
     assert spark.read.parquet(t_out).count() == pq.read_metadata(topic).num_rows
+
+
+def test_late_clicks_merge_back_to_exact_totals(spark, small_dir, tmp):
+    from tidemark.plans import lateness as L
+    from tidemark.streaming.exact_windows import late_clicks, merged_counts, start_exact_closed_windows
+
+    src = os.path.join(small_dir, "click_log.parquet")
+    land, root, ck = os.path.join(tmp, "in"), os.path.join(tmp, "root"), os.path.join(tmp, "ck")
+    _land_parquet(src, land, 4, "seq", 0, 4)
+    _run(start_exact_closed_windows(click_stream(spark, land, 1), root, ck, "user_name", 10_000, None, 5_000))
+    late = late_clicks(spark, root)
+    assert late.count() > 0
+    merged = merged_counts(spark, root, "user_name")
+    final_wm = spark.read.parquet(src).where("user_name IS NOT NULL").agg(F.max("ts_ms")).first()[0] - 5_001
+    full = L.window_count_upsert_late(spark, small_dir).where(
+        F.unix_millis("window_end") - 1 <= final_wm)
+    cols = ["window_start", "user_name", "cnt"]
+    assert sorted(tuple(r) for r in merged.select(*cols).collect()) == sorted(
+        tuple(r) for r in full.select(*cols).collect())

@@ -13,7 +13,11 @@ State lives in three tables below ``root``, each written per batch id with overw
 
 * ``high/``      the largest event time seen up to each batch (one row per batch);
 * ``partials/``  kept-click counts per (window, key) contributed by each batch;
-* ``closed/``    the windows closed by each batch, with their final counts.
+* ``closed/``    the windows closed by each batch, with their on-time counts;
+* ``late/``      clicks that arrived after their window had closed (a side table).
+
+``merged_counts`` adds the late clicks back into the closed windows by key, which
+makes the totals exact however late the clicks were.
 """
 
 from __future__ import annotations
@@ -60,12 +64,18 @@ def close_windows_batch(batch: DataFrame, batch_id: int, root: str, key: str, si
         n = size_ms // slide_ms
         first_start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(slide_ms))
         per_window = tagged.select(
-            key, "wm", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("k"), first_start.alias("_f")
-        ).select(key, "wm", (F.col("_f") - F.col("k") * slide_ms).alias("start_ms"))
+            "seq", "ts_ms", key, "wm", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("k"), first_start.alias("_f")
+        ).select("seq", "ts_ms", key, "wm", (F.col("_f") - F.col("k") * slide_ms).alias("start_ms"))
         per_window = per_window.withColumn("end_ms", F.col("start_ms") + size_ms)
-        kept = per_window.where(~is_late(F.col("end_ms"), F.col("wm")))
+        late = is_late(F.col("end_ms"), F.col("wm"))
+        kept = per_window.where(~late)
         partial = kept.groupBy("start_ms", "end_ms", key).agg(F.count(F.lit(1)).alias("cnt"))
         partial.write.mode("overwrite").parquet(_folder(root, "partials", batch_id))
+        # Late clicks go to a side table instead of being lost.
+        per_window.where(late).select(
+            "seq", key, "ts_ms", F.timestamp_millis("start_ms").alias("window_start"),
+            F.timestamp_millis("end_ms").alias("window_end"), "wm",
+        ).write.mode("overwrite").parquet(_folder(root, "late", batch_id))
 
         batch_high = rows.agg(F.max("ts_ms").alias("h")).first()["h"]
         highs = [h for h in (prev_high, batch_high) if h is not None]
@@ -109,3 +119,20 @@ def start_exact_closed_windows(clicks: DataFrame, root: str, checkpoint: str, ke
 def closed_windows(spark, root: str) -> DataFrame:
     """Every window closed so far, each once."""
     return spark.read.parquet(_folder(root, "closed")).drop("batch_id")
+
+
+def late_clicks(spark, root: str) -> DataFrame:
+    """Clicks that arrived after their window had closed, with the watermark they met."""
+    return spark.read.parquet(_folder(root, "late")).drop("batch_id")
+
+
+def merged_counts(spark, root: str, key: str) -> DataFrame:
+    """Closed-window counts with the late clicks merged back in by ``(window, key)``.
+
+    Both inputs are per-batch tables rewritten on replay, so the merge is idempotent.
+    """
+    closed = closed_windows(spark, root).select("window_start", "window_end", key, "cnt")
+    late = late_clicks(spark, root).groupBy("window_start", "window_end", key).agg(F.count(F.lit(1)).alias("cnt"))
+    return closed.unionByName(late).groupBy("window_start", "window_end", key).agg(
+        F.sum("cnt").cast("bigint").alias("cnt")
+    )
