@@ -103,7 +103,7 @@ def test_grouped_udf_and_window_process(spark):
     got = {r["k"]: r["spread"] for r in window_aggregate_udf(df, ["k"], "v", spread, "double", "spread").collect()}
     assert got == {"a": 4.0, "b": 7.0}
 
-    def summary(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def summary(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"k": [key[0]], "n": [len(rows)], "path": [",".join(map(str, sorted(rows["v"])))]})
 
     out = {r["k"]: (r["n"], r["path"]) for r in window_process(df, ["k"], summary, "k STRING, n BIGINT, path STRING")
