@@ -137,12 +137,14 @@ def keyed_scan(
             raise ValueError(f"unknown running aggregate kind {a.kind!r}")
 
     local = data.withColumns(local_cols)
-    # Summary per (key, bucket), taken from the windowed rows: they are already
-    # partitioned by (key, bucket), so the summary needs no shuffle of its own and the
-    # input is read and shuffled once.
-    # The bucket's row count is read from the window's row number, which also keeps the
-    # optimizer from pruning the window out of this branch and re-reading the input.
-    summary = local.groupBy(*keys, *bcols).agg(F.max(_RN).alias("_s_rows"), *summary_aggs)
+    if distinct_rows:
+        # The summary must see de-duplicated rows, which exist only after the scan's own
+        # exchange: take it from the windowed rows (already partitioned by key and bucket).
+        summary = local.groupBy(*keys, *bcols).agg(F.max(_RN).alias("_s_rows"), *summary_aggs)
+    else:
+        # Straight from the input: partial aggregates per task, so only one small row per
+        # (key, bucket) and task is shuffled for the summary.
+        summary = data.groupBy(*keys, *bcols).agg(F.count(F.lit(1)).alias("_s_rows"), *summary_aggs)
     prefix = summary.select(
         *[F.col(k).alias(f"_k_{k}") for k in keys], *[F.col(b).alias(f"_k_{b}") for b in bcols], *prefix_cols
     )
