@@ -270,3 +270,10 @@ def test_fanout_strings(spark, scratch):
         (2, 1, "Bob"), (2, 2, "Bob"), (2, 3, "Event{user='Bob', url='null', timestamp=1970-01-01 00:00:01.05}"),
         (3, 1, "Event{user='Cy', url='./x', timestamp=1970-01-01 00:00:01.234}"),
     ]
+
+
+def test_running_minimum_keeps_first_fields(spark, scratch):
+    folder = _folder(spark, scratch, {"traffic_topic": (_topic([("a", 7, 3), ("a", 8, 1), ("b", 9, 4), ("b", 6, 3)]),
+                                                        TOPIC_SCHEMA)})
+    rows = sorted(TR.running_max_speed(spark, folder, extreme="min").collect(), key=lambda r: r["offset"])
+    assert [(r["car_id"], r["min_speed"]) for r in rows] == [("7", 3), ("7", 1), ("9", 4), ("9", 3)]

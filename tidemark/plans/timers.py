@@ -22,14 +22,17 @@ def _user_clicks(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return clicks.where(F.col("user_name").isNotNull())
 
 
-def count_upto_timers(clicks: DataFrame, delay_ms: int, bucket_ms: int = HOUR_MS) -> DataFrame:
+def count_upto_timers(deliveries: DataFrame, delay_ms: int, bucket_ms: int = HOUR_MS) -> DataFrame:
     """For every distinct ``(user_name, ts_ms + delay)`` timer, the user's clicks up to it.
 
-    Clicks are first counted per ``(user, ts_ms)``; timers and click counts are then
+    ``deliveries`` may still hold redelivered copies (same ``seq``): clicks are counted
+    per ``(user, ts_ms)`` as distinct ``seq`` values, and timers are a distinct set, so
+    no separate de-duplication shuffle is needed. Timers and click counts are then
     merged in time order (clicks before timers at equal times, since ``<=`` counts)
     and a skew-safe running sum gives each timer its count. No per-timer range join.
     """
-    at_time = clicks.groupBy("user_name", F.col("ts_ms").alias("t")).agg(F.count(F.lit(1)).alias("c"))
+    clicks = deliveries
+    at_time = clicks.groupBy("user_name", F.col("ts_ms").alias("t")).agg(F.count_distinct("seq").alias("c"))
     events = at_time.select("user_name", "t", F.lit(0).alias("kind"), "c").unionByName(
         clicks.select("user_name", (F.col("ts_ms") + delay_ms).alias("t")).distinct()
         .select("user_name", "t", F.lit(1).alias("kind"), F.lit(0).cast("bigint").alias("c"))
@@ -43,7 +46,8 @@ def count_upto_timers(clicks: DataFrame, delay_ms: int, bucket_ms: int = HOUR_MS
 
 def periodic_user_pv(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
     """Ten seconds of event time after each click, that user's lifetime click count so far."""
-    return count_upto_timers(_user_clicks(spark, data_dir, "ts_ms"), delay_ms)
+    log = read_table(spark, data_dir, "click_log").select("seq", "user_name", "ts_ms")
+    return count_upto_timers(log.where(F.col("user_name").isNotNull()), delay_ms)
 
 
 def event_time_timers(spark: SparkSession, data_dir: str, delay_ms: int = 10_000) -> DataFrame:
