@@ -343,3 +343,21 @@ def test_late_clicks_merge_back_to_exact_totals(spark, small_dir, tmp):
     cols = ["window_start", "user_name", "cnt"]
     assert sorted(tuple(r) for r in merged.select(*cols).collect()) == sorted(
         tuple(r) for r in full.select(*cols).collect())
+
+
+def test_owner_asof_stream_matches_batch(spark, small_dir, tmp):
+    from tidemark.plans import traffic as TR
+    from tidemark.sources.traffic import parse_readings
+
+    topic = os.path.join(small_dir, "traffic_topic.parquet")
+    land, dict_dir, out, ck = (os.path.join(tmp, x) for x in ("in", "dict", "out", "ck"))
+    os.makedirs(dict_dir)
+    pq.write_table(pq.read_table(os.path.join(small_dir, "plate_dict.parquet")), os.path.join(dict_dir, "d.parquet"))
+    schema = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
+              "timestampType INT")
+    for lo, hi in ((0, 1), (1, 2)):
+        _land_parquet(topic, land, 2, None, lo, hi)
+        recs = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(land)
+        _run(S.start_owner_asof(parse_readings(recs), dict_dir, out, ck))
+    got = _rows(spark, out, ["partition", "offset", "car_id", "owner"])
+    assert got == sorted(tuple(r) for r in TR.plate_owner_asof(spark, small_dir).collect())

@@ -301,6 +301,24 @@ def start_owner_lookup(readings: DataFrame, dictionary_path: str, path: str, che
             .trigger(availableNow=True).start())
 
 
+def start_owner_asof(readings: DataFrame, dictionary_path: str, path: str, checkpoint: str) -> StreamingQuery:
+    """Enrich each micro-batch of readings with the owner known before each reading.
+
+    The dictionary folder is re-read for every batch and the as-of rule applies per
+    reading (entries loaded strictly before the record time), so late-arriving
+    dictionary files never rewrite the owner of an earlier reading.
+    """
+    from tidemark.plans.traffic import owners_as_of
+    from tidemark.sources.traffic import parse_plate_lines
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        entries = parse_plate_lines(batch.sparkSession.read.parquet(dictionary_path))
+        owners_as_of(batch, entries).write.mode("overwrite").parquet(_batch_folder(path, batch_id))
+
+    return (readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(availableNow=True).start())
+
+
 def start_lateness_updates(clicks: DataFrame, path: str, checkpoint: str, size_ms: int = 10_000,
                            delay_ms: int = 5_000, grace_ms: int = 2_000) -> StreamingQuery:
     """Counts per user and tumbling window as updates: early results, then corrections
