@@ -361,3 +361,50 @@ def test_owner_asof_stream_matches_batch(spark, small_dir, tmp):
         _run(S.start_owner_asof(parse_readings(recs), dict_dir, out, ck))
     got = _rows(spark, out, ["partition", "offset", "car_id", "owner"])
     assert got == sorted(tuple(r) for r in TR.plate_owner_asof(spark, small_dir).collect())
+
+
+def _dedup_click_files(spark, small_dir, tmp, parts=4):
+    src = os.path.join(small_dir, "click_log.parquet")
+    path = os.path.join(tmp, "clicks.parquet")
+    spark.read.parquet(src).distinct().toPandas().to_parquet(path)
+    return path
+
+
+@pytest.mark.parametrize("job", ["every_fifth", "idle_reset"])
+def test_per_user_state_streams_match_batch(spark, small_dir, tmp, job):
+    clicks = _dedup_click_files(spark, small_dir, tmp)
+    land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
+    for lo, hi in ((0, 2), (2, 4)):
+        _land_parquet(clicks, land, 4, "seq", lo, hi)
+        stream = click_stream(spark, land, 1)
+        df = S.every_n_average_stream(stream) if job == "every_fifth" else S.idle_reset_counter_stream(stream)
+        _run(df.writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out))
+    if job == "every_fifth":
+        got = _rows(spark, out, ["user_name", "n", "seq", "avg_ts"])
+        want = sorted(tuple(r) for r in R.every_fifth_avg_ts(spark, small_dir).collect())
+    else:
+        got = _rows(spark, out, ["seq", "user_name", "visits"])
+        want = sorted(tuple(r) for r in R.idle_reset_visit_counter(spark, small_dir).collect())
+    assert got == want
+
+
+def test_event_time_timer_stream(spark, tmp):
+    from tests.test_goldens import CLICK_FILE, CLICK_SCHEMA
+    from tidemark.streaming.timers import event_time_timers_stream
+
+    rows = [(i + 1, u, url, ts, ts) for i, (u, url, ts) in enumerate(CLICK_FILE)]
+    # One far-future click by a made-up user moves the watermark past every timer.
+    rows.append((len(rows) + 1, "zz-flush", "./x", 10_000_000, 10_000_000))
+    land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
+    os.makedirs(land)
+    for i, part in enumerate([rows[:7], rows[7:]]):
+        path = os.path.join(land, f"part-{i:04d}.parquet")
+        spark.createDataFrame(part, CLICK_SCHEMA).toPandas().to_parquet(path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+        _run(event_time_timers_stream(click_stream(spark, land, 1)).writeStream.format("parquet")
+             .option("checkpointLocation", ck).trigger(availableNow=True).start(out))
+    got = spark.read.parquet(out).where("user_name <> 'zz-flush'")
+    arrivals = sorted((r["seq"], r["time_ms"]) for r in got.where("kind = 'arrival'").collect())
+    assert arrivals == [(i + 1, ts) for i, (_, _, ts) in enumerate(CLICK_FILE)]
+    fired = sorted((r["user_name"], r["time_ms"]) for r in got.where("kind = 'fired'").collect())
+    assert fired == sorted({(u, ts + 10_000) for u, _, ts in CLICK_FILE})

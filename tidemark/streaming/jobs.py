@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -374,3 +375,60 @@ def running_count_stream(df: DataFrame, key: str, a: str, b: str, c: str) -> Dat
     return rows.groupBy("key").applyInPandasWithState(
         _running_count, RUNNING_COUNT_SCHEMA, "count BIGINT", "append", GroupStateTimeout.NoTimeout
     )
+
+
+# ---------------------------------------------------------------- per-user state: averages and idle resets
+
+EVERY_N_SCHEMA = "user_name STRING, n BIGINT, seq BIGINT, avg_ts BIGINT"
+VISITS_SCHEMA = "seq BIGINT, user_name STRING, visits BIGINT"
+
+
+def _every_n(every: int):
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        n, total = (state.get[0], int(state.get[1])) if state.exists else (0, 0)
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+        out = []
+        for seq, ts in zip(rows["seq"], rows["ts_ms"]):
+            n += 1
+            total += int(ts)
+            if n % every == 0:
+                out.append((key[0], n, int(seq), total // n))
+        state.update((n, Decimal(total)))
+        yield pd.DataFrame(out, columns=["user_name", "n", "seq", "avg_ts"])
+
+    return run
+
+
+def every_n_average_stream(clicks: DataFrame, every: int = 5) -> DataFrame:
+    """On every ``every``-th click of a user, the floored mean event time of all their clicks.
+
+    Per-user state keeps ``(clicks, sum of times)``; Python integers do not overflow.
+    """
+    users = clicks.where(F.col("user_name").isNotNull()).select("seq", "user_name", "ts_ms")
+    return users.groupBy("user_name").applyInPandasWithState(
+        _every_n(every), EVERY_N_SCHEMA, "n BIGINT, total DECIMAL(38,0)", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def _idle_reset(ttl_ms: int):
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        visits, last = state.get if state.exists else (0, None)
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+        out = []
+        for seq, arrival in zip(rows["seq"], rows["arrival_ms"]):
+            visits = 1 if last is None or int(arrival) - last >= ttl_ms else visits + 1
+            last = int(arrival)
+            out.append((int(seq), key[0], visits))
+        state.update((visits, last))
+        yield pd.DataFrame(out, columns=["seq", "user_name", "visits"])
+
+    return run
+
+
+def idle_reset_counter_stream(clicks: DataFrame, ttl_ms: int = 10_000) -> DataFrame:
+    """Per user, a visit counter that restarts after ``ttl_ms`` of arrival-time idleness;
+    state keeps ``(visits, last arrival)``."""
+    users = clicks.where(F.col("user_name").isNotNull()).select("seq", "user_name", "arrival_ms")
+    return users.groupBy("user_name").applyInPandasWithState(
+        _idle_reset(ttl_ms), VISITS_SCHEMA, "visits BIGINT, last BIGINT", "append", GroupStateTimeout.NoTimeout
+    )

@@ -72,3 +72,43 @@ def periodic_user_pv_stream(clicks: DataFrame, delay_ms: int = 10_000, disorder_
         outputMode="Append",
         timeMode="EventTime",
     )
+
+
+TIMER_EVENT_SCHEMA = "kind STRING, user_name STRING, seq BIGINT, time_ms BIGINT"
+
+
+class ArrivalAndTimerProcessor(StatefulProcessor):
+    """Emit an ``arrival`` row per click and a ``fired`` row per distinct per-user timer."""
+
+    def __init__(self, delay_ms: int):
+        self.delay_ms = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            for ts in batch["ts_ms"].unique():
+                self.handle.registerTimer(int(ts) + self.delay_ms)
+            yield pd.DataFrame({"kind": "arrival", "user_name": key[0], "seq": batch["seq"].astype("int64"),
+                                "time_ms": batch["ts_ms"].astype("int64")})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"kind": ["fired"], "user_name": [key[0]], "seq": pd.array([None], dtype="Int64"),
+                            "time_ms": [expiredTimerInfo.getExpiryTimeInMs()]})
+
+    def close(self) -> None:
+        pass
+
+
+def event_time_timers_stream(clicks: DataFrame, delay_ms: int = 10_000, disorder_ms: int = 5_000) -> DataFrame:
+    """Arrival rows as clicks come in; fired rows as the watermark passes each timer."""
+    timed = clicks.where(F.col("user_name").isNotNull()).select(
+        "seq", "user_name", "ts_ms", ms_to_ts(F.col("ts_ms")).alias("ts")
+    ).withWatermark("ts", duration(disorder_ms))
+    return timed.groupBy("user_name").transformWithStateInPandas(
+        statefulProcessor=ArrivalAndTimerProcessor(delay_ms),
+        outputStructType=TIMER_EVENT_SCHEMA,
+        outputMode="Append",
+        timeMode="EventTime",
+    )
