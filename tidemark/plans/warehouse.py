@@ -130,7 +130,7 @@ UNION ALL SELECT 23, CAST(NULL AS SMALLINT), 'visitor_23', CAST(3 AS BIGINT)
 """
 
 SITE_PV_BY_CITY_SQL = """
-SELECT siteid, citycode, count(*) AS rows, sum(pv) AS pv_sum, count(DISTINCT username) AS users
+SELECT siteid, citycode, count(*) AS rows, CAST(sum(pv) AS BIGINT) AS pv_sum, count(DISTINCT username) AS users
 FROM site_visits GROUP BY siteid, citycode
 """
 
