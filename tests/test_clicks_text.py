@@ -16,6 +16,7 @@ CASES = [
     (C.click_session_summary, C.CLICK_SESSION_SUMMARY_SQL),
     (C.hourly_url_report, C.HOURLY_URL_REPORT_SQL),
     (C.entry_page_bounce_rate, C.ENTRY_PAGE_BOUNCE_RATE_SQL),
+    (C.url_transition_counts, C.URL_TRANSITION_COUNTS_SQL),
     (C.click_csv_ingest, C.CLICK_CSV_INGEST_SQL),
     (C.click_sources_union, C.CLICK_SOURCES_UNION_SQL),
     (C.click_csv_filter_insert, C.CLICK_CSV_FILTER_INSERT_SQL),

@@ -273,3 +273,40 @@ SELECT entry_url, count(*) AS sessions, CAST(sum(CASE WHEN clicks = 1 THEN 1 ELS
        sum(CASE WHEN clicks = 1 THEN 1 ELSE 0 END) / count(*) AS bounce_rate
 FROM s WHERE entry_url IS NOT NULL GROUP BY entry_url
 """
+
+
+def url_transition_counts(spark: SparkSession, data_dir: str, gap_ms: int = 30 * 60 * 1000,
+                          bucket_ms: int = 86_400_000) -> DataFrame:
+    """Page flow: how often users went from one URL straight to another.
+
+    A transition joins two consecutive clicks of a user in event-time order (ties by
+    ``seq``) that are at most ``gap_ms`` apart and both have a URL. The previous click
+    comes from a skew-safe scan bucketed by event day, so a very active user is spread
+    over many tasks; the pair counts are mergeable aggregates.
+    """
+    from tidemark.operators.scan import Running, keyed_scan
+
+    deliveries = _log(spark, data_dir).select("seq", "user_name", "url", "ts_ms").where(
+        F.col("user_name").isNotNull()
+    )
+    scanned = keyed_scan(
+        deliveries, ["user_name"], ["ts_ms", "seq"], F.floor(F.col("ts_ms") / F.lit(bucket_ms)),
+        [Running("_prev", "previous", F.struct("ts_ms", "url"))], distinct_rows=True,
+    )
+    moves = scanned.where(
+        F.col("_prev").isNotNull() & F.col("_prev.url").isNotNull() & F.col("url").isNotNull()
+        & (F.col("ts_ms") - F.col("_prev.ts_ms") <= gap_ms)
+    )
+    return moves.groupBy(F.col("_prev.url").alias("from_url"), F.col("url").alias("to_url")).agg(
+        F.count(F.lit(1)).alias("transitions")
+    )
+
+
+URL_TRANSITION_COUNTS_SQL = f"""
+WITH c AS ({_CLICKS} WHERE user_name IS NOT NULL),
+p AS (SELECT url, ts_ms, lag(url) OVER w AS prev_url, lag(ts_ms) OVER w AS prev_ts
+      FROM c WINDOW w AS (PARTITION BY user_name ORDER BY ts_ms, seq))
+SELECT prev_url AS from_url, url AS to_url, count(*) AS transitions
+FROM p WHERE prev_ts IS NOT NULL AND prev_url IS NOT NULL AND url IS NOT NULL AND ts_ms - prev_ts <= 1800000
+GROUP BY ALL
+"""
