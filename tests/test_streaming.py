@@ -370,21 +370,25 @@ def _dedup_click_files(spark, small_dir, tmp, parts=4):
     return path
 
 
-@pytest.mark.parametrize("job", ["every_fifth", "idle_reset"])
+@pytest.mark.parametrize("job", ["every_fifth", "idle_reset", "count_window"])
 def test_per_user_state_streams_match_batch(spark, small_dir, tmp, job):
     clicks = _dedup_click_files(spark, small_dir, tmp)
     land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
     for lo, hi in ((0, 2), (2, 4)):
         _land_parquet(clicks, land, 4, "seq", lo, hi)
         stream = click_stream(spark, land, 1)
-        df = S.every_n_average_stream(stream) if job == "every_fifth" else S.idle_reset_counter_stream(stream)
+        df = {"every_fifth": S.every_n_average_stream, "idle_reset": S.idle_reset_counter_stream,
+              "count_window": S.count_window_stream}[job](stream)
         _run(df.writeStream.format("parquet").option("checkpointLocation", ck).trigger(availableNow=True).start(out))
     if job == "every_fifth":
         got = _rows(spark, out, ["user_name", "n", "seq", "avg_ts"])
         want = sorted(tuple(r) for r in R.every_fifth_avg_ts(spark, small_dir).collect())
-    else:
+    elif job == "idle_reset":
         got = _rows(spark, out, ["seq", "user_name", "visits"])
         want = sorted(tuple(r) for r in R.idle_reset_visit_counter(spark, small_dir).collect())
+    else:
+        got = _rows(spark, out, ["user_name", "n", "last_seq", "cnt", "max_ts_ms"])
+        want = sorted(tuple(r) for r in R.count_window_user(spark, small_dir).collect())
     assert got == want
 
 

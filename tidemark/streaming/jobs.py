@@ -432,3 +432,34 @@ def idle_reset_counter_stream(clicks: DataFrame, ttl_ms: int = 10_000) -> DataFr
     return users.groupBy("user_name").applyInPandasWithState(
         _idle_reset(ttl_ms), VISITS_SCHEMA, "visits BIGINT, last BIGINT", "append", GroupStateTimeout.NoTimeout
     )
+
+
+COUNT_WINDOW_SCHEMA = "user_name STRING, n BIGINT, last_seq BIGINT, cnt BIGINT, max_ts_ms BIGINT"
+
+
+def _count_window(size: int, slide: int):
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        n, recent = (state.get[0], list(state.get[1])) if state.exists else (0, [])
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+        out = []
+        for seq, ts in zip(rows["seq"], rows["ts_ms"]):
+            n += 1
+            recent = (recent + [int(ts)])[-size:]
+            if n % slide == 0:
+                out.append((key[0], n, int(seq), len(recent), max(recent)))
+        state.update((n, recent))
+        yield pd.DataFrame(out, columns=["user_name", "n", "last_seq", "cnt", "max_ts_ms"])
+
+    return run
+
+
+def count_window_stream(clicks: DataFrame, size: int = 10, slide: int = 2) -> DataFrame:
+    """On every ``slide``-th click of a user, summarise that user's last ``size`` clicks.
+
+    Per-user state keeps the click number and at most ``size`` recent event times.
+    """
+    users = clicks.where(F.col("user_name").isNotNull()).select("seq", "user_name", "ts_ms")
+    return users.groupBy("user_name").applyInPandasWithState(
+        _count_window(size, slide), COUNT_WINDOW_SCHEMA, "n BIGINT, recent ARRAY<BIGINT>", "append",
+        GroupStateTimeout.NoTimeout,
+    )
