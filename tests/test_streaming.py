@@ -412,3 +412,25 @@ def test_event_time_timer_stream(spark, tmp):
     assert arrivals == [(i + 1, ts) for i, (_, _, ts) in enumerate(CLICK_FILE)]
     fired = sorted((r["user_name"], r["time_ms"]) for r in got.where("kind = 'fired'").collect())
     assert fired == sorted({(u, ts + 10_000) for u, _, ts in CLICK_FILE})
+
+
+def test_moving_average_stream(spark, tmp):
+    from tests.test_goldens import CLICK_FILE, CLICK_SCHEMA
+    from tidemark.streaming.timers import moving_avg_stream
+
+    rows = [(i + 1, u, url, ts, ts) for i, (u, url, ts) in enumerate(CLICK_FILE)]
+    # One far-future click by a made-up user moves the watermark past every second.
+    rows.append((len(rows) + 1, "zz-flush", "./x", 10_000_000, 10_000_000))
+    land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
+    os.makedirs(land)
+    for i, part in enumerate([rows[:5], rows[5:]]):
+        path = os.path.join(land, f"part-{i:04d}.parquet")
+        spark.createDataFrame(part, CLICK_SCHEMA).toPandas().to_parquet(path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+        _run(moving_avg_stream(click_stream(spark, land, 1)).writeStream.format("parquet")
+             .option("checkpointLocation", ck).trigger(availableNow=True).start(out))
+    got = {}
+    for r in sorted(spark.read.parquet(out).where("user_name <> 'zz-flush'").collect(), key=lambda r: r["seq"]):
+        got.setdefault(r["user_name"], []).append(r["avg_ts"])
+    assert got == {"Alice": [2000], "Bob": [3000, 3500, 4000, 4750, 6000, 7250, 9250, 11250],
+                   "Mary": [1000, 3500, 6000]}

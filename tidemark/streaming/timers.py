@@ -112,3 +112,67 @@ def event_time_timers_stream(clicks: DataFrame, delay_ms: int = 10_000, disorder
         outputMode="Append",
         timeMode="EventTime",
     )
+
+
+MOVING_AVG_SCHEMA = "seq BIGINT, user_name STRING, ts_ms BIGINT, avg_ts BIGINT"
+
+
+class MovingAverageProcessor(StatefulProcessor):
+    """Per user, the floored mean event time of each click and the ``preceding`` before it,
+    in (second, seq) order.
+
+    Clicks wait in a list until the watermark has passed the end of their second, so
+    every click of that second is present; they are then emitted in order and the last
+    ``preceding`` event times are kept for the next ones.
+    """
+
+    def __init__(self, preceding: int = 3):
+        self.preceding = preceding
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", "ts_ms BIGINT, seq BIGINT")
+        self.recent = handle.getValueState("recent", "ts ARRAY<BIGINT>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for batch in rows:
+            self.pending.appendList([(int(t), int(s)) for t, s in zip(batch["ts_ms"], batch["seq"])])
+            for sec in (batch["ts_ms"] // 1000).unique():
+                self.handle.registerTimer(int(sec) * 1000 + 999)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        fire = expiredTimerInfo.getExpiryTimeInMs()
+        rows = list(self.pending.get()) if self.pending.exists() else []
+        due = sorted((r for r in rows if (r[0] // 1000) * 1000 + 999 <= fire), key=lambda r: (r[0] // 1000, r[1]))
+        if not due:
+            return
+        recent = list(self.recent.get()[0]) if self.recent.exists() else []
+        out = []
+        for ts, seq in due:
+            window = recent[-self.preceding:] + [ts]
+            out.append((seq, key[0], ts, sum(window) // len(window)))
+            recent = window
+        self.recent.update((recent[-self.preceding:],))
+        rest = [r for r in rows if (r[0] // 1000) * 1000 + 999 > fire]
+        if rest:
+            self.pending.put(rest)
+        else:
+            self.pending.clear()
+        yield pd.DataFrame(out, columns=["seq", "user_name", "ts_ms", "avg_ts"])
+
+    def close(self) -> None:
+        pass
+
+
+def moving_avg_stream(clicks: DataFrame, preceding: int = 3, disorder_ms: int = 5_000) -> DataFrame:
+    """Moving average of event times per user, emitted as the watermark closes each second."""
+    timed = clicks.where(F.col("user_name").isNotNull()).select(
+        "seq", "user_name", "ts_ms", ms_to_ts(F.col("ts_ms")).alias("ts")
+    ).withWatermark("ts", duration(disorder_ms))
+    return timed.groupBy("user_name").transformWithStateInPandas(
+        statefulProcessor=MovingAverageProcessor(preceding),
+        outputStructType=MOVING_AVG_SCHEMA,
+        outputMode="Append",
+        timeMode="EventTime",
+    )
