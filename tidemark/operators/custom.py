@@ -64,8 +64,8 @@ def chunk_rows(df: DataFrame, size: int, schema: str, prefix: str = "") -> DataF
         offset = 0
         for batch in batches:
             n = len(batch)
-            idx = (pd.RangeIndex(offset, offset + n) // size).astype("int64")
-            batch = batch.assign(chunk_id=[f"{prefix}{task}-{i}" for i in idx])
+            idx = pd.Series(pd.RangeIndex(offset, offset + n) // size, index=batch.index)
+            batch = batch.assign(chunk_id=f"{prefix}{task}-" + idx.astype(str))
             offset += n
             yield batch
 
