@@ -69,20 +69,28 @@ def _expected_city(value):
     return tuple(out)
 
 
-def test_city_json_matches_python_parser(spark, mid_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_city_json_matches_python_parser(spark, data_root, folder):
+    mid_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(mid_dir):
+        pytest.skip("no such tables")
     table = pq.read_table(os.path.join(mid_dir, "city_json.parquet")).to_pylist()
     expected = {}
     for row in table:
         parsed = _expected_city(row["value"])
         if parsed is not None:
             expected[row["doc_id"]] = parsed
-    got = {r["doc_id"]: (r["longitude"], r["city"], r["latitude"]) for r in H.city_json_load(spark, mid_dir).collect()}
+    loaded = H.city_json_load(spark, mid_dir).collect()
+    assert len(loaded) == len({r["doc_id"] for r in loaded})
+    got = {r["doc_id"]: (r["longitude"], r["city"], r["latitude"]) for r in loaded}
     assert got == expected
     rejected = {r["doc_id"] for r in H.rejected_city_docs(spark, mid_dir).collect()}
     assert rejected == {r["doc_id"] for r in table} - set(expected)
 
 
-def test_partition_by_user_layout(spark, mid_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_partition_by_user_layout(spark, data_root, folder):
+    mid_dir = os.path.join(data_root, folder)
     rows = Y.partition_by_user_layout(spark, mid_dir, 8).collect()
     parts = defaultdict(set)
     for r in rows:
@@ -93,7 +101,9 @@ def test_partition_by_user_layout(spark, mid_dir):
     assert Counter(r["seq"] for r in rows) == Counter(log)
 
 
-def test_rebalance_layout(spark, mid_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rebalance_layout(spark, data_root, folder):
+    mid_dir = os.path.join(data_root, folder)
     rows = Y.rebalance_layout(spark, mid_dir, 8).collect()
     n = len(rows)
     sizes = Counter(r["part_no"] for r in rows)
@@ -102,7 +112,9 @@ def test_rebalance_layout(spark, mid_dir):
     assert Counter(r["seq"] for r in rows) == Counter(log)
 
 
-def test_partition_map_tagging(spark, mid_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_partition_map_tagging(spark, data_root, folder):
+    mid_dir = os.path.join(data_root, folder)
     df = Y.partition_map_tagging(spark, mid_dir)
     rows = df.collect()
     log = pq.read_table(os.path.join(mid_dir, "click_log.parquet")).to_pylist()
@@ -136,7 +148,9 @@ def test_buffered_chunks_hold_every_row(spark, small_dir, scratch):
     assert delivered.count() == len(log)
 
 
-def test_approx_hourly_uv_within_bound(spark, mid_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_hourly_uv_within_bound(spark, data_root, folder):
+    mid_dir = os.path.join(data_root, folder)
     got = {r["hour_start"]: r["uv_est"] for r in A.approx_hourly_uv(spark, mid_dir).collect()}
     _, exact = duck_rows(
         "SELECT make_timestamp((ts_ms - (((ts_ms % 3600000) + 3600000) % 3600000)) * 1000) AS h,"
@@ -147,7 +161,9 @@ def test_approx_hourly_uv_within_bound(spark, mid_dir):
         assert abs(got[h] - v) <= max(0.1 * v, 2)
 
 
-def test_approx_lag_percentiles_rank_bound(spark, mid_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_lag_percentiles_rank_bound(spark, data_root, folder):
+    mid_dir = os.path.join(data_root, folder)
     got = {r["hour_start"]: r for r in A.approx_lag_percentiles(spark, mid_dir).collect()}
     _, rows = duck_rows(
         "SELECT make_timestamp((arrival_ms - (((arrival_ms % 3600000) + 3600000) % 3600000)) * 1000) AS h,"
