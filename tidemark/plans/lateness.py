@@ -27,13 +27,15 @@ def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def _closed_only(counts: DataFrame, clicks: DataFrame, delay_ms: int) -> DataFrame:
     """Keep windows closed by the final watermark (end - 1 ms at or below it).
 
-    The final watermark is a one-row aggregate, so broadcasting it is bounded.
+    The final watermark is a one-row aggregate (a global aggregate always yields exactly
+    one row), so broadcasting it is bounded; it is attached by an equi-join on a constant.
     """
-    final = final_watermark_frame(clicks, "ts_ms", delay_ms)
+    final = final_watermark_frame(clicks, "ts_ms", delay_ms).withColumn("_one", F.lit(1))
     return (
-        counts.join(F.broadcast(final), how="inner", on=F.lit(True))
+        counts.withColumn("_one", F.lit(1))
+        .join(F.broadcast(final), on="_one", how="inner")
         .where(F.col("_end_ms") - 1 <= F.col("final_wm"))
-        .drop("final_wm")
+        .drop("final_wm", "_one")
     )
 
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,8 +42,10 @@ def _high_before(spark, root: str, batch_id: int):
     """The largest event time of all batches before ``batch_id`` (None if there are none)."""
     try:
         high = spark.read.parquet(_folder(root, "high"))
-    except Exception:  # no batch has been written yet
-        return None
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None  # no batch has been written yet
+        raise
     row = high.where(F.col("batch_id") < batch_id).agg(F.max("high").alias("h")).first()
     return None if row is None else row["h"]
 
