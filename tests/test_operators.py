@@ -157,3 +157,12 @@ def test_position_in_runs_matches_brute_force(spark):
         got = position_in_runs(df, ["key"], ["seq"], F.floor(F.col("seq") / width), "v",
                                lambda p, c: F.abs(c - p) >= 20).collect()
         assert {r["seq"]: r["run_pos"] for r in got} == want, width
+
+
+def test_random_placement_keeps_every_row(spark):
+    from tidemark.operators.layout import shuffle_randomly
+
+    df = sequence_scan(spark, 1, 1000, 4)
+    placed = with_partition_id(shuffle_randomly(df, 5, seed=3)).collect()
+    assert sorted(r["id"] for r in placed) == list(range(1, 1001))
+    assert {r["part_no"] for r in placed} <= set(range(5))
