@@ -12,7 +12,8 @@ State lives in three tables below ``root``, each written per batch id with overw
 (a replayed batch rewrites exactly its own rows):
 
 * ``high/``      the largest event time seen up to each batch (one row per batch);
-* ``partials/``  kept-click counts per (window, key) contributed by each batch;
+* ``partials/``  kept-click counts per (window, key) contributed by each batch,
+                 partitioned by the hour the window ends in;
 * ``closed/``    the windows closed by each batch, with their on-time counts;
 * ``late/``      clicks that arrived after their window had closed (a side table).
 
@@ -33,6 +34,9 @@ from tidemark.operators.watermark import is_late, with_watermark_at_arrival
 from tidemark.streaming.jobs import drop_redeliveries
 
 
+_HOUR = 3_600_000
+
+
 def _folder(root: str, table: str, batch_id: int | None = None) -> str:
     base = os.path.join(root, table)
     return base if batch_id is None else os.path.join(base, f"batch_id={batch_id}")
@@ -73,7 +77,10 @@ def close_windows_batch(batch: DataFrame, batch_id: int, root: str, key: str, si
         late = is_late(F.col("end_ms"), F.col("wm"))
         kept = per_window.where(~late)
         partial = kept.groupBy("start_ms", "end_ms", key).agg(F.count(F.lit(1)).alias("cnt"))
-        partial.write.mode("overwrite").parquet(_folder(root, "partials", batch_id))
+        # Partitioned by the hour the window ends in, so closing reads only the hours that
+        # can close now instead of every partial written so far.
+        (partial.withColumn("end_hour", F.floor((F.col("end_ms") - 1) / F.lit(_HOUR)))
+         .write.mode("overwrite").partitionBy("end_hour").parquet(_folder(root, "partials", batch_id)))
         # Late clicks go to a side table instead of being lost.
         per_window.where(late).select(
             "seq", key, "ts_ms", F.timestamp_millis("start_ms").alias("window_start"),
@@ -91,9 +98,9 @@ def close_windows_batch(batch: DataFrame, batch_id: int, root: str, key: str, si
         cur_wm = high - delay_ms - 1
         prev_wm = None if prev_high is None else prev_high - delay_ms - 1
         partials = spark.read.parquet(_folder(root, "partials")).where(F.col("batch_id") <= batch_id)
-        closing = F.col("end_ms") - 1 <= cur_wm
+        closing = (F.col("end_ms") - 1 <= cur_wm) & (F.col("end_hour") <= cur_wm // _HOUR)
         if prev_wm is not None:
-            closing = closing & (F.col("end_ms") - 1 > prev_wm)
+            closing = closing & (F.col("end_ms") - 1 > prev_wm) & (F.col("end_hour") >= prev_wm // _HOUR)
         closed = partials.where(closing).groupBy("start_ms", "end_ms", key).agg(F.sum("cnt").alias("cnt"))
         closed.select(
             F.timestamp_millis("start_ms").alias("window_start"), F.timestamp_millis("end_ms").alias("window_end"),
