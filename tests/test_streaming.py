@@ -434,3 +434,25 @@ def test_moving_average_stream(spark, tmp):
         got.setdefault(r["user_name"], []).append(r["avg_ts"])
     assert got == {"Alice": [2000], "Bob": [3000, 3500, 4000, 4750, 6000, 7250, 9250, 11250],
                    "Mary": [1000, 3500, 6000]}
+
+
+def test_processing_time_followups_fire(spark, small_dir, tmp):
+    import time
+
+    from tidemark.streaming.timers import processing_time_followups_stream
+
+    clicks = _dedup_click_files(spark, small_dir, tmp)
+    land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
+    _land_parquet(clicks, land, 2, "seq", 0, 2)
+    q = (processing_time_followups_stream(click_stream(spark, land), delay_ms=500).writeStream.format("memory")
+         .queryName("followups_probe").option("checkpointLocation", ck).trigger(processingTime="1 second").start())
+    want = spark.read.parquet(clicks).where("user_name IS NOT NULL").count()
+    deadline = time.time() + 90
+    total = 0
+    while time.time() < deadline:
+        time.sleep(2)
+        total = spark.sql("SELECT coalesce(sum(clicks), 0) AS c FROM followups_probe").first()["c"]
+        if total >= want:
+            break
+    q.stop()
+    assert total == want

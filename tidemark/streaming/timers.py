@@ -176,3 +176,49 @@ def moving_avg_stream(clicks: DataFrame, preceding: int = 3, disorder_ms: int =
         outputMode="Append",
         timeMode="EventTime",
     )
+
+
+FOLLOWUP_SCHEMA = "user_name STRING, fire_ms BIGINT, clicks BIGINT"
+
+
+class FollowUpProcessor(StatefulProcessor):
+    """A follow-up ``delay_ms`` of processing time after clicks arrive, one per user and time.
+
+    Clicks arriving in the same micro-batch share one timer (their processing time is
+    the batch's); the count of clicks per timer is kept in state until it fires.
+    """
+
+    def __init__(self, delay_ms: int):
+        self.delay_ms = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getMapState("waiting", "fire BIGINT", "n BIGINT")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        fire = timerValues.getCurrentProcessingTimeInMs() + self.delay_ms
+        n = sum(len(batch) for batch in rows)
+        old = self.waiting.getValue((fire,)) if self.waiting.containsKey((fire,)) else None
+        self.waiting.updateValue((fire,), (n + (old[0] if old else 0),))
+        self.handle.registerTimer(fire)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        fire = expiredTimerInfo.getExpiryTimeInMs()
+        n = self.waiting.getValue((fire,))[0] if self.waiting.containsKey((fire,)) else 0
+        self.waiting.removeKey((fire,))
+        yield pd.DataFrame({"user_name": [key[0]], "fire_ms": [fire], "clicks": [n]})
+
+    def close(self) -> None:
+        pass
+
+
+def processing_time_followups_stream(clicks: DataFrame, delay_ms: int = 10_000) -> DataFrame:
+    """Follow-ups ``delay_ms`` of processing time after each user's clicks arrive."""
+    users = clicks.where(F.col("user_name").isNotNull()).select("seq", "user_name")
+    return users.groupBy("user_name").transformWithStateInPandas(
+        statefulProcessor=FollowUpProcessor(delay_ms),
+        outputStructType=FOLLOWUP_SCHEMA,
+        outputMode="Append",
+        timeMode="ProcessingTime",
+    )
