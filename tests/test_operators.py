@@ -47,12 +47,21 @@ def test_keyed_scan_matches_brute_force_for_any_bucket_width(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "seq BIGINT, key STRING, v INT")
     want = _brute(rows)
+    by_key = defaultdict(list)
+    for seq, key, val in rows:
+        by_key[key].append((seq, val))
+    nxt = {}
+    for items in by_key.values():
+        for i, (seq, _) in enumerate(items):
+            nxt[seq] = items[i + 1][1] if i + 1 < len(items) else None
     for width in (1, 7, 50, 10_000):
         got = keyed_scan(df, ["key"], ["seq"], F.floor(F.col("seq") / width), [
             Running("n", "count"), Running("s", "sum", F.col("v")), Running("mx", "max", F.col("v")),
             Running("first", "first", F.col("v")), Running("prev", "previous", F.col("v")),
+            Running("nxt", "next", F.col("v")),
         ]).collect()
         assert {r["seq"]: (r["n"], r["s"], r["mx"], r["first"], r["prev"]) for r in got} == want, width
+        assert {r["seq"]: r["nxt"] for r in got} == nxt, width
 
 
 def test_trailing_frame_matches_brute_force(spark):

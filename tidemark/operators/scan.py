@@ -41,7 +41,8 @@ class Running:
       ``sum``       sum of ``expr`` so far;
       ``max``/``min`` extreme of ``expr`` so far (structs compare field by field);
       ``first``     ``expr`` on the key's first row in the order;
-      ``previous``  ``expr`` on the row just before this one (NULL on the key's first row).
+      ``previous``  ``expr`` on the row just before this one (NULL on the key's first row);
+      ``next``      ``expr`` on the row just after this one (NULL on the key's last row).
     ``inclusive`` decides whether the current row takes part (count, sum, max, min).
     """
 
@@ -133,6 +134,14 @@ def keyed_scan(
             finals[a.name] = lambda loc=loc, pre=pre: F.when(F.col(_RN) == 1, F.col(pre)).otherwise(
                 F.col(loc)
             )
+        elif a.kind == "next":
+            local_cols[loc] = F.lead(a.expr).over(w_local)
+            local_cols[f"_last_{a.name}"] = F.lead(F.lit(1)).over(w_local).isNull()
+            summary_aggs.append(F.min_by(a.expr, order_struct).alias(summ))
+            prefix_cols.append(F.lead(summ).over(w_bucket).alias(pre))
+            finals[a.name] = lambda loc=loc, pre=pre, last=f"_last_{a.name}": F.when(
+                F.col(last), F.col(pre)
+            ).otherwise(F.col(loc))
         else:
             raise ValueError(f"unknown running aggregate kind {a.kind!r}")
 
@@ -152,7 +161,7 @@ def keyed_scan(
     joined = local.join(prefix, on=cond, how="inner")
     out = joined.withColumns({a.name: finals[a.name]() for a in aggs})
     drop = [*bcols, _RN] + [f"_k_{k}" for k in keys + bcols]
-    drop += [c for c in out.columns if c.startswith(("_l_", "_p_"))]
+    drop += [c for c in out.columns if c.startswith(("_l_", "_p_", "_last_"))]
     return out.drop(*drop)
 
 
