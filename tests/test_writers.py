@@ -57,3 +57,17 @@ def test_word_counts_of_a_folder(spark, scratch):
     X.word_counts_of_folder(spark, folder, out)
     got = {r["word"]: r["cnt"] for r in spark.read.parquet(out).collect()}
     assert got == {"hello": 3, "world": 1, "there": 1, "": 2, "Hello": 1}
+
+
+def test_command_line_runner(spark, small_dir, scratch, capsys):
+    from tidemark.__main__ import jobs, main
+
+    assert {"sliding_top_urls", "plate_owner_asof", "hourly_url_report"} <= set(jobs())
+    out = os.path.join(tempfile.mkdtemp(dir=scratch), "top")
+    main(["sliding_top_urls", small_dir, out, "--partitions", "2"])
+    written = spark.read.parquet(out)
+    from tidemark.plans import windows as W
+
+    assert written.count() == W.sliding_top_urls(spark, small_dir).count() > 0
+    main(["--list"])
+    assert "sliding_top_urls" in capsys.readouterr().out
