@@ -175,3 +175,16 @@ def test_random_placement_keeps_every_row(spark):
     placed = with_partition_id(shuffle_randomly(df, 5, seed=3)).collect()
     assert sorted(r["id"] for r in placed) == list(range(1, 1001))
     assert {r["part_no"] for r in placed} <= set(range(5))
+
+
+def test_hot_key_is_split_by_bucket_in_the_plan(spark):
+    # A key holding a third of the rows must not be shuffled by the key alone.
+    rows = [(i, "hot" if i % 3 == 0 else f"k{i % 17}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "seq BIGINT, key STRING")
+    scanned = keyed_scan(df, ["key"], ["seq"], F.floor(F.col("seq") / 100), [Running("n", "count")])
+    scanned.write.format("noop").mode("overwrite").save()
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    big_shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning(key" in line]
+    assert big_shuffles and all("_scan_bucket0" in line for line in big_shuffles[:1])
+    counts = {r["seq"]: r["n"] for r in scanned.collect()}
+    assert counts[2997] == sum(1 for s, k in rows if k == "hot")
