@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 SLICE_TEXT = 8 << 20
 
 
-def in_slices(docs: DataFrame) -> tuple[DataFrame, int]:
-    """(doc_id, text, slice) and the number of slices; rows with the same id share one, those without are dealt by text."""
+def in_slices(docs: DataFrame, *more: str) -> tuple[DataFrame, int]:
+    """(doc_id, text, slice), with the columns in ``more``, and the number of slices; rows with the same id share one, those without are dealt by text."""
     count = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_TEXT + 1
     key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("slice", F.pmod(key, F.lit(count))), count
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *more).withColumn("slice", F.pmod(key, F.lit(count))), count
 
 
 def packed(number: int, ranges: int, keys: np.ndarray, **values: np.ndarray) -> pa.Table:
