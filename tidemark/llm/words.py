@@ -56,6 +56,12 @@ class _Powers:
 
 
 _powers = _Powers()
+byte_powers = _powers.get
+
+
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """A random 64-bit number for each byte."""
+    return _BYTE[data]
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
