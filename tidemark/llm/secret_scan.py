@@ -168,6 +168,20 @@ def mask_secrets(text: str) -> str:
     return "".join([*pieces, text[at:]])
 
 
+def mask_documents(docs: DataFrame) -> DataFrame:
+    """``docs``, with all columns, without the secrets in ``text``; null texts stay null."""
+
+    def masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            for part in slices(batch):
+                texts = part.column(at).to_pylist()
+                clean = [mask_secrets(t) if look else t for t, look in zip(texts, _suspect(part.column(at)), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(clean, part.schema.field(at).type) if i == at else c for i, c in enumerate(part.columns)], schema=part.schema)
+
+    return docs.mapInArrow(masked, docs.schema)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document."""
     return scan_secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))

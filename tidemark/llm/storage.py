@@ -19,8 +19,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _by_ids(df: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
+    ids = cut_lineage(ids.select(key).distinct())
+    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, how)
+
+
 def semi_join(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows of ``df`` whose ``key`` is among ``ids``, which is sent to all executors if it has few rows."""
-    ids = cut_lineage(ids.select(key).distinct())
-    few = ids.count() <= BROADCAST_IDS
-    return df.join(F.broadcast(ids) if few else ids, key, "left_semi")
+    return _by_ids(df, ids, key, "left_semi")
+
+
+def anti_join(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``key`` is not among ``ids``; null is not."""
+    return _by_ids(df, ids, key, "left_anti")

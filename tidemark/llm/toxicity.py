@@ -199,6 +199,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(scores, f"doc_id {ids}, score double")
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that score below ``limit``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array(shared.value.score(part.column(part.schema.get_field_index("text"))) < limit))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to a held-out fold, by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
