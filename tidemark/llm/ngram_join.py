@@ -6,14 +6,17 @@ an entry of its product with itself. Only entries that can reach the threshold a
 * Documents with equal sets are one row.
 * Two similar sets share an n-gram among the first few of each in any common order. The order here is from
   rare to frequent, by a table of counts of fixed size, so passages that many documents quote come last.
-* Rows that share such an n-gram are first compared with the next one by size only. The components of the
-  links found that way settle large groups of near copies. Pairs that are still apart are then compared too.
+* Each row is first compared with one or two smaller ones that follow it most often in the lists of such
+  n-grams. The components of these links settle large groups of near copies.
+* Pairs that are still apart then add up how many of those n-grams they share. Few reach the bound that their
+  sizes set, and only these are compared in full.
 
-Overlaps are counted in blocks of a bounded number of pairs.
+Overlaps are counted block by block of the matrix.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,9 +31,9 @@ from tidemark.llm.words import mix, sequence_hashes, signed, slices, split_words
 #: Counts in the frequency table, and how many of them travel in one row.
 COUNTS = 1 << 20
 COUNTS_IN_ROW = 1 << 16
-#: Rows of one n-gram that are sorted in one task, and pairs in a block.
+#: Rows of one n-gram that are sorted in one task, and pairs in a block on average.
 LIST_ROWS = 50_000
-BLOCK_PAIRS = 500
+BLOCK_PAIRS = 4_000
 
 
 def _ngram_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,11 +178,10 @@ def _overlaps(percent: int):
 def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids that are similar enough."""
     pairs = cut_lineage(pairs.distinct())
-    blocks = pairs.count() // BLOCK_PAIRS + 1
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_PAIRS).alias("parts"))
-    pairs = pairs.join(parts, "a").select(
-        "a", "b", F.pmod(F.xxhash64("a") + F.pmod(F.xxhash64("b"), "parts"), F.lit(blocks)).alias("block")
-    )
+    side = math.isqrt(pairs.count() // BLOCK_PAIRS) + 1
+    # A square grid: where many pairs share few sets, each set is sent to one row and one column of blocks only.
+    part = lambda c: F.pmod(F.xxhash64(c), F.lit(side))
+    pairs = pairs.select("a", "b", (part("a") * side + part("b")).alias("block"))
     used = pairs.select(F.col("block").alias("of"), F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = used.select("set_id").distinct().join(sets, "set_id").select("doc_id")
     rows = semi_join(docs.select("doc_id", "text"), wanted, "doc_id").select("text").mapInArrow(_sets_of(length), "set_id long, ngrams binary")
@@ -215,7 +217,12 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         .filter("many > 1").select("ngram", "n", "set_id", "before", "n_before")
     )
     in_reach = f"100 * {{0}} >= {percent} * {{1}}"
-    near = shared.filter("before is not null").filter(in_reach.format("n_before", "n")).select(F.col("before").alias("a"), F.col("set_id").alias("b"))
+    often = Window.partitionBy("b").orderBy(F.desc("count"), "a")
+    near = (
+        shared.filter("before is not null").filter(in_reach.format("n_before", "n"))
+        .groupBy(F.col("before").alias("a"), F.col("set_id").alias("b")).count()
+        .withColumn("nth", F.row_number().over(often)).filter("nth <= 2").select("a", "b")
+    )
     links = cut_lineage(_links(near, docs, sets, length, percent))
 
     group = connected_components(links).withColumnRenamed("node", "set_id")
@@ -223,9 +230,15 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     mixed = lists.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("ngram")
     apart = cut_lineage(lists.join(mixed, "ngram"))
     x, y = (apart.select("ngram", F.struct("n", "set_id").alias(c), F.col("component").alias(f"of_{c}")) for c in "xy")
+    # Of the first n - needed + 1 n-grams of either set, those of the one that ends first are missing in the other
+    # no more often than the sets may differ.
+    overlap = f"ceil({percent} * (n_x + n_y) / {100 + percent})"
+    first = lambda n: f"({n} - ceil({percent} * {n} / 100) + 1 - {n} + {overlap})"
     rest = (
         x.join(y, "ngram").filter("x < y and of_x <> of_y").filter(in_reach.format("x.n", "y.n"))
-        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+        .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
+        .agg(F.count("*").alias("common"), F.min("x.n").alias("n_x"), F.min("y.n").alias("n_y"))
+        .filter(f"common >= least({first('n_x')}, {first('n_y')})").select("a", "b")
     )
     links = links.unionByName(_links(rest, docs, sets, length, percent))
 
