@@ -28,7 +28,7 @@ def packed(number: int, ranges: int, keys: np.ndarray, **values: np.ndarray) ->
     """The sorted hashes of a slice and their values as one row for each hash range: slice, part, keys and a column for each value."""
     part = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
     used, starts = np.unique(part, return_index=True)
-    ends = np.append(starts[1:], len(keys))
+    ends = np.append(starts[1:], len(keys))[: len(starts)]
     columns = {"slice": pa.array(np.full(len(used), number, np.int64)), "part": pa.array(used.astype(np.int64))}
     for name, array in {"keys": keys, **values}.items():
         columns[name] = pa.array([array[s:e].tobytes() for s, e in zip(starts, ends, strict=True)], pa.binary())
