@@ -1,8 +1,8 @@
 """Small hand-checked inputs with known answers (window counts, top-N, sessions, moving
 averages, timers, watermark transcripts, running extremes, levels, words, joins, lookups).
 
-Each test writes tiny tables into a fresh data folder and runs the real jobs on it.
-The names, URLs and owners below are made up for the tests.
+Each test writes tiny tables into a fresh data folder and runs the real jobs on it. All rows are
+invented for these tests. Answers on the shared click file are worked out by plain loops over it.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 
@@ -27,13 +28,40 @@ CLICK_SCHEMA = "seq BIGINT, user_name STRING, url STRING, ts_ms BIGINT, arrival_
 
 # A small click file in arrival (and time) order: user, url, ts_ms.
 CLICK_FILE = [
-    ("Mary", "./home", 1000), ("Alice", "./cart", 2000), ("Bob", "./prod?id=100", 3000),
-    ("Bob", "./cart", 4000), ("Bob", "./home", 5000), ("Mary", "./home", 6000), ("Bob", "./home", 7000),
-    ("Bob", "./home", 8000), ("Bob", "./prod?id=10", 9000), ("Mary", "./home", 11000),
-    ("Bob", "./cart", 13000), ("Bob", "./cart", 15000),
+    ("Nora", "./start", 400), ("Omar", "./start", 1300), ("Nora", "./basket", 1900), ("Pia", "./item?id=7", 4600),
+    ("Nora", "./basket", 5200), ("Omar", "./basket", 5900), ("Nora", "./item?id=7", 8800), ("Nora", "./start", 10100),
+    ("Omar", "./start", 12700), ("Nora", "./start", 14900), ("Pia", "./start", 16000), ("Nora", "./item?id=3", 16500),
+    ("Nora", "./start", 21800),
 ]
 
 
+def window_rows(size: int, slide: int) -> dict[int, list[tuple[str, str]]]:
+    """(user, url) of the clicks in every window that has any, by the window's end."""
+    found: dict[int, list[tuple[str, str]]] = {}
+    for user, url, ts in CLICK_FILE:
+        for end in range(slide, ts + size + 1, slide):
+            if end - size <= ts < end:
+                found.setdefault(end, []).append((user, url))
+    return found
+
+
+def times_of(user: str) -> list[int]:
+    return [ts for u, _, ts in CLICK_FILE if u == user]
+
+
+USERS = sorted({u for u, _, _ in CLICK_FILE})
+
+
+def moving_averages() -> dict[str, list[int]]:
+    """Mean of each click's time and the up to three before it, rounded down."""
+    return {u: [sum(t[max(0, i - 3) : i + 1]) // len(t[max(0, i - 3) : i + 1]) for i in range(len(t))] for u in USERS for t in [times_of(u)]}
+
+
+def ten_second_reports() -> list[tuple[str, int, int]]:
+    """(user, time, clicks so far) ten seconds after each click."""
+    return sorted((u, t + 10_000, sum(x <= t + 10_000 for x in times_of(u))) for u in USERS for t in times_of(u))
+
+
 def _folder(spark, scratch, tables: dict[str, tuple[list, str]]) -> str:
     folder = tempfile.mkdtemp(dir=scratch)
     for name, (rows, schema) in tables.items():
@@ -61,39 +89,37 @@ def _by_end(rows, label="user_name", value="cnt"):
     return out
 
 
+def _user_counts(size: int, slide: int) -> dict[dt.datetime, dict[str, int]]:
+    return {_t(end): dict(Counter(u for u, _ in rows)) for end, rows in window_rows(size, slide).items()}
+
+
 def test_tumbling_user_counts(spark, click_dir):
     got = _by_end(W.tumble_user_count(spark, click_dir).collect())
-    assert got == {_t(10000): {"Alice": 1, "Bob": 6, "Mary": 2}, _t(20000): {"Bob": 2, "Mary": 1}}
+    assert got == _user_counts(10_000, 10_000)
+    assert got[_t(10_000)] == {"Nora": 4, "Omar": 2, "Pia": 1}
 
 
 def test_sliding_user_counts(spark, click_dir):
     got = _by_end(W.sliding_user_count(spark, click_dir, size_ms=10_000, slide_ms=5_000).collect())
-    assert got == {
-        _t(5000): {"Alice": 1, "Bob": 2, "Mary": 1}, _t(10000): {"Alice": 1, "Bob": 6, "Mary": 2},
-        _t(15000): {"Bob": 5, "Mary": 2}, _t(20000): {"Bob": 2, "Mary": 1}, _t(25000): {"Bob": 1},
-    }
+    assert got == _user_counts(10_000, 5_000)
 
 
 def test_cumulating_counts(spark, click_dir):
     got = _by_end(W.cumulate_user_count(spark, click_dir, step_ms=5_000, max_ms=10_000).collect())
-    assert got == {
-        _t(5000): {"Alice": 1, "Bob": 2, "Mary": 1}, _t(10000): {"Alice": 1, "Bob": 6, "Mary": 2},
-        _t(15000): {"Bob": 1, "Mary": 1}, _t(20000): {"Bob": 2, "Mary": 1},
-    }
+    halves = {e: c for e, c in _user_counts(5_000, 5_000).items() if e.second % 10 == 5}
+    assert got == halves | _user_counts(10_000, 10_000)
 
 
 def test_cumulating_hour_windows(spark, scratch):
     m = 60_000
-    rows = [("Alice", "./a", 1000), ("Bob", "./a", 1000), ("Alice", "./a", 25 * m), ("Alice", "./a", 55 * m),
-            ("Bob", "./a", 61 * m), ("Cary", "./a", 90 * m), ("Cary", "./a", 119 * m)]
+    rows = [("Ida", "./a", 12 * m), ("Jon", "./b", 29 * m), ("Jon", "./a", 30 * m), ("Kim", "./a", 75 * m), ("Kim", "./c", 101 * m)]
     folder = _folder(spark, scratch, {"click_log": (_clicks(rows), CLICK_SCHEMA)})
     got = {(r["window_start"], r["window_end"], r["user_name"]): r["cnt"]
            for r in W.cumulate_user_count(spark, folder).collect()}
     assert got == {
-        (_t(0), _t(30 * m), "Alice"): 2, (_t(0), _t(30 * m), "Bob"): 1,
-        (_t(0), _t(60 * m), "Alice"): 3, (_t(0), _t(60 * m), "Bob"): 1,
-        (_t(60 * m), _t(90 * m), "Bob"): 1,
-        (_t(60 * m), _t(120 * m), "Bob"): 1, (_t(60 * m), _t(120 * m), "Cary"): 2,
+        (_t(0), _t(30 * m), "Ida"): 1, (_t(0), _t(30 * m), "Jon"): 1,
+        (_t(0), _t(60 * m), "Ida"): 1, (_t(0), _t(60 * m), "Jon"): 2,
+        (_t(60 * m), _t(90 * m), "Kim"): 1, (_t(60 * m), _t(120 * m), "Kim"): 2,
     }
 
 
@@ -101,84 +127,88 @@ def test_top_two_urls(spark, click_dir):
     got = {}
     for r in W.sliding_top_urls(spark, click_dir).collect():
         got.setdefault(r["window_end"], []).append((r["rank"], r["url"], r["cnt"]))
-    assert {k: sorted(v) for k, v in got.items()} == {
-        _t(5000): [(1, "./cart", 2), (2, "./home", 1)], _t(10000): [(1, "./home", 5), (2, "./cart", 2)],
-        _t(15000): [(1, "./home", 5), (2, "./cart", 1)], _t(20000): [(1, "./cart", 2), (2, "./home", 1)],
-        _t(25000): [(1, "./cart", 1)],
-    }
+    ranked = {e: sorted(Counter(url for _, url in rows).items(), key=lambda x: (-x[1], x[0]))[:2] for e, rows in window_rows(10_000, 5_000).items()}
+    assert {k: sorted(v) for k, v in got.items()} == {_t(e): [(i, url, n) for i, (url, n) in enumerate(top, 1)] for e, top in ranked.items()}
 
 
 def test_group_counts_leader_and_unique_visitors(spark, click_dir):
-    assert {r["user_name"]: r["cnt"] for r in R.user_group_count(spark, click_dir).collect()} == {
-        "Alice": 1, "Bob": 8, "Mary": 3}
+    assert {r["user_name"]: r["cnt"] for r in R.user_group_count(spark, click_dir).collect()} == {"Nora": 8, "Omar": 3, "Pia": 2}
     leader = R.most_active_user(spark, click_dir).first()
-    assert (leader["user_name"], leader["cnt"]) == ("Bob", 8)
-    uv = sorted((r["window_end"], r["uv"]) for r in W.tumble_unique_visitors(spark, click_dir).collect())
-    assert [u for _, u in uv] == [3, 2]
+    assert (leader["user_name"], leader["cnt"]) == ("Nora", 8)
+    uv = {r["window_end"]: r["uv"] for r in W.tumble_unique_visitors(spark, click_dir).collect()}
+    assert uv == {_t(10_000): 3, _t(20_000): 3, _t(30_000): 1}
 
 
 def test_pv_per_uv(spark, click_dir):
-    rows = sorted(W.sliding_pv_per_uv(spark, click_dir).collect(), key=lambda r: r["window_end"])
-    assert [r["window_end"] for r in rows] == [_t(2000 * i) for i in range(1, 13)]
-    assert [(r["pv"], r["uv"]) for r in rows] == [
-        (1, 1), (3, 3), (5, 3), (7, 3), (9, 3), (9, 3), (8, 2), (7, 2), (5, 2), (3, 2), (2, 1), (1, 1)]
+    got = {r["window_end"]: (r["pv"], r["uv"]) for r in W.sliding_pv_per_uv(spark, click_dir).collect()}
+    assert got == {_t(e): (len(rows), len({u for u, _ in rows})) for e, rows in window_rows(10_000, 2_000).items()}
 
 
 def test_sessions(spark, click_dir):
     got = sorted((r["user_name"], r["session_start"], r["session_end"], r["cnt"])
                  for r in W.session_user_count(spark, click_dir).collect())
-    assert got == sorted([
-        ("Alice", _t(2000), _t(4000), 1), ("Bob", _t(3000), _t(11000), 6), ("Bob", _t(13000), _t(17000), 2),
-        ("Mary", _t(1000), _t(3000), 1), ("Mary", _t(6000), _t(8000), 1), ("Mary", _t(11000), _t(13000), 1),
-    ])
+    want = []
+    for user in USERS:
+        runs = []
+        for ts in times_of(user):
+            if runs and ts - runs[-1][-1] < 2000:
+                runs[-1].append(ts)
+            else:
+                runs.append([ts])
+        want += [(user, _t(run[0]), _t(run[-1] + 2000), len(run)) for run in runs]
+    assert got == sorted(want)
 
 
 def test_moving_average(spark, click_dir):
     got = {}
     for r in sorted(R.moving_avg_ts(spark, click_dir).collect(), key=lambda r: r["seq"]):
         got.setdefault(r["user_name"], []).append(r["avg_ts"])
-    assert got == {"Alice": [2000], "Bob": [3000, 3500, 4000, 4750, 6000, 7250, 9250, 11250],
-                   "Mary": [1000, 3500, 6000]}
+    assert got == moving_averages()
+    assert got["Omar"] == [1300, 3600, 6633]
 
 
 def test_periodic_reports(spark, click_dir):
     got = sorted((r["user_name"], r["timer_ms"], r["pv"]) for r in T.periodic_user_pv(spark, click_dir).collect())
-    assert got == sorted([
-        ("Alice", 12000, 1), ("Bob", 13000, 7), ("Bob", 14000, 7), ("Bob", 15000, 8), ("Bob", 17000, 8),
-        ("Bob", 18000, 8), ("Bob", 19000, 8), ("Bob", 23000, 8), ("Bob", 25000, 8),
-        ("Mary", 11000, 3), ("Mary", 16000, 3), ("Mary", 21000, 3),
-    ])
+    assert got == ten_second_reports()
 
 
 def test_every_fifth_and_changelog(spark, click_dir):
     fifth = [(r["user_name"], r["avg_ts"]) for r in R.every_fifth_avg_ts(spark, click_dir).collect()]
-    assert fifth == [("Bob", 5400)]
-    mary = sorted((r["seq"], r["op"], r["cnt"]) for r in R.user_count_changelog(spark, click_dir).collect()
-                  if r["user_name"] == "Mary")
-    assert [(op, c) for _, op, c in sorted(mary, key=lambda x: (x[0], x[1] != "-U"))] == [
+    assert fifth == [("Nora", (400 + 1900 + 5200 + 8800 + 10100) // 5)]
+    omar = sorted((r["seq"], r["op"], r["cnt"]) for r in R.user_count_changelog(spark, click_dir).collect()
+                  if r["user_name"] == "Omar")
+    assert [(op, c) for _, op, c in sorted(omar, key=lambda x: (x[0], x[1] != "-U"))] == [
         ("+I", 1), ("-U", 1), ("+U", 2), ("-U", 2), ("+U", 3)]
 
 
+def test_average_of_many_clicks_is_rounded_down(spark, scratch):
+    # Two million clicks whose mean lies less than a millionth below a whole number.
+    n = 2_000_005
+    clicks = spark.range(1, n + 1).selectExpr(
+        "id AS seq", "'Ida' AS user_name", "'./a' AS url", f"CASE WHEN id = {n} THEN 6 ELSE 7 END AS ts_ms", "id AS arrival_ms"
+    ).selectExpr("seq", "user_name", "url", "CAST(ts_ms AS BIGINT) AS ts_ms", "arrival_ms")
+    folder = tempfile.mkdtemp(dir=scratch)
+    clicks.write.parquet(os.path.join(folder, "click_log.parquet"))
+    last = R.every_fifth_avg_ts(spark, folder).filter(f"n = {n}").first()
+    assert last["avg_ts"] == 6
+
+
 def test_watermark_transcript(spark, scratch):
-    base = 1658034280000
-    rows = [('"zs"', '"/home1"', base + d) for d in (5000, 5010, 5020)]
-    rows += [('"lisi"', '"/home1"', base + d) for d in (5100, 5150, 5200, 5250)]
-    rows += [('"wangwu"', '"/home1"', base + d) for d in (5300, 15000)]
+    # The window up to 10 s closes once a click at 15 s or later has come; the next one stays open.
+    rows = [("Ida", "./a", 700), ("Jon", "./a", 9300), ("Ida", "./b", 4100), ("Ida", "./a", 9999), ("Jon", "./b", 15_001)]
     folder = _folder(spark, scratch, {"click_log": (_clicks(rows), CLICK_SCHEMA)})
     got = sorted((r["window_start"], r["user_name"], r["cnt"])
                  for r in L.watermarked_tumble_user_count(spark, folder).collect())
-    start = _t(base)
-    assert got == sorted([(start, '"zs"', 3), (start, '"lisi"', 4), (start, '"wangwu"', 1)])
+    assert got == [(_t(0), "Ida", 3), (_t(0), "Jon", 1)]
 
 
 def test_out_of_order_watermark_and_late_rows(spark, scratch):
-    rows = [("Bob", "./a", 2000), ("Alice", "./a", 3000), ("Alice", "./a", 3500), ("Bob", "./a", 2500),
-            ("Alice", "./a", 3600), ("Bob", "./a", 3000), ("Bob", "./a", 2300), ("Bob", "./a", 3300)]
+    rows = [("Ida", "./a", 4200), ("Jon", "./b", 5100), ("Jon", "./a", 4700), ("Ida", "./b", 6050), ("Ida", "./a", 5800)]
     folder = _folder(spark, scratch, {"click_log": (_clicks(rows), CLICK_SCHEMA)})
     wm = [r["wm"] for r in sorted(L.watermark_lag_audit(spark, folder).collect(), key=lambda r: r["seq"])]
-    assert wm == [None, 1999, 2999, 3499, 3499, 3599, 3599, 3599]
+    assert wm == [None, 4199, 5099, 5099, 6049]
     late = L.late_click_side_output(spark, folder, delay_ms=0, size_ms=1000, grace_ms=0).collect()
-    assert sorted(r["ts_ms"] for r in late) == [2300, 2500]
+    assert sorted(r["ts_ms"] for r in late) == [4700, 5800]
 
 
 def _topic(rows):
@@ -195,32 +225,27 @@ TOPIC_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset B
 
 
 def test_running_extremes(spark, scratch):
-    rows = [(0, 1, 0), (0, 1, 1), (0, 2, 2), (0, 1, 3), (1, 2, 5), (1, 2, 9), (1, 2, 11), (1, 2, 13)]
+    rows = [(3, 51, 44), (3, 52, 40), (8, 53, 71), (3, 54, 62), (8, 55, 71), (3, 56, 58)]
     folder = _folder(spark, scratch, {"traffic_topic": (_topic(rows), TOPIC_SCHEMA)})
-    maxes = [(int(r["monitor_id"]), int(r["car_id"]), r["max_speed"])
-             for r in sorted(TR.running_max_speed(spark, folder).collect(), key=lambda r: r["offset"])]
-    assert maxes == [(0, 1, 0), (0, 1, 1), (0, 1, 2), (0, 1, 3), (1, 2, 5), (1, 2, 9), (1, 2, 11), (1, 2, 13)]
-    best = [(int(r["monitor_id"]), int(r["car_id"]), r["speed"])
-            for r in sorted(TR.running_max_speed_row(spark, folder).collect(), key=lambda r: r["offset"])]
-    assert best == rows
-
-    folder = _folder(spark, scratch, {"traffic_topic": (_topic([("a", 0, 3), ("a", 0, 1), ("b", 0, 4), ("b", 0, 3)]),
-                                                        TOPIC_SCHEMA)})
+
     def order(df):
         return sorted(df.collect(), key=lambda r: r["offset"])
-    assert [r["max_speed"] for r in order(TR.running_max_speed(spark, folder))] == [3, 3, 4, 4]
-    assert [r["speed"] for r in order(TR.running_max_speed_row(spark, folder, extreme="min"))] == [3, 1, 4, 3]
-    assert [r["sum_speed"] for r in order(TR.running_speed_sum(spark, folder))] == [3, 4, 4, 7]
+    maxes = [(int(r["monitor_id"]), int(r["car_id"]), r["max_speed"]) for r in order(TR.running_max_speed(spark, folder))]
+    assert maxes == [(3, 51, 44), (3, 51, 44), (8, 53, 71), (3, 51, 62), (8, 53, 71), (3, 51, 62)]
+    best = [(int(r["monitor_id"]), int(r["car_id"]), r["speed"]) for r in order(TR.running_max_speed_row(spark, folder))]
+    assert best == [(3, 51, 44), (3, 51, 44), (8, 53, 71), (3, 54, 62), (8, 53, 71), (3, 54, 62)]
+    assert [r["speed"] for r in order(TR.running_max_speed_row(spark, folder, extreme="min"))] == [44, 40, 71, 40, 71, 40]
+    assert [r["sum_speed"] for r in order(TR.running_speed_sum(spark, folder))] == [44, 84, 71, 146, 142, 204]
 
 
 def test_latest_levels(spark, scratch):
-    levels = [(1000 * i, str(i), lvl) for i, lvl in zip(range(1, 9), (100, 200, 200, 200, 700, 700, 800, 800))]
+    levels = [(5000, "u1", 300), (6000, "u2", 300), (7000, "u3", 500), (5500, "u3", 900)]
     folder = _folder(spark, scratch, {"level_log": (levels, V.LEVEL_SCHEMA)})
     dist = sorted(tuple(r) for r in V.latest_level_distribution(spark, folder).collect())
-    assert dist == [(100, 1, 1000), (200, 3, 4000), (700, 2, 6000), (800, 2, 8000)]
-    folder = _folder(spark, scratch, {"level_log": (levels + [(9000, "1", 200)], V.LEVEL_SCHEMA)})
+    assert dist == [(300, 2, 6000), (500, 1, 7000)]
+    folder = _folder(spark, scratch, {"level_log": ([*levels, (8000, "u2", 500)], V.LEVEL_SCHEMA)})
     dist = sorted(tuple(r) for r in V.latest_level_distribution(spark, folder).collect())
-    assert dist == [(200, 4, 9000), (700, 2, 6000), (800, 2, 8000)]
+    assert dist == [(300, 1, 5000), (500, 2, 8000)]
 
 
 def test_words(spark, scratch):
@@ -240,9 +265,8 @@ def test_words(spark, scratch):
 def test_join_and_lookups(spark, scratch):
     pairs = [(1, "left", "a", "x", 1000), (2, "left", "b", "y", 2000), (3, "right", "a", "p", 3000),
              (4, "right", "b", "q", 4000), (5, "left", "c", None, 5000)]
-    plates = [("d1", 1, 10, "123 张三"), ("d1", 2, 10, "456 Lee"), ("d1", 3, 10, "789  Two"),
-              ("d1", 4, 10, "9837"), ("d2", 1, 20, "456 Kim")]
-    topic = _topic([("m1", "123", 50), ("m1", "999", 60), ("m1", "456", 70), ("m1", "789", 80)])
+    plates = [("d1", 1, 10, "QX-1 田中"), ("d1", 2, 10, "QX-2 Ada"), ("d1", 3, 10, "QX-3  Two"), ("d1", 4, 10, "QX-4"), ("d2", 1, 20, "QX-2 Bo")]
+    topic = _topic([("m1", "QX-1", 50), ("m1", "QX-9", 60), ("m1", "QX-2", 70), ("m1", "QX-3", 80)])
     folder = _folder(spark, scratch, {
         "pair_stream": (pairs, "seq BIGINT, side STRING, key STRING, tag STRING, ts_ms BIGINT"),
         "plate_dict": (plates, "file_name STRING, line_no BIGINT, loaded_ms BIGINT, line STRING"),
@@ -251,7 +275,7 @@ def test_join_and_lookups(spark, scratch):
     joined = sorted((r["key"], r["left_ts_ms"], r["right_ts_ms"]) for r in J.two_stream_join(spark, folder).collect())
     assert joined == [("a", 1000, 3000), ("b", 2000, 4000)]
     owners = {r["car_id"]: r["owner"] for r in TR.plate_owner_lookup(spark, folder).collect()}
-    assert owners == {"123": "张三", "999": "not found name", "456": "Kim", "789": ""}
+    assert owners == {"QX-1": "田中", "QX-9": "not found name", "QX-2": "Bo", "QX-3": ""}
 
 
 def test_number_routes(spark, scratch):
@@ -262,18 +286,18 @@ def test_number_routes(spark, scratch):
 
 
 def test_fanout_strings(spark, scratch):
-    rows = [("Marry", "./home", 1000), ("Bob", None, 1050), ("Cy", "./x", 1234)]
+    rows = [("Marry", "./home", 2000), ("Bob", None, 2050), ("Cy", "./x", 2345)]
     folder = _folder(spark, scratch, {"click_log": (_clicks(rows), CLICK_SCHEMA)})
     got = sorted((r["seq"], r["ord"], r["text"]) for r in C.click_fanout(spark, folder).collect())
     assert got == [
-        (1, 1, "Marryclick:./home"), (1, 2, "Event{user='Marry', url='./home', timestamp=1970-01-01 00:00:01.0}"),
-        (2, 1, "Bob"), (2, 2, "Bob"), (2, 3, "Event{user='Bob', url='null', timestamp=1970-01-01 00:00:01.05}"),
-        (3, 1, "Event{user='Cy', url='./x', timestamp=1970-01-01 00:00:01.234}"),
+        (1, 1, "Marryclick:./home"), (1, 2, "Event{user='Marry', url='./home', timestamp=1970-01-01 00:00:02.0}"),
+        (2, 1, "Bob"), (2, 2, "Bob"), (2, 3, "Event{user='Bob', url='null', timestamp=1970-01-01 00:00:02.05}"),
+        (3, 1, "Event{user='Cy', url='./x', timestamp=1970-01-01 00:00:02.345}"),
     ]
 
 
 def test_running_minimum_keeps_first_fields(spark, scratch):
-    folder = _folder(spark, scratch, {"traffic_topic": (_topic([("a", 7, 3), ("a", 8, 1), ("b", 9, 4), ("b", 6, 3)]),
+    folder = _folder(spark, scratch, {"traffic_topic": (_topic([("a", 7, 30), ("b", 9, 41), ("a", 8, 12), ("b", 6, 50)]),
                                                         TOPIC_SCHEMA)})
     rows = sorted(TR.running_max_speed(spark, folder, extreme="min").collect(), key=lambda r: r["offset"])
-    assert [(r["car_id"], r["min_speed"]) for r in rows] == [("7", 3), ("7", 1), ("9", 4), ("9", 3)]
+    assert [(r["car_id"], r["min_speed"]) for r in rows] == [("7", 30), ("9", 41), ("7", 12), ("9", 41)]

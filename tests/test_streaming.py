@@ -214,7 +214,7 @@ def test_pair_join_stream_matches_batch(spark, small_dir, tmp):
 
 
 def test_periodic_reports_stream_with_restart(spark, scratch, tmp):
-    from tests.test_goldens import CLICK_FILE, CLICK_SCHEMA
+    from tests.test_goldens import CLICK_FILE, CLICK_SCHEMA, ten_second_reports
     from tidemark.streaming.timers import periodic_user_pv_stream
 
     # The small in-order click file, then one far-future click that moves the watermark
@@ -232,11 +232,7 @@ def test_periodic_reports_stream_with_restart(spark, scratch, tmp):
              .option("checkpointLocation", ck).trigger(availableNow=True).start(out))
         _run(q)
     got = sorted(tuple(r) for r in spark.read.parquet(out).where("user_name <> 'zz-flush'").collect())
-    assert got == sorted([
-        ("Alice", 12000, 1), ("Bob", 13000, 7), ("Bob", 14000, 7), ("Bob", 15000, 8), ("Bob", 17000, 8),
-        ("Bob", 18000, 8), ("Bob", 19000, 8), ("Bob", 23000, 8), ("Bob", 25000, 8),
-        ("Mary", 11000, 3), ("Mary", 16000, 3), ("Mary", 21000, 3),
-    ])
+    assert got == ten_second_reports()
 
 
 def test_chunk_delivery_stream_replaces_on_restart(spark, small_dir, tmp):
@@ -415,7 +411,7 @@ def test_event_time_timer_stream(spark, tmp):
 
 
 def test_moving_average_stream(spark, tmp):
-    from tests.test_goldens import CLICK_FILE, CLICK_SCHEMA
+    from tests.test_goldens import CLICK_FILE, CLICK_SCHEMA, moving_averages
     from tidemark.streaming.timers import moving_avg_stream
 
     rows = [(i + 1, u, url, ts, ts) for i, (u, url, ts) in enumerate(CLICK_FILE)]
@@ -432,8 +428,7 @@ def test_moving_average_stream(spark, tmp):
     got = {}
     for r in sorted(spark.read.parquet(out).where("user_name <> 'zz-flush'").collect(), key=lambda r: r["seq"]):
         got.setdefault(r["user_name"], []).append(r["avg_ts"])
-    assert got == {"Alice": [2000], "Bob": [3000, 3500, 4000, 4750, 6000, 7250, 9250, 11250],
-                   "Mary": [1000, 3500, 6000]}
+    assert got == moving_averages()
 
 
 def test_processing_time_followups_fire(spark, small_dir, tmp):

@@ -88,7 +88,7 @@ def every_fifth_avg_ts(spark: SparkSession, data_dir: str, every: int = 5,
     """On every fifth click of a user, the floored mean event time of all their clicks so far.
 
     The running sum is taken in DECIMAL(38,0) so that very active users cannot
-    overflow BIGINT.
+    overflow BIGINT. The remainder goes before the division, which would round up.
     """
     clicks = _user_deliveries(spark, data_dir, "ts_ms")
     scanned = keyed_scan(
@@ -97,7 +97,7 @@ def every_fifth_avg_ts(spark: SparkSession, data_dir: str, every: int = 5,
         distinct_rows=True,
     )
     return scanned.where(F.col("n") % every == 0).select(
-        "user_name", "n", "seq", F.floor(F.col("_sum") / F.col("n")).cast("bigint").alias("avg_ts")
+        "user_name", "n", "seq", F.expr("CAST((_sum - pmod(_sum, n)) / n AS BIGINT)").alias("avg_ts")
     )
 
 
