@@ -451,3 +451,17 @@ def test_processing_time_followups_fire(spark, small_dir, tmp):
             break
     q.stop()
     assert total == want
+
+
+def test_click_dedup_keeps_clicks_of_files_that_land_out_of_order(spark, tmp):
+    # Invented clicks, two hours apart from file to file, with a copy of each in another file.
+    land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
+    os.makedirs(land)
+    schema = "seq BIGINT, user_name STRING, url STRING, ts_ms BIGINT, arrival_ms BIGINT"
+    files = [[(10 * f + i, "Ida", "./a", f * 7_200_000 + i, f * 7_200_000 + i) for i in range(10)] for f in range(5)]
+    for i, f in enumerate((4, 0, 3, 1, 2)):
+        path = os.path.join(land, f"part-{i:04d}.parquet")
+        spark.createDataFrame(files[f] + files[f - 1][:3], schema).toPandas().to_parquet(path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+        _run(S.start_click_dedup(click_stream(spark, land, 1), out, ck))
+    assert sorted(tuple(r) for r in spark.read.parquet(out).select("seq", "ts_ms").collect()) == sorted((r[0], r[3]) for f in files for r in f)

@@ -112,7 +112,7 @@ def close_windows_batch(batch: DataFrame, batch_id: int, root: str, key: str, si
 
 def start_exact_closed_windows(clicks: DataFrame, root: str, checkpoint: str, key: str, size_ms: int,
                                slide_ms: int | None, delay_ms: int,
-                               dedup_delay_ms: int = 3_600_000) -> StreamingQuery:
+                               dedup_delay_ms: int | None = None) -> StreamingQuery:
     """Start the stream; closed windows accumulate in ``<root>/closed``."""
     slide = slide_ms or size_ms
     if size_ms % slide:

@@ -88,20 +88,23 @@ def start_top_urls(clicks: DataFrame, path: str, checkpoint: str, n: int = 2, si
 
 # ---------------------------------------------------------------- redeliveries and counts
 
-def drop_redeliveries(clicks: DataFrame, delay_ms: int = 3_600_000) -> DataFrame:
-    """Drop rows whose ``seq`` was already seen, keeping state only ``delay_ms`` of arrival time.
+def drop_redeliveries(clicks: DataFrame, delay_ms: int | None = None) -> DataFrame:
+    """Drop rows whose ``seq`` was already seen.
 
-    Redelivered copies repeat every field, arrival time included, so the state for a
-    ``seq`` can expire once the arrival-time watermark has passed it.
+    By default every ``seq`` is remembered, so no click is lost however late or out of order its file lands;
+    the state (one entry a click) belongs in the RocksDB provider. With ``delay_ms``, state expires once the
+    arrival-time watermark has passed it, at a price: clicks that land later than that are dropped unseen.
     """
+    if delay_ms is None:
+        return clicks.dropDuplicates(["seq"])
     arrived = clicks.withColumn("_arrival", ms_to_ts(F.col("arrival_ms")))
     return arrived.withWatermark("_arrival", duration(delay_ms)).dropDuplicatesWithinWatermark(["seq"]).drop(
         "_arrival"
     )
 
 
-def start_click_dedup(clicks: DataFrame, path: str, checkpoint: str, delay_ms: int = 3_600_000) -> StreamingQuery:
-    """Write each click once, whatever the redeliveries, batch split or restarts."""
+def start_click_dedup(clicks: DataFrame, path: str, checkpoint: str, delay_ms: int | None = None) -> StreamingQuery:
+    """Write each click once, whatever the redeliveries, file order, batch split or restarts."""
     return _start(drop_redeliveries(clicks, delay_ms), path, checkpoint)
 
 
@@ -127,7 +130,7 @@ def latest_record_count(spark, path: str) -> DataFrame:
 
 
 def start_user_count_sink(clicks: DataFrame, path: str, checkpoint: str,
-                          delay_ms: int = 3_600_000) -> StreamingQuery:
+                          delay_ms: int | None = None) -> StreamingQuery:
     """Keep a table of click counts per user current while the stream runs.
 
     Redeliveries are dropped first. Each batch writes the users whose counts changed
