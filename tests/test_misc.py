@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.operators.custom import chunk_rows
 from tidemark.plans import approx as A
 from tidemark.plans import joins as J
 from tidemark.plans import layout as Y
@@ -178,3 +179,21 @@ def test_approx_lag_percentiles_rank_bound(spark, data_root, folder):
             v = r[name]
             assert sum(d <= v for d in delays) >= (q - 0.01) * n
             assert sum(d < v for d in delays) <= (q + 0.01) * n
+
+
+@pytest.mark.parametrize("text, city", [
+    ('{"city":"a"}{"city":"b"}', None), ('{"city":"a"} x}', None), ("{'city':'a'}", None), ('{"city":"a\tb"}', None),
+    ('{"city":"a"}] x', None), ('{"city":"a"},{"city":"b"}', None), ('["a"]', None), ("", None), (None, None),
+    ('{"city":"a"}\n', "a"), ('{"x":{"city":1.5},"city":"abc"}', "abc"), ('{"city":1.50}', "1.50"),
+    ('{"city":-1e+05,"x":[1]}', "-1e+05"), ('{"city":" q\\"1\\u00e9, 2"}', ' q"1\u00e9, 2'),
+])
+def test_city_json_takes_whole_objects_and_top_level_members(spark, text, city):
+    row = H.parse_city_json(spark.createDataFrame([(1, text)], "doc_id BIGINT, value STRING")).first()
+    assert (row["accepted"], row["city"] if row["accepted"] else None) == (city is not None, city)
+
+
+def test_chunks_do_not_depend_on_how_the_input_is_split(spark, small_dir):
+    clicks = spark.read.parquet(f"{small_dir}/click_log.parquet").select("seq", "url")
+    chunks = [sorted(map(tuple, chunk_rows(clicks.repartition(n), 10, "seq BIGINT, url STRING, chunk_id STRING").collect()), key=str)
+              for n in (2, 5)]
+    assert chunks[0] == chunks[1] and len(chunks[0]) == clicks.count()

@@ -9,6 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def percent_decode(text: Column) -> Column:
+    """Undo percent-encoding, as in the paths of a scan's metadata; ``+`` stays."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 # Characters removed by ``ascii_trim``: every code point from U+0000 to U+0020.
 _ASCII_CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 

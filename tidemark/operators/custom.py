@@ -54,9 +54,11 @@ def chunk_rows(df: DataFrame, size: int, schema: str, prefix: str = "") -> DataF
     """Cut every task's rows into consecutive chunks of ``size`` and add ``chunk_id``.
 
     Chunk ids are ``<prefix><task>-<n>``; every chunk is full except each task's last,
-    which holds the remainder (never dropped). The cut is a function of the task's
-    input, so a retried task produces the same chunks.
+    which holds the remainder (never dropped). Rows are placed by a hash of all columns
+    and sorted, so the same rows give the same chunks however the input was split.
     """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df = df.repartition(tasks, *df.columns).sortWithinPartitions(*df.columns)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = TaskContext.get()
@@ -108,9 +110,9 @@ def deliver_chunks(chunked: DataFrame, sink: ChunkSink, retries: int = 3) -> Dat
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending: pd.DataFrame | None = None
-        receipts = []
 
-        def send(frame: pd.DataFrame) -> None:
+        def send(frame: pd.DataFrame) -> pd.DataFrame:
+            receipts = []
             for cid, rows in frame.groupby("chunk_id", sort=False):
                 for attempt in range(retries + 1):
                     try:
@@ -120,6 +122,7 @@ def deliver_chunks(chunked: DataFrame, sink: ChunkSink, retries: int = 3) -> Dat
                         if attempt == retries:
                             raise
                 receipts.append((cid, len(rows)))
+            return pd.DataFrame(receipts, columns=["chunk_id", "rows"])
 
         for batch in batches:
             # A chunk may straddle two Arrow batches: hold back the last chunk id.
@@ -128,10 +131,9 @@ def deliver_chunks(chunked: DataFrame, sink: ChunkSink, retries: int = 3) -> Dat
                 continue
             last = frame["chunk_id"].iloc[-1]
             pending = frame[frame["chunk_id"] == last]
-            send(frame[frame["chunk_id"] != last])
+            yield send(frame[frame["chunk_id"] != last])
         if pending is not None and not pending.empty:
-            send(pending)
-        yield pd.DataFrame(receipts, columns=["chunk_id", "rows"])
+            yield send(pending)
 
     return chunked.mapInPandas(run, "chunk_id STRING, rows BIGINT")
 

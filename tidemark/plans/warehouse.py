@@ -71,28 +71,33 @@ def site_pv_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- JSON city records
 
-_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+#: A JSON string (group 1) or number (group 2).
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
 
 
-def json_member_text(value: Column, name: str) -> Column:
-    """A top-level JSON member as text: a string unescaped, a number as written.
+def is_json_object(value: Column) -> Column:
+    """Whether the whole text is one JSON object; NULL is not. Repeated member names are invalid."""
+    # Text after the object would change the array around it or cut off its last element.
+    last = F.xxhash64(value)
+    array = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), last.cast("string"), F.lit("]")))
+    single = F.size(F.try_variant_get(array, "$", "array<variant>")) == 2
+    kept = F.try_variant_get(array, "$[1]", "bigint") == last
+    return F.coalesce(single & kept & F.try_variant_get(array, "$[0]", "map<string,variant>").isNotNull(), F.lit(False))
 
-    ``get_json_object`` unescapes strings but re-renders numbers (``1.50`` becomes
-    ``1.5``), so a number's literal is taken from the raw text instead.
-    """
-    got = F.get_json_object(value, f"$.{name}")
-    literal = F.regexp_extract(value, '"' + name + r'"\s*:\s*' + _NUMBER + r"\s*[,}]", 1)
-    return F.when(got.isNull(), F.lit(None)).when(literal != "", literal).otherwise(got)
+
+def json_members(value: Column, names: tuple[str, ...]) -> Column:
+    """Top-level members of a valid JSON object as a struct of text: strings unescaped, numbers as written."""
+    # Numbers are put in quotes, or parsing would render 1.50 as 1.5. \u0001 cannot occur in valid JSON.
+    marked = F.regexp_replace(value, _STRING_OR_NUMBER, "$1\u0001$2\u0001")
+    quoted = F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
+    return F.from_json(quoted, ", ".join(f"{name} STRING" for name in names))
 
 
 def parse_city_json(docs: DataFrame) -> DataFrame:
     """Tag JSON city documents as accepted (a single JSON object) and extract members."""
-    text = F.col("value")
-    single_object = F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}")
-    return docs.select(
-        "doc_id", F.coalesce(single_object, F.lit(False)).alias("accepted"),
-        *[json_member_text(text, f).alias(f) for f in CITY_FIELDS],
-    )
+    tagged = docs.select("doc_id", is_json_object(F.col("value")).alias("accepted"),
+                         json_members(F.col("value"), CITY_FIELDS).alias("member"))
+    return tagged.select("doc_id", "accepted", *[F.col(f"member.{f}").alias(f) for f in CITY_FIELDS])
 
 
 def city_json_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ shared folder used to cut lineage (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,13 +24,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below this folder. A session
-    without the setting is a configuration error on a cluster, so it is refused here
-    rather than silently falling back to a machine-local path.
+    Jobs that cut lineage or keep streaming state write below this folder. Without the
+    setting, a local session gets a temporary folder of its own; on a cluster its
+    executors could not share one, so the missing setting is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...)"

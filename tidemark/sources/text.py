@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import java_split
+from tidemark.functions.text import java_split, percent_decode
 
 
 def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Every line of every file below ``path`` as ``file_name, line``."""
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    return reader.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return reader.text(path).select(percent_decode(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("line"))
 
 
 def tokens(lines: DataFrame, line: str = "line") -> DataFrame:

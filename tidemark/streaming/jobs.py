@@ -273,14 +273,16 @@ def start_chunk_delivery(records: DataFrame, sink, checkpoint: str, size: int =
     """Deliver a stream's rows to a keyed sink in chunks of ``size`` per micro-batch task.
 
     Chunk ids start with the batch id, so a batch replayed after a restart produces the
-    same ids and replaces its earlier delivery; each task's last, short chunk is sent too.
+    same ids and replaces its earlier delivery, also if its files are split differently;
+    each task's last, short chunk is sent too.
     """
     from tidemark.operators.custom import chunk_rows, deliver_chunks
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in records.schema.fields) + ", chunk_id STRING"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        deliver_chunks(chunk_rows(batch, size, schema, prefix=f"b{batch_id}-"), sink, retries).collect()
+        receipts = deliver_chunks(chunk_rows(batch, size, schema, prefix=f"b{batch_id}-"), sink, retries)
+        receipts.write.format("noop").mode("overwrite").save()
 
     return (records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
             .trigger(availableNow=True).start())

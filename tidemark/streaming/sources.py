@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions.text import percent_decode
 from tidemark.session import use_utc
 from tidemark.sources.clicks import CLICK_LOG_SCHEMA
 
@@ -27,4 +29,6 @@ def whole_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder).selectExpr("_metadata.file_path AS file_name", "value AS content")
+    return reader.load(folder).select(
+        percent_decode(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("content")
+    )
