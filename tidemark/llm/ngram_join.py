@@ -33,7 +33,7 @@ COUNTS = 1 << 20
 COUNTS_IN_ROW = 1 << 16
 #: Rows of one n-gram that are sorted in one task, and pairs in a block on average.
 LIST_ROWS = 50_000
-BLOCK_PAIRS = 4_000
+BLOCK_PAIRS = 1_000
 
 
 def _ngram_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -217,10 +217,16 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         .filter("many > 1").select("ngram", "n", "set_id", "before", "n_before")
     )
     in_reach = f"100 * {{0}} >= {percent} * {{1}}"
+    # Of the first n - needed + 1 n-grams of either set, those of the one that ends first are missing in the other
+    # no more often than the sets may differ.
+    prefix = lambda n, x, y: f"({n} - ceil({percent} * {n} / 100) + 1 - {n} + ceil({percent} * ({x} + {y}) / {100 + percent}))"
+    least_common = lambda x, y: f"least({prefix(x, x, y)}, {prefix(y, x, y)})"
     often = Window.partitionBy("b").orderBy(F.desc("count"), "a")
+    # Sets that follow each other by chance do so in few lists. What this misses is found among the pairs still apart.
     near = (
         shared.filter("before is not null").filter(in_reach.format("n_before", "n"))
-        .groupBy(F.col("before").alias("a"), F.col("set_id").alias("b")).count()
+        .groupBy(F.col("before").alias("a"), F.col("set_id").alias("b")).agg(F.count("*").alias("count"), F.min("n_before").alias("n_a"), F.min("n").alias("n_b"))
+        .filter(f"4 * count >= {least_common('n_a', 'n_b')}")
         .withColumn("nth", F.row_number().over(often)).filter("nth <= 2").select("a", "b")
     )
     links = cut_lineage(_links(near, docs, sets, length, percent))
@@ -230,15 +236,11 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     mixed = lists.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("ngram")
     apart = cut_lineage(lists.join(mixed, "ngram"))
     x, y = (apart.select("ngram", F.struct("n", "set_id").alias(c), F.col("component").alias(f"of_{c}")) for c in "xy")
-    # Of the first n - needed + 1 n-grams of either set, those of the one that ends first are missing in the other
-    # no more often than the sets may differ.
-    overlap = f"ceil({percent} * (n_x + n_y) / {100 + percent})"
-    first = lambda n: f"({n} - ceil({percent} * {n} / 100) + 1 - {n} + {overlap})"
     rest = (
         x.join(y, "ngram").filter("x < y and of_x <> of_y").filter(in_reach.format("x.n", "y.n"))
         .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         .agg(F.count("*").alias("common"), F.min("x.n").alias("n_x"), F.min("y.n").alias("n_y"))
-        .filter(f"common >= least({first('n_x')}, {first('n_y')})").select("a", "b")
+        .filter(f"common >= {least_common('n_x', 'n_y')}").select("a", "b")
     )
     links = links.unionByName(_links(rest, docs, sets, length, percent))
 
