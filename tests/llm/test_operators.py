@@ -65,29 +65,43 @@ def test_words_match_the_pattern():
     assert split_words(pa.array(["Ab aB"]), lower=True).hashes.tolist() == [split_words(pa.array(["ab"])).hashes[0]] * 2
 
 
-def test_similar_documents_match_brute_force(spark, odd, empty):
-    texts = {i: prose(i % 25, 80) for i in range(0, 100)}
-    for i in range(25, 100):
+def variants(bases: int, documents: int, edits: int) -> dict[int, str]:
+    """Texts of 80 words, each a copy of one of the first ``bases`` with fewer than ``edits`` words changed."""
+    texts = {i: prose(i % bases, 80) for i in range(documents)}
+    for i in range(bases, documents):
         words = texts[i].split()
-        for at in random.Random(i).sample(range(80), i % 4):
-            words[at] = "changed"
+        for at in random.Random(i).sample(range(80), i % edits):
+            words[at] = f"changed{i % 7}"
         texts[i] = " ".join(words).upper() if i % 2 else " ".join(words)
+    return texts
+
+
+def assert_grouped(spark, texts: dict[int, str]) -> None:
     sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, t in texts.items() for w in [t.lower().split()]}
-    group = {i: i for i in texts}
-    for _ in texts:
-        for a in texts:
-            for b in texts:
-                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
-        if all(group[group[i]] == group[i] for i in texts):
-            break
+    links = [(a, b) for a in texts for b in texts if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group, before = {i: i for i in texts}, None
+    while group != before:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.similar_documents(frame(spark, texts)).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in texts}
+
+
+def test_similar_documents_match_brute_force(spark, odd, empty):
+    assert_grouped(spark, variants(bases=25, documents=100, edits=4))
     rows = ngram_join.similar_documents(odd).collect()
     assert len(rows) == 9 and all(r["component_id"] == r["doc_id"] for r in rows)
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [1_000, 200_000])
+def test_many_variants_of_a_text_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "LONG_LIST", 5)
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", block)
+    assert_grouped(spark, variants(bases=3, documents=200, edits=6))
+
+
 def test_remove_repeats_matches_brute_force(spark, odd, empty):
     shared = prose(99, 30)
     texts = {i: f"{prose(i + 200, 20 + i)} {shared if i % 3 else ''} {prose(i // 2 + 300, 15)}" for i in range(30)}

@@ -8,10 +8,11 @@ an entry of its product with itself. Only entries that can reach the threshold a
   rare to frequent, by a table of counts of fixed size, so passages that many documents quote come last.
 * Each row is first compared with one or two smaller ones that follow it most often in the lists of such
   n-grams. The components of these links settle large groups of near copies.
-* Pairs that are still apart then add up how many of those n-grams they share. Few reach the bound that their
+* Sets that are still apart and hold n-grams of long lists, as the variants of one text do, are multiplied block
+  by block. A column that most rows of a block hold is stored by the rows without it, so variants cost their
+  differences, and a block returns only the links that join its groups.
+* Other pairs that are still apart add up how many of those n-grams they share. Few reach the bound that their
   sizes set, and only these are compared in full.
-
-Overlaps are counted block by block of the matrix.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ COUNTS_IN_ROW = 1 << 16
 #: Rows of one n-gram that are sorted in one task, and pairs in a block on average.
 LIST_ROWS = 50_000
 BLOCK_PAIRS = 1_000
+#: Sets that share an n-gram, from which on they are multiplied in blocks, and n-grams of a block's side on average.
+LONG_LIST = 50
+BLOCK_NGRAMS = 200_000
 
 
 def _ngram_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,6 +179,68 @@ def _overlaps(percent: int):
     return run
 
 
+def _joining_links(percent: int):
+    """The links between sets of a block that join groups which were apart: fewer than the block has sets."""
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, side = block.column("set_id").to_numpy(), block.column("side").to_numpy()
+        group = np.unique(block.column("component").to_numpy(), return_inverse=True)[1]
+        grams = [np.frombuffer(x.as_py(), np.uint64) for x in block.column("ngrams")]
+        sizes = np.array([len(g) for g in grams], np.int64)
+        every, column = np.unique(np.concatenate(grams), return_inverse=True)
+        row, held = np.repeat(np.arange(len(ids)), sizes), np.bincount(column)
+        usual = np.flatnonzero(2 * held > len(ids))
+        is_usual, is_shared = 2 * held[column] > len(ids), held[column] > 1
+        lacks = np.ones((len(ids), len(usual)), bool)
+        lacks[row[is_usual], np.searchsorted(usual, column[is_usual])] = False
+        lacking, lacked = np.nonzero(lacks)
+        rows = np.concatenate([row[is_shared & ~is_usual], lacking])
+        columns = np.concatenate([column[is_shared & ~is_usual], usual[lacked]])
+        by_row, by_column = np.argsort(rows, kind="stable"), np.argsort(columns, kind="stable")
+        of_row, of_column = columns[by_row], rows[by_column]
+        row_at = np.searchsorted(rows[by_row], np.arange(len(ids) + 1))
+        column_at = np.searchsorted(columns[by_column], np.arange(len(every) + 1))
+        missing = lacks.sum(axis=1)
+        links = []
+        for x in np.flatnonzero(side == side.max()):
+            lists = [of_column[column_at[c] : column_at[c + 1]] for c in of_row[row_at[x] : row_at[x + 1]]]
+            common = np.bincount(np.concatenate(lists), minlength=len(ids)) if lists else 0
+            overlap = len(usual) - missing[x] - missing + common
+            similar = 100 * overlap >= percent * (sizes[x] + sizes - overlap)
+            for other in np.unique(group[similar & (group != group[x])]):
+                links.append((ids[x], ids[np.argmax(similar & (group == other))]))
+                group[group == other] = group[x]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    return run
+
+
+def _ngrams_of(ids: DataFrame, docs: DataFrame, sets: DataFrame, length: int) -> DataFrame:
+    """(set_id, ngrams) of the sets in ``ids``, from one document of each."""
+    wanted = ids.select("set_id").distinct().join(sets, "set_id").select("doc_id")
+    rows = semi_join(docs.select("doc_id", "text"), wanted, "doc_id").select("text").mapInArrow(_sets_of(length), "set_id long, ngrams binary")
+    return rows.dropDuplicates(["set_id"])
+
+
+def _links_of_variants(listed: DataFrame, docs: DataFrame, sets: DataFrame, length: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) among the sets in long lists (ngram, n, set_id, component), and the (set_id, family) they belong to.
+
+    Sets that share an n-gram of ``listed`` are of one family.
+    """
+    by_set = cut_lineage(listed.groupBy("set_id").agg(F.min("ngram").alias("ngram"), F.min("n").alias("n"), F.min("component").alias("component")))
+    together = listed.select("set_id", F.col("ngram").alias("a")).join(by_set.select("set_id", F.col("ngram").alias("b")), "set_id").select("a", "b").distinct()
+    families = connected_components(together).select(F.col("node").alias("ngram"), F.col("component").alias("family"))
+    members = by_set.join(families, "ngram", "left").withColumn("family", F.coalesce("family", "ngram")).drop("ngram")
+    sides = members.groupBy("family").agg((F.sum("n") / BLOCK_NGRAMS).cast("int").alias("last"))
+    members = cut_lineage(members.join(sides, "family").withColumn("side", F.pmod(F.xxhash64("set_id"), F.col("last") + 1).cast("int")))
+    blocks = members.withColumn("with", F.explode(F.sequence(F.lit(0), "last"))).select(
+        "set_id", "component", "family", "side", F.least("side", "with").alias("low"), F.greatest("side", "with").alias("high")
+    )
+    links = blocks.join(_ngrams_of(members, docs, sets, length), "set_id").groupBy("family", "low", "high").applyInArrow(_joining_links(percent), "a long, b long")
+    return cut_lineage(links), members.select("set_id", "family")
+
+
 def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids that are similar enough."""
     pairs = cut_lineage(pairs.distinct())
@@ -183,11 +249,9 @@ def _links(pairs: DataFrame, docs: DataFrame, sets: DataFrame, length: int, perc
     part = lambda c: F.pmod(F.xxhash64(c), F.lit(side))
     pairs = pairs.select("a", "b", (part("a") * side + part("b")).alias("block"))
     used = pairs.select(F.col("block").alias("of"), F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = used.select("set_id").distinct().join(sets, "set_id").select("doc_id")
-    rows = semi_join(docs.select("doc_id", "text"), wanted, "doc_id").select("text").mapInArrow(_sets_of(length), "set_id long, ngrams binary")
     return (
         pairs.groupBy("block")
-        .cogroup(used.join(rows.dropDuplicates(["set_id"]), "set_id").groupBy("of"))
+        .cogroup(used.join(_ngrams_of(used, docs, sets, length), "set_id").groupBy("of"))
         .applyInArrow(_overlaps(percent), "a long, b long")
     )
 
@@ -233,16 +297,21 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
 
     group = connected_components(links).withColumnRenamed("node", "set_id")
     lists = shared.select("ngram", "n", "set_id").join(group, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed = lists.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("ngram")
+    mixed = lists.groupBy("ngram").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("length")
+    ).filter("low < high").select("ngram", "length")
     apart = cut_lineage(lists.join(mixed, "ngram"))
-    x, y = (apart.select("ngram", F.struct("n", "set_id").alias(c), F.col("component").alias(f"of_{c}")) for c in "xy")
+    of_variants, families = _links_of_variants(apart.filter(F.col("length") > LONG_LIST), docs, sets, length, percent)
+    short = apart.filter(F.col("length") <= LONG_LIST).join(families, "set_id", "left")
+    x, y = (short.select("ngram", F.struct("n", "set_id").alias(c), F.col("component").alias(f"of_{c}"), F.col("family").alias(f"family_{c}")) for c in "xy")
+    # Sets of one family have been compared. Others share no n-gram of a long list, so their counts are whole.
     rest = (
-        x.join(y, "ngram").filter("x < y and of_x <> of_y").filter(in_reach.format("x.n", "y.n"))
+        x.join(y, "ngram").filter("x < y and of_x <> of_y and coalesce(family_x <> family_y, true)").filter(in_reach.format("x.n", "y.n"))
         .groupBy(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         .agg(F.count("*").alias("common"), F.min("x.n").alias("n_x"), F.min("y.n").alias("n_y"))
         .filter(f"common >= {least_common('n_x', 'n_y')}").select("a", "b")
     )
-    links = links.unionByName(_links(rest, docs, sets, length, percent))
+    links = links.unionByName(of_variants).unionByName(_links(rest, docs, sets, length, percent))
 
     first = sets.select(F.col("set_id").alias("a"), F.col("doc_id").alias("first_a"))
     other = sets.select(F.col("set_id").alias("b"), F.col("doc_id").alias("first_b"))
