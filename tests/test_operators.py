@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.custom import window_aggregate_udf, window_process
@@ -103,6 +104,17 @@ def test_text_sink_file_count(spark, scratch):
     assert sorted(int(x["value"]) for x in spark.read.text(out).collect()) == list(range(1, 51))
 
 
+def test_text_sink_keeps_fields_in_place_and_older_files(spark, scratch):
+    import os
+
+    out = os.path.join(scratch, "text-fields")
+    df = spark.createDataFrame([("a", None, 3), (None, "b", None)], "x STRING, y STRING, z INT")
+    write_text(df, out, 1)
+    with pytest.raises(Exception, match="(?i)already exists"):
+        write_text(df, out, 1)
+    assert {r["value"] for r in spark.read.text(out).collect()} == {"a\t\t3", "\tb\t"}
+
+
 def test_grouped_udf_and_window_process(spark):
     df = spark.createDataFrame([("a", 1), ("a", 5), ("b", 2), ("b", 2), ("b", 9)], "k STRING, v BIGINT")
 

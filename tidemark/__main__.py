@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     result = available[args.job](spark, args.data_dir)
     if args.partitions:
         result = result.repartition(args.partitions)
-    result.write.mode("overwrite").parquet(args.output_dir)
+    result.write.parquet(args.output_dir)
 
 
 if __name__ == "__main__":

@@ -35,4 +35,4 @@ def route_column(cond: Column, yes: str = "main", no: str = "side") -> Column:
 
 def write_routes(df: DataFrame, path: str, route: str = "route", fmt: str = "parquet") -> None:
     """Write every route to its own folder (``route=<name>``) in a single pass."""
-    df.write.mode("overwrite").partitionBy(route).format(fmt).save(path)
+    df.write.partitionBy(route).format(fmt).save(path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import MS_PER_HOUR, floor_ms, ms_to_ts, utc_day, utc_day_string
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import assign_sessions
+from tidemark.session import new_run_folder
 from tidemark.sources.clicks import accepted_clicks, distinct_clicks, parse_click_lines, rejected_lines
 from tidemark.sources.tables import read_table
 
@@ -127,17 +128,17 @@ def click_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_click_lines(lines: DataFrame, clicks_path: str, quarantine_path: str) -> dict[str, int]:
-    """Parse raw lines once and write accepted and rejected rows; return both counts.
+    """Parse raw lines once and write accepted and rejected rows to new folders; return both counts.
 
-    The parsed lines are written once to a staging table (a single scan of the input),
-    and the two outputs and the counts are read back from it.
+    The parsed lines are written once below the checkpoint folder (a single scan of the
+    input), and the two outputs and the counts are read back from there.
     """
     spark = lines.sparkSession
-    staged_path = clicks_path.rstrip("/") + "_staged"
-    parse_click_lines(lines).write.mode("overwrite").parquet(staged_path)
+    staged_path = new_run_folder(spark, "click-lines") + "/parsed"
+    parse_click_lines(lines).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    accepted_clicks(staged).write.mode("overwrite").parquet(clicks_path)
-    rejected_lines(staged).write.mode("overwrite").parquet(quarantine_path)
+    accepted_clicks(staged).write.parquet(clicks_path)
+    rejected_lines(staged).write.parquet(quarantine_path)
     counts = staged.groupBy("accepted").count().collect()
     by_flag = {bool(r["accepted"]): int(r["count"]) for r in counts}
     return {"accepted": by_flag.get(True, 0), "rejected": by_flag.get(False, 0)}

@@ -24,8 +24,8 @@ def rebalance_layout(spark: SparkSession, data_dir: str, n: int = 8) -> DataFram
 
 
 def write_layout(df: DataFrame, path: str) -> None:
-    """Write a laid-out table: one set of files per partition, layout preserved."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a laid-out table to a new folder: one set of files per partition, layout preserved."""
+    df.write.parquet(path)
 
 
 def _url_lengths(batch: pd.DataFrame, res: TaskResource) -> pd.DataFrame:

@@ -123,10 +123,10 @@ FROM (SELECT file_name, line_no, string_split(line, chr(9)) AS s FROM score_tsv)
 
 
 def word_counts_of_folder(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Token counts over every file below ``path``; written to ``out`` when given."""
+    """Token counts over every file below ``path``; written to ``out``, a new folder, when given."""
     from tidemark.sources.text import read_lines
 
     counts = word_counts(tokens(read_lines(spark, path)))
     if out:
-        counts.write.mode("overwrite").parquet(out)
+        counts.write.parquet(out)
     return counts

@@ -15,11 +15,11 @@ def write_text(df: DataFrame, path: str, files: int, column: str | None = None)
     """Write one text line per row into exactly ``files`` files (one per writer task).
 
     A single non-string column is rendered with ``cast``; several columns are joined
-    with tabs.
+    with tabs, a NULL among them as an empty field. The folder must not exist yet.
     """
     if column is None:
-        line = (F.concat_ws("\t", *[F.col(c).cast("string") for c in df.columns])
+        line = (F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
                 if len(df.columns) > 1 else F.col(df.columns[0]).cast("string"))
     else:
         line = F.col(column).cast("string")
-    df.select(line.alias("value")).repartition(files).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).repartition(files).write.text(path)
