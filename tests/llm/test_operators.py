@@ -102,6 +102,13 @@ def test_many_variants_of_a_text_match_brute_force(spark, monkeypatch, block):
     assert_grouped(spark, variants(bases=3, documents=200, edits=6))
 
 
+def test_lists_in_parts_match_brute_force(spark, monkeypatch):
+    """Texts with many exact copies and one near copy: two sets, whose common n-grams are sorted in two parts."""
+    monkeypatch.setattr(ngram_join, "LIST_ROWS", 5)
+    texts = {i: prose(i % 12, 80) for i in range(144)}
+    assert_grouped(spark, texts | {144 + i: f"{texts[i]} changed" for i in range(12)})
+
+
 def test_remove_repeats_matches_brute_force(spark, odd, empty):
     shared = prose(99, 30)
     texts = {i: f"{prose(i + 200, 20 + i)} {shared if i % 3 else ''} {prose(i // 2 + 300, 15)}" for i in range(30)}

@@ -114,7 +114,10 @@ def _frequencies(rows: DataFrame) -> np.ndarray:
 
 
 def _rarest_ngrams(length: int, percent: int, table) -> object:
-    """(ngram, salt, n, set_id) for the n-grams of a set of which any similar set must share one."""
+    """(ngram, salt, n, set_id) for the n-grams of a set of which any similar set must share one.
+
+    The salt is 0 for a list that is sorted in one task, and from 1 on for the parts of a longer one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = table.value
@@ -132,8 +135,9 @@ def _rarest_ngrams(length: int, percent: int, table) -> object:
                 rank = np.arange(len(hashes)) - bounds[rows]
                 keep = order[rank < taken[rows]]
                 parts = np.maximum(1, (often[keep] - usual) // LIST_ROWS).astype(np.uint64)
+                salt = np.where(parts > 1, ids[rows[keep]] % parts + np.uint64(1), np.uint64(0))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(hashes[keep])), pa.array((ids[rows[keep]] % parts).astype(np.int32)), pa.array(sizes[rows[keep]]), pa.array(signed(ids[rows[keep]]))],
+                    [pa.array(signed(hashes[keep])), pa.array(salt.astype(np.int32)), pa.array(sizes[rows[keep]]), pa.array(signed(ids[rows[keep]]))],
                     names=["ngram", "salt", "n", "set_id"],
                 )
 
@@ -273,12 +277,13 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
 
     a_list = Window.partitionBy("ngram", "salt")
     by_size = a_list.orderBy("n", "set_id")
+    # A set that is alone in its part of a list may share the n-gram with sets in the other parts, so it stays.
     shared = cut_lineage(
         docs.filter("doc_id is not null").select("text").mapInArrow(_rarest_ngrams(length, percent, table), "ngram long, salt int, n long, set_id long")
         .repartition("ngram", "salt").groupBy("ngram", "salt", "set_id").agg(F.min("n").alias("n"))
-        .withColumn("many", F.count("*").over(a_list) + F.col("salt"))
+        .withColumn("many", F.count("*").over(a_list))
         .withColumn("before", F.lag("set_id").over(by_size)).withColumn("n_before", F.lag("n").over(by_size))
-        .filter("many > 1").select("ngram", "n", "set_id", "before", "n_before")
+        .filter("many > 1 or salt > 0").select("ngram", "n", "set_id", "before", "n_before")
     )
     in_reach = f"100 * {{0}} >= {percent} * {{1}}"
     # Of the first n - needed + 1 n-grams of either set, those of the one that ends first are missing in the other
