@@ -162,6 +162,13 @@ def test_secrets_under_layers():
     assert secret_scan.find_secrets("token: short, AKIA" + "B" * 12 + " " + "0f" * 16)[0] == [(14, 30, "access"), (31, 63, "hex")]
 
 
+def test_encoded_secrets_are_found_at_every_place():
+    one, two = (base64.b64encode(t.encode()).decode() for t in ("password=hunter2hunter2", "password%3Dhunter2hunter2"))
+    text = f"{one} and {two} or {one}, {base64.b64encode(f'{one} {two}'.encode()).decode()} {two}"
+    assert [text[a:b] for a, b, _ in secret_scan.find_secrets(text)[1]] == re.findall(r"[\w=]{20,}", text)
+    assert secret_scan.mask_secrets(text) == "[assign] and [assign] or [assign], [assign] [assign]"
+
+
 def test_secret_scan_of_odd_rows(odd, empty):
     assert {r["spans"] for r in secret_scan.scan_secrets(odd).collect()} == {""}
     assert secret_scan.scan_secrets(empty).count() == 0 and secret_scan.mask_documents(odd).columns == odd.columns

@@ -1,8 +1,8 @@
 """Find secrets in texts, also under layers of URL, Unicode, base64 and compressed encoding.
 
-Each text starts a worklist of layers. A layer is searched for secrets, and everything in it that decodes
-becomes a further layer, until nothing new turns up; a layer seen before is skipped, so encodings that lead
-back to themselves end. What is found in a decoded layer is reported at its place in the original text.
+A text is searched for secrets, and everything in it that decodes is a further layer, until nothing new turns
+up. Each decoded content is searched once, so encodings that lead back to themselves end, and what it holds is
+reported at every place of the original text where it occurs.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import binascii
 import hashlib
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -91,34 +92,58 @@ def _unpack(run: str, most: int) -> str | None:
     return text if len(text) >= 8 and all(c.isprintable() or c.isspace() for c in text) else None
 
 
+def _encoded(text: str, max_unpacked: int) -> Iterator[tuple[int, int, str]]:
+    """(start, end, content) of the runs of a text that decode."""
+    for m in _BASE64.finditer(text):
+        inner = _unpack(m.group(), max_unpacked)
+        if inner is not None:
+            yield m.start(), m.end(), inner
+
+
+def _kinds_within(contents: set[str], max_unpacked: int) -> dict[str, set[str]]:
+    """The kinds of secrets in each decoded content and in the layers below it."""
+    kinds: dict[str, set[str]] = {content: set() for content in contents}
+    holders: dict[str, list[str]] = defaultdict(list)
+    work = list(contents)
+    while work:
+        content = work.pop()
+        layer = content
+        while layer is not None:
+            kinds[content].update(kind for _, _, kind in find_plain(layer))
+            for _, _, inner in _encoded(layer, max_unpacked):
+                holders[inner].append(content)
+                if inner not in kinds:
+                    kinds[inner] = set()
+                    work.append(inner)
+            layer = (_unescape(layer) or [None])[0]
+    work = [content for content, own in kinds.items() if own]
+    while work:
+        content = work.pop()
+        for holder in holders[content]:
+            if not kinds[content] <= kinds[holder]:
+                kinds[holder] |= kinds[content]
+                work.append(holder)
+    return kinds
+
+
 def find_secrets(text: str, max_unpacked: int = 1 << 26) -> tuple[list[Span], list[Span]]:
     """The secrets that stand openly in a text, and all with those under layers of encoding, both in order.
 
     A compressed layer is unpacked up to ``max_unpacked`` bytes, so that a decompression bomb cannot fill memory.
     """
     plain = find_plain(text)
-    found, seen = set(plain), {text}
-    work: list[tuple[str, list[int] | int, list[int] | int]] = [(text, [], [])]
-    while work:
-        layer, starts, ends = work.pop()
-
-        def place(a: int, b: int, starts=starts, ends=ends) -> tuple[int, int]:
-            """Where characters a to b of the layer stand in the text."""
-            if isinstance(starts, int):
-                return starts, ends
-            return (starts[a], ends[b - 1]) if starts else (a, b)
-
-        if layer is not text:
-            found.update((*place(a, b), kind) for a, b, kind in find_plain(layer))
-        if (less := _unescape(layer)) and less[0] not in seen:
-            seen.add(less[0])
-            spans = [place(a, b) for a, b in zip(less[1], less[2], strict=True)]
-            work.append((less[0], [a for a, _ in spans], [b for _, b in spans]))
-        for m in _BASE64.finditer(layer):
-            inner = _unpack(m.group(), max_unpacked)
-            if inner is not None and inner not in seen:
-                seen.add(inner)
-                work.append((inner, *place(m.start(), m.end())))
+    found, hidden = set(plain), []
+    layer, place = text, lambda a, b: (a, b)
+    while True:
+        hidden += [(*place(a, b), inner) for a, b, inner in _encoded(layer, max_unpacked)]
+        less = _unescape(layer)
+        if less is None:
+            break
+        spans = [place(a, b) for a, b in zip(less[1], less[2], strict=True)]
+        layer, place = less[0], lambda a, b, spans=spans: (spans[a][0], spans[b - 1][1])
+        found.update((*place(a, b), kind) for a, b, kind in find_plain(layer))
+    kinds = _kinds_within({inner for _, _, inner in hidden}, max_unpacked)
+    found.update((a, b, kind) for a, b, inner in hidden for kind in kinds[inner])
     order = {kind: i for i, kind in enumerate(KINDS)}
     by_place = lambda s: (s[0], order[s[2]], s[1])
     return sorted(plain, key=by_place), sorted(found, key=by_place)
