@@ -169,6 +169,19 @@ def test_encoded_secrets_are_found_at_every_place():
     assert secret_scan.mask_secrets(text) == "[assign] and [assign] or [assign], [assign] [assign]"
 
 
+def test_secrets_in_any_decoded_text():
+    secret, noise = "password=hunter2hunter2", random.Random(3).randbytes(300).hex(" ")
+    contents = [f"{c} {secret}" for c in ("\ufeff", "soft\u00adhyphen", "👩\u200d💻", "\x1b[31m")] + ["token=abcdefgh"]
+    contents += [f"{'.' * n} {secret} {'.' * 90}" for n in range(30, 60)]
+    for content in [*map(str.encode, contents), gzip.compress(f"{noise} {secret}".encode())]:
+        for packed in (base64.b64encode(content).decode(), base64.encodebytes(content).decode().strip().replace("\n", "\r\n  ")):
+            text = f"see\n{packed}\n\nthere"
+            assert [(text[a:b], kind) for a, b, kind in secret_scan.find_secrets(text)[1]] == [(packed, "assign")]
+            assert secret_scan._suspect(pa.array([text])) == [True]
+    each = base64.b64encode(b"token=abcdefghi").decode()
+    assert secret_scan.mask_secrets(f"{each}\n{each}\n{each}") == "[assign]\n[assign]\n[assign]"
+
+
 def test_secret_scan_of_odd_rows(odd, empty):
     assert {r["spans"] for r in secret_scan.scan_secrets(odd).collect()} == {""}
     assert secret_scan.scan_secrets(empty).count() == 0 and secret_scan.mask_documents(odd).columns == odd.columns

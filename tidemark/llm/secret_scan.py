@@ -29,10 +29,14 @@ KINDS = {
 }
 #: Texts without a match hold neither a secret nor an encoded layer.
 WORTH_A_LOOK = (
-    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}|%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|[A-Za-z0-9+/_-]{20}"""
+    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}|%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|(?:[A-Za-z0-9+/_-](?:[ \t]*\r?\n[ \t]*)?){19}"""
 )
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+#: The shortest secret takes this many characters of base64 before the padding.
+_LEAST_BASE64 = 19
+#: Base64 on one line or several, and the part on each line.
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-](?:[ \t]*+\r?\n[ \t]*+(?=[A-Za-z0-9+/_-]))?+){%d,}+={0,2}" % _LEAST_BASE64)
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]++={0,2}")
 
 Span = tuple[int, int, str]
 
@@ -86,18 +90,48 @@ def _unpack(run: str, most: int) -> str | None:
         while (data[:2] == b"\x1f\x8b" or data[:1] == b"x" and int.from_bytes(data[:2]) % 31 == 0) and data not in seen:
             seen.add(data)
             data = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, most)
-        text = data.decode()
+        return data.decode()
     except (binascii.Error, zlib.error, UnicodeDecodeError):
         return None
-    return text if len(text) >= 8 and all(c.isprintable() or c.isspace() for c in text) else None
+
+
+def _wrapped(lines: list[str], at: int, shared: bool, max_unpacked: int) -> tuple[int, str | None]:
+    """Where the wrapped run of base64 that starts with line ``at`` ends, and its content.
+
+    Wrapped lines have one width. The last may be shorter, as may the first if it is ``shared`` with other text.
+    Without a content, the lines are to be decoded one by one.
+    """
+    full = at + (shared and at + 1 < len(lines) and len(lines[at]) < len(lines[at + 1]))
+    end = full + 1
+    while end < len(lines) and len(lines[end]) == len(lines[full]):
+        end += 1
+    longest = end + (end < len(lines) and len(lines[end]) < len(lines[full]))
+    for to in range(longest, max(end, at + 2) - 1, -1):
+        inner = _unpack("".join(lines[at:to]), max_unpacked)
+        if inner is not None:
+            # In a list of encoded secrets, each line holds its own.
+            together = len(find_plain(inner))
+            alone = [len(find_plain(_unpack(line, max_unpacked) or "")) for line in lines[at:to]] if together else [0]
+            return to, None if all(alone) and sum(alone) >= together else inner
+    return full if full > at else end, None
 
 
 def _encoded(text: str, max_unpacked: int) -> Iterator[tuple[int, int, str]]:
     """(start, end, content) of the runs of a text that decode."""
     for m in _BASE64.finditer(text):
-        inner = _unpack(m.group(), max_unpacked)
-        if inner is not None:
-            yield m.start(), m.end(), inner
+        places = [line.span() for line in _BASE64_LINE.finditer(text, *m.span())]
+        lines, at = [text[a:b] for a, b in places], 0
+        shared = len(lines) > 1 and bool(text[text.rfind("\n", 0, m.start()) + 1 : m.start()].strip())
+        while at < len(lines):
+            to, inner = _wrapped(lines, at, shared and at == 0, max_unpacked)
+            if inner is not None:
+                yield places[at][0], places[to - 1][1], inner
+            else:
+                for i in range(at, to):
+                    inner = _unpack(lines[i], max_unpacked) if len(lines[i]) >= _LEAST_BASE64 else None
+                    if inner is not None:
+                        yield *places[i], inner
+            at = to
 
 
 def _kinds_within(contents: set[str], max_unpacked: int) -> dict[str, set[str]]:
