@@ -230,6 +230,15 @@ def test_fingerprints(spark, odd, empty):
     assert fingerprints.fingerprint_documents(odd).count() == 9 and fingerprints.fingerprint_documents(empty).count() == 0
 
 
+def test_fingerprints_with_few_and_many_chains_are_comparable():
+    """A text with 14 to 17 chains is more like itself with one more sentence than like another text."""
+    for n in range(14, 18):
+        text, other = (" the ".join(map("".join, zip(prose(seed, n + 2).split(), prose(seed + 1, n + 2).split(), strict=True))) for seed in (1, 5))
+        prints, bounds = fingerprints.spot_signatures(pa.array([text, f"{text} the quick fox and the lazy dog sleep", other]))
+        own, longer, apart = (prints[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True))
+        assert fingerprints.likeness(own, longer) > 0.6 > fingerprints.likeness(own, apart)
+
+
 def test_neighbours_match_brute_force(spark):
     pick = np.random.default_rng(5)
     vectors = pick.normal(size=(900, 12)).astype(np.float32)

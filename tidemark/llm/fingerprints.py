@@ -1,8 +1,9 @@
 """SpotSigs fingerprints: texts told apart by the words that follow very common ones.
 
 Each common word that stands in running text anchors a chain of the next content words. The chains' hashes
-form the fingerprint, so menus, numbers and other parts without common words leave little trace. Two
-fingerprints are compared by Jaccard similarity, and only where their lengths allow enough of it.
+tell texts apart so that menus, numbers and other parts without common words leave little trace. A fingerprint
+also holds the single words and letter triples: where one of two texts has few chains, both are compared by all
+they hold. The measure is the Jaccard similarity, computed only where the lengths allow enough of it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import mix, slices, split_words
+from tidemark.llm.words import mix, slices, split_words, text_buffer
 
 #: The most common words of English, German, French and Spanish.
 ANCHORS = (
@@ -26,8 +27,12 @@ ANCHORS = (
     "el los y se del las con por su para como al lo no más o pero sus"
 ).split()
 CHAIN = 2
-#: Texts with fewer chains are fingerprinted by their single words and letter triples as well.
+#: Texts with fewer chains are compared by their single words and letter triples as well.
 FEW_CHAINS = 16
+#: Set in the signatures of chains, so that they come last in a fingerprint.
+_OF_CHAIN = np.uint64(1 << 31)
+#: Bytes of text whose signatures are sought at once; there is one for almost every byte.
+SLICE_TEXT = 1 << 17
 #: Bytes of text compared in one task.
 GROUP_TEXT = 8 << 20
 #: Likeness that is not worth computing.
@@ -36,8 +41,20 @@ LEAST = 0.01
 _anchor_hashes = np.sort(split_words(pa.array([" ".join(ANCHORS)]), lower=True, letters=True).hashes)
 
 
+def _letter_triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every three bytes in a row, or all of a shorter text, and the text each belongs to."""
+    data, offsets = text_buffer(texts)
+    rows = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    left = offsets[1:][rows] - np.arange(len(data))
+    at = np.flatnonzero((left >= 3) | (np.arange(len(data)) == offsets[:-1][rows]))
+    sizes = np.minimum(left[at], 3).astype(np.uint64)
+    padded = np.concatenate([data, np.zeros(2, np.uint8)]).astype(np.uint64)
+    triples = padded[at] | np.where(sizes > 1, padded[at + 1], 0) << np.uint64(8) | np.where(sizes > 2, padded[at + 2], 0) << np.uint64(16)
+    return mix(triples + (sizes << np.uint64(24))), rows[at]
+
+
 def spot_signatures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct 32-bit signatures of every text, sorted by text, and the bounds of each text's."""
+    """Distinct 32-bit signatures of every text, sorted by text, those of chains last, and the bounds of each text's."""
     words = split_words(texts, lower=True, letters=True)
     rows, n = words.rows, len(words.hashes)
     common = np.zeros(n, bool)
@@ -53,23 +70,20 @@ def spot_signatures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     chains = words.hashes[anchors]
     for j in range(CHAIN):
         chains = mix(chains + words.hashes[content[following + j]])
-    found, of = [chains], [rows[anchors]]
-    few = np.bincount(rows[anchors], minlength=len(texts)) < FEW_CHAINS
-    single = few[rows] if n else common
-    found.append(words.hashes[single])
-    of.append(rows[single])
-    for i in np.flatnonzero(few):
-        text = (texts[int(i)].as_py() or "").encode("utf-8", "surrogatepass")
-        triples = {text[j : j + 3] for j in range(max(1, len(text) - 2))} if text else ()
-        found.append(mix(np.array([int.from_bytes(t, "little") + (len(t) << 24) for t in triples], np.uint64)))
-        of.append(np.full(len(triples), i))
-    keys = np.unique(np.concatenate(of).astype(np.uint64) << np.uint64(32) | np.concatenate(found) >> np.uint64(32))
+    triples, of_triples = _letter_triples(texts)
+    found = np.concatenate([words.hashes, triples, chains]) >> np.uint64(33)
+    found[len(found) - len(chains) :] |= _OF_CHAIN
+    keys = np.unique(np.concatenate([rows, of_triples, rows[anchors]]).astype(np.uint64) << np.uint64(32) | found)
     return keys.astype(np.uint32), np.searchsorted(keys >> np.uint64(32), np.arange(len(texts) + 1).astype(np.uint64))
 
 
 def likeness(a: np.ndarray, b: np.ndarray, least: float = LEAST) -> float:
-    """Jaccard similarity of two sorted signature sets; 0 where their lengths alone keep it below ``least``."""
-    small, large = sorted((a, b), key=len)
+    """Jaccard similarity of two fingerprints' chains, or of all their signatures where one has few chains.
+
+    It is 0 where the lengths alone keep it below ``least``.
+    """
+    chains = [x[np.searchsorted(x, np.uint32(_OF_CHAIN)) :] for x in (a, b)]
+    small, large = sorted(chains if min(map(len, chains)) >= FEW_CHAINS else (a, b), key=len)
     if not len(large):
         return 1.0
     if len(small) < least * len(large):
@@ -94,7 +108,7 @@ def _compare(table: pa.Table) -> pa.Table:
     def signatures(values: list[str]) -> list[np.ndarray]:
         batch = pa.record_batch({"text": pa.array(values, pa.string())})
         sets = []
-        for part in slices(batch):
+        for part in slices(batch, size=SLICE_TEXT):
             prints, bounds = spot_signatures(part.column("text"))
             sets += [prints[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         return sets
