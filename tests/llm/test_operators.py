@@ -200,6 +200,12 @@ def test_languages_of_spans(spark, odd, empty):
     assert language.identify_languages(odd, language.fit_languages(empty)).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_more_than_128_languages():
+    scores = np.where(np.eye(140), 0, -50).astype(np.float32)
+    model = language.LanguageModel([f"l{i}" for i in range(140)], np.zeros((language.TRIPLES, 140), np.float32), np.zeros((9, 140), np.float32), 12.0)
+    assert model._best_path(scores, np.array([0, 70, 140])).tolist() == list(range(140))
+
+
 def test_language_model_beats_unigrams_on_ordered_text(spark, odd, empty):
     docs = frame(spark, {i: " ".join(WORDS[(i + k) % len(WORDS)] for k in range(60)) for i in range(200)})
     rows = language_model.score_texts(docs, F.col("doc_id") < 150).filter("doc_id >= 150").collect()

@@ -98,7 +98,7 @@ class LanguageModel:
         firsts = bounds[:-1][order]
         longer = np.searchsorted(-counts[order], -np.arange(counts.max(initial=0)), "left")  # texts with more than t words
         stay = np.zeros(scores.shape, bool)
-        best = np.zeros(len(scores), np.int8)
+        best = np.zeros(len(scores), np.int32)
         total = np.zeros((len(counts), scores.shape[1]), np.float32)
         for t, n in enumerate(longer):
             at = firsts[:n] + t
@@ -109,8 +109,8 @@ class LanguageModel:
             np.maximum(now, change, out=now)
             now += scores[at]
             now -= now.max(axis=1, keepdims=True)
-        labels = np.zeros(len(scores), np.int8)
-        state = total.argmax(axis=1).astype(np.int8)
+        labels = np.zeros(len(scores), np.int32)
+        state = total.argmax(axis=1).astype(np.int32)
         for t in range(len(longer) - 1, -1, -1):
             at, own = firsts[: longer[t]] + t, state[: longer[t]]
             labels[at] = own
