@@ -118,9 +118,11 @@ class Pieces:
     def encode_parts(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of the parts ``data[bounds[i]:bounds[i + 1]]`` one after another, and how many each has."""
         start, piece = self._edges(data)
-        part = np.searchsorted(bounds, start, "right") - 1
+        # For every byte, where its part begins and ends.
+        sizes = np.diff(bounds)
+        begins, ends = np.repeat(bounds[:-1], sizes), np.repeat(bounds[1:], sizes)
         end = start + self.sizes[piece]
-        inside = end <= bounds[part + 1]
+        inside = end <= ends[start]
         start, end, token = start[inside], end[inside], self.ids[piece[inside]]
         # Characters without a piece of their own are spelled in bytes.
         lead = np.flatnonzero((data & 0xC0) != 0x80)
@@ -136,7 +138,7 @@ class Pieces:
         spare = np.flatnonzero(np.cumsum(spelled)[:-1])
         start, end = np.concatenate([start, spare]), np.concatenate([end, spare + 1])
         token = np.concatenate([token, self.byte_ids[data[spare]]])
-        depth = end - bounds[np.searchsorted(bounds, start, "right") - 1]
+        depth = end - begins[start]
         order = np.argsort(depth, kind="stable")
         start, end, token, depth = start[order], end[order], token[order], depth[order]
         steps = np.flatnonzero(np.concatenate([[True], depth[1:] != depth[:-1], [True]])) if len(depth) else np.zeros(1, int)
