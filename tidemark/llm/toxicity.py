@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import cut_lineage
 from tidemark.llm.words import sequence_hashes, signed, slices, split_words
 
 
@@ -79,33 +80,30 @@ def _expression_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "before", "word", "toxic", "all"])
 
 
-def _telling(counts: pd.DataFrame, totals: tuple[int, int]) -> pd.Series:
-    """How strongly an expression's counts speak against equal use in both classes (log-likelihood ratio test)."""
+def _telling(totals: tuple[int, int]) -> Column:
+    """How strongly an expression's counts (toxic, all) speak against equal use in both classes (log-likelihood ratio test)."""
     share = totals[0] / max(sum(totals), 1)
-    toxic, ordinary = counts["toxic"], counts["ordinary"]
-    expected = counts["all"] * share, counts["all"] * (1 - share)
-    return 2 * sum(n * np.log(n.clip(lower=1) / e.clip(lower=1e-9)) for n, e in zip((toxic, ordinary), expected, strict=True))
+    classes = (F.col("toxic"), F.col("all") * share), (F.col("all") - F.col("toxic"), F.col("all") * (1 - share))
+    return 2 * sum(n * F.ln(F.greatest(n, F.lit(1)) / F.greatest(expected, F.lit(1e-9))) for n, expected in classes)
 
 
-def _class_ratios(counts: pd.DataFrame, totals: tuple[int, int], discount: float, evidence: float) -> tuple[np.ndarray, np.ndarray]:
-    """Log ratio of the two Kneser-Ney models for every word and word pair in ``counts``."""
-    for c in ("key", "before", "word"):
-        counts[c] = counts[c].to_numpy().view(np.uint64)
-    counts["ordinary"] = counts["all"] - counts["toxic"]
-    # Where use does not clearly differ, both models take the pooled counts of a word, and a pair is left to its word.
+def _class_ratios(words: pd.DataFrame, pairs: pd.DataFrame, known: int, totals: tuple[int, int], discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """Log ratio of the two Kneser-Ney models for words and word pairs; ``known`` words were counted in all."""
+    for counts in (words, pairs):
+        for c in ("key", "before", "word"):
+            counts[c] = counts[c].to_numpy().view(np.uint64)
+        counts["ordinary"] = counts["all"] - counts["toxic"]
+    # Where use does not clearly differ, both models take the pooled counts of a word.
     share = totals[0] / max(sum(totals), 1)
-    same = _telling(counts, totals) < np.where(counts["word"] == 0, evidence, evidence + 10)
-    counts, same = counts[~same | (counts["word"] == 0)].copy(), same[~same | (counts["word"] == 0)]
-    counts["toxic"] = counts["toxic"].where(~same, counts["all"] * share)
-    counts["ordinary"] = counts["ordinary"].where(~same, counts["all"] * (1 - share))
-    words, pairs = counts[counts["word"] == 0].set_index("key"), counts[counts["word"] != 0]
+    words["toxic"] = words["toxic"].where(words["tells"], words["all"] * share)
+    words["ordinary"] = words["ordinary"].where(words["tells"], words["all"] * (1 - share))
+    words = words.set_index("key")
     # The shared lowest order: in how many different places a word continues another one.
     follows = pairs.groupby("word").size().reindex(words.index, fill_value=0) + 1
-    shared = follows / follows.sum()
-    backoff = discount * 2 * len(words) / max(sum(totals), 1)
+    shared = follows / (known + len(pairs))
+    backoff = discount * 2 * known / max(sum(totals), 1)
     low = {c: (1 - backoff) * (words[c] - discount * n / max(sum(totals), 1)).clip(lower=0) / max(n, 1) + backoff * shared for c, n in zip(("toxic", "ordinary"), totals, strict=True)}
     word_ratio = np.log(low["toxic"] / low["ordinary"])
-    pairs = pairs[pairs["word"].isin(words.index) & pairs["before"].isin(words.index)]
     context = words.loc[pairs["before"]]
     weight = np.clip(discount * pairs.groupby("before")["key"].transform("size").to_numpy() / context["all"].to_numpy(), 0.05, 1)
     high = {
@@ -140,7 +138,6 @@ def fit_toxicity(
     max_documents: int = 10_000,
     min_count: int = 3,
     evidence: float = 15.0,
-    max_expressions: int = 500_000,
     discount: float = 0.75,
 ) -> ToxicityModel:
     """Fit on ``labelled`` (doc_id, toxic) and the texts of ``docs``.
@@ -148,8 +145,9 @@ def fit_toxicity(
     At most ``max_documents`` of either class are used, those with the lowest hash of their id. A quarter of
     their different texts sets the slope and offset of the score, the others are counted. Expressions seen fewer than
     ``min_count`` times, and those whose use does not differ between the classes by a test value of
-    ``evidence`` (pairs, of which there are more: ``evidence + 10``), are left to the shared counts; beyond ``max_expressions`` the rarest go as well.
-    Rows with a null id, label or text are ignored; without both classes every text scores 0.5 or its class's side.
+    ``evidence`` (pairs, of which there are more: ``evidence + 10``), are left to the shared counts. They stay on the executors.
+    Rows with a null id, label or text are ignored. Without labelled texts every text counts as ordinary, unless all
+    labels are toxic.
     """
     order = F.xxhash64("doc_id")
     known = labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
@@ -166,12 +164,17 @@ def fit_toxicity(
         .mapInArrow(_expression_counts, "key long, before long, word long, toxic long, all long")
         .groupBy("key", "before", "word").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
     )
-    counts = counted.filter(F.col("all") >= min_count).orderBy(F.desc("all"), "key").limit(max_expressions).toPandas()
-    if counts.empty:
-        return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), 1.0, 0.0 if len(totals) != 1 else (20.0 if 1 in totals else -20.0))
-    single = counts[counts["word"] == 0]
-    sizes = int(single["toxic"].sum()), int(single["all"].sum() - single["toxic"].sum())
-    model = ToxicityModel(*_class_ratios(counts, sizes, discount, evidence))
+    counts = cut_lineage(counted.filter(F.col("all") >= min_count))
+    single, double = counts.filter("word = 0"), counts.filter("word <> 0")
+    known, toxic, every = single.agg(F.count("*"), F.sum("toxic"), F.sum("all")).first()
+    if not known:
+        return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), 1.0, 20.0 if set(totals) == {1} else -20.0)
+    sizes = toxic, every - toxic
+    pairs = cut_lineage(double.filter(_telling(sizes) >= evidence + 10))
+    parts = pairs.select(F.explode(F.array("before", "word")).alias("key")).distinct().withColumn("in_pair", F.lit(True))
+    # A word that is used alike, and is in no telling pair, has a ratio of one.
+    words = single.withColumn("tells", _telling(sizes) >= evidence).join(parts, "key", "left").filter("tells or in_pair").drop("in_pair")
+    model = ToxicityModel(*_class_ratios(words.toPandas(), pairs.toPandas(), known, sizes, discount))
 
     def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
