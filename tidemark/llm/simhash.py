@@ -8,7 +8,7 @@ fingerprints hardly ever share one, and the rows grow in proportion to the docum
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +73,28 @@ def _alike(a: str, b: str, distance: int) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= distance
 
 
+def _joining_links(distance: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each row's list of members, just the links that join all within ``distance``: fewer than it has members."""
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = [np.zeros((0, 2), np.int64)]
+            for members in batch.column("members"):
+                left = members.values.to_numpy()
+                reached = left[:0]
+                while len(left):
+                    if not len(reached):
+                        reached, left = left[:1], left[1:]
+                    near = np.bitwise_count((left[:, None] ^ reached).view(np.uint64)) <= distance
+                    hit = near.any(axis=1)
+                    links.append(np.stack([reached[near[hit].argmax(axis=1)], left[hit]], axis=1))
+                    reached, left = left[hit], left[~hit]
+            a, b = np.concatenate(links).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return of_batches
+
+
 def _links_through_points(members: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) that join all ``members`` within ``distance``, without comparing them in pairs.
 
@@ -108,9 +130,9 @@ def similar_fingerprints(prints: DataFrame, distance: int = 4, long_list: int =
     of_two = lists.filter("many = 2").filter(_alike("a", "b", distance)).select("a", "b")
     more = lists.filter("many > 2").select("list", "many")
     members = cut_lineage(semi_join(listed, more, "list").join(more, "list"))
-    short = members.filter(F.col("many") <= long_list)
-    x, y = (short.select("list", F.col("fingerprint").alias(side)) for side in "ab")
-    in_short = x.join(y, "list").filter((F.col("a") < F.col("b")) & _alike("a", "b", distance)).select("a", "b")
+    # Fingerprints that agree in one half are listed together 33 times.
+    short = members.filter(F.col("many") <= long_list).groupBy("list").agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
+    in_short = short.select("members").distinct().mapInArrow(_joining_links(distance), "a long, b long")
     in_long = _links_through_points(members.filter(F.col("many") > long_list).select("fingerprint").distinct(), distance)
     return of_two.unionByName(in_short).unionByName(in_long).distinct()
 
