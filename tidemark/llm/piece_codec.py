@@ -101,12 +101,15 @@ class Pieces:
         first = np.zeros(len(padded) - 7, np.uint64)
         for j in range(8):
             first = first << np.uint64(8) | padded[j : len(padded) - 7 + j]
-        suffixes = np.argsort(first[: len(data)])
+        # Occurrences are many times the bytes, so they are numbered in 32 bits.
+        suffixes = np.argsort(first[: len(data)]).astype(np.int32)
         ordered = first[suffixes]
         low = np.searchsorted(ordered, self.words[:, 0], "left")
         count = np.searchsorted(ordered, self.words[:, 0] | ~self.masks[:, 0], "right") - low
-        piece = np.repeat(np.arange(len(self.ids)), count)
-        start = suffixes[np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)]
+        piece = np.repeat(np.arange(len(self.ids), dtype=np.int32), count)
+        at = np.repeat((low - np.cumsum(count) + count).astype(np.int32), count)
+        at += np.arange(len(at), dtype=np.int32)
+        start = suffixes[at]
         for w in range(1, self.words.shape[1]):
             long = np.flatnonzero(self.sizes[piece] > 8 * w)
             same = first[np.minimum(start[long] + 8 * w, len(first) - 1)] & self.masks[piece[long], w] == self.words[piece[long], w]
@@ -120,10 +123,10 @@ class Pieces:
         start, piece = self._edges(data)
         # For every byte, where its part begins and ends.
         sizes = np.diff(bounds)
-        begins, ends = np.repeat(bounds[:-1], sizes), np.repeat(bounds[1:], sizes)
-        end = start + self.sizes[piece]
+        begins, ends = (np.repeat(b.astype(np.int32), sizes) for b in (bounds[:-1], bounds[1:]))
+        end = start + self.sizes.astype(np.int32)[piece]
         inside = end <= ends[start]
-        start, end, token = start[inside], end[inside], self.ids[piece[inside]]
+        start, end, token = start[inside], end[inside], self.ids.astype(np.int32)[piece[inside]]
         # Characters without a piece of their own are spelled in bytes.
         lead = np.flatnonzero((data & 0xC0) != 0x80)
         after = np.append(lead[1:], len(data))
@@ -135,11 +138,12 @@ class Pieces:
         missing = ~single[lead]
         np.add.at(spelled, lead[missing], 1)
         np.add.at(spelled, after[missing], -1)
-        spare = np.flatnonzero(np.cumsum(spelled)[:-1])
+        spare = np.flatnonzero(np.cumsum(spelled)[:-1]).astype(np.int32)
         start, end = np.concatenate([start, spare]), np.concatenate([end, spare + 1])
-        token = np.concatenate([token, self.byte_ids[data[spare]]])
+        token = np.concatenate([token, self.byte_ids.astype(np.int32)[data[spare]]])
         depth = end - begins[start]
-        order = np.argsort(depth, kind="stable")
+        # Numbers of 16 bits, which all but very long words have, are sorted without comparisons.
+        order = np.argsort(depth.astype(np.min_scalar_type(int(sizes.max(initial=0)))), kind="stable")
         start, end, token, depth = start[order], end[order], token[order], depth[order]
         steps = np.flatnonzero(np.concatenate([[True], depth[1:] != depth[:-1], [True]])) if len(depth) else np.zeros(1, int)
         first = np.zeros(len(data) + 1, bool)
