@@ -249,13 +249,13 @@ def test_latest_levels(spark, scratch):
 
 
 def test_words(spark, scratch):
-    lines = [("w.txt", 1, "hello world"), ("w.txt", 2, "hello stream"), ("w.txt", 3, "hello spark"),
+    lines = [("w.txt", 1, "copper kite"), ("w.txt", 2, "copper"), ("w.txt", 3, "seven copper lanterns"),
              ("w.txt", 4, ""), ("w.txt", 5, "   "), ("w.txt", 6, " a  b\t c ")]
     folder = _folder(spark, scratch, {"word_lines": (lines, "file_name STRING, line_no BIGINT, line STRING")})
     counts = {r["word"]: r["cnt"] for r in X.word_count_batch(spark, folder).collect()}
-    assert counts == {"hello": 3, "world": 1, "stream": 1, "spark": 1, "": 3, "a": 1, "b\t": 1, "c": 1}
+    assert counts == {"copper": 3, "kite": 1, "seven": 1, "lanterns": 1, "": 3, "a": 1, "b\t": 1, "c": 1}
     runs = [r["cnt"] for r in sorted(X.word_count_running(spark, folder).collect(),
-                                     key=lambda r: (r["line_no"], r["pos"])) if r["word"] == "hello"]
+                                     key=lambda r: (r["line_no"], r["pos"])) if r["word"] == "copper"]
     assert runs == [1, 2, 3]
     toks = [(r["line_no"], r["pos"], r["word"]) for r in X.tokenize_lines(spark, folder).collect()
             if r["line_no"] >= 4]

@@ -14,9 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.ranking import top_n
 from tidemark.plans import clicks as C
-from tidemark.plans import levels as V
 from tidemark.plans import running as R
 from tidemark.streaming import jobs as S
 from tidemark.streaming.sources import click_stream, whole_file_stream
@@ -83,32 +81,6 @@ def test_native_watermark_windows_emit_once(spark, small_dir, tmp):
     assert all(cnt <= full[(ws, url)] for ws, url, cnt in rows)
 
 
-def test_top_urls_stream_ranks_closed_counts(spark, small_dir, tmp):
-    src = os.path.join(small_dir, "click_log.parquet")
-    land = os.path.join(tmp, "in")
-    _land_parquet(src, land, 4, "seq", 0, 4)
-    _run(S.start_top_urls(click_stream(spark, land, 1), os.path.join(tmp, "top"), os.path.join(tmp, "ck1")))
-    _run(S.start_closed_window_counts(click_stream(spark, land, 1), "url", 10_000, 5_000, 5_000,
-                                      os.path.join(tmp, "cnt"), os.path.join(tmp, "ck2")))
-    counts = spark.read.parquet(os.path.join(tmp, "cnt"))
-    want = top_n(counts, ["window_start"], "cnt", "url", 2).select("window_start", "rank", "url", "cnt")
-    got = _rows(spark, os.path.join(tmp, "top"), ["window_start", "rank", "url", "cnt"])
-    assert got and got == sorted(tuple(r) for r in want.collect())
-
-
-def test_dedup_stream_writes_each_click_once(spark, small_dir, tmp):
-    src = os.path.join(small_dir, "click_log.parquet")
-    land = os.path.join(tmp, "in")
-    _land_parquet(src, land, 5, "seq", 0, 2)
-    out, ck = os.path.join(tmp, "out"), os.path.join(tmp, "ck")
-    _run(S.start_click_dedup(click_stream(spark, land, 1), out, ck))
-    _land_parquet(src, land, 5, "seq", 2, 5)
-    _run(S.start_click_dedup(click_stream(spark, land, 1), out, ck))
-    cols = ["seq", "user_name", "url", "ts_ms", "arrival_ms"]
-    want = sorted(tuple(r) for r in C.dedup_redelivered_clicks(spark, small_dir).select(*cols).collect())
-    assert _rows(spark, out, cols) == want
-
-
 def test_record_count_survives_restarts(spark, small_dir, tmp):
     src = os.path.join(small_dir, "click_log.parquet")
     land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
@@ -118,19 +90,6 @@ def test_record_count_survives_restarts(spark, small_dir, tmp):
     assert S.latest_record_count(spark, out).first()["records"] == pq.read_metadata(src).num_rows
 
 
-def test_user_count_sink_after_restart(spark, small_dir, tmp):
-    src = os.path.join(small_dir, "click_log.parquet")
-    land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
-    _land_parquet(src, land, 4, "seq", 0, 2)
-    _run(S.start_user_count_sink(click_stream(spark, land, 1), out, ck))
-    _land_parquet(src, land, 4, "seq", 2, 4)
-    _run(S.start_user_count_sink(click_stream(spark, land, 1), out, ck))
-    got = sorted(tuple(r) for r in S.current_user_counts(spark, out).collect())
-    want = (C.dedup_redelivered_clicks(spark, small_dir).where(F.col("user_name").isNotNull())
-            .groupBy("user_name").count().collect())
-    assert got == sorted(tuple(r) for r in want)
-
-
 def test_click_file_ingest_with_restart(spark, small_dir, tmp):
     lines = pq.read_table(os.path.join(small_dir, "click_lines.parquet")).sort_by([("file_name", "ascending"),
                                                                                   ("line_no", "ascending")])
@@ -166,38 +125,6 @@ def test_click_file_ingest_with_restart(spark, small_dir, tmp):
     assert len(bad) + len(got) == lines.num_rows
 
 
-def test_latest_level_stream_matches_batch(spark, small_dir, tmp):
-    src = os.path.join(small_dir, "level_log.parquet")
-    land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
-    _land_parquet(src, land, 4, None, 0, 4)
-    stream = spark.readStream.schema(V.LEVEL_SCHEMA).option("maxFilesPerTrigger", 1).parquet(land)
-    _run(S.start_latest_level_merge(stream, out, ck))
-    got = sorted(tuple(r) for r in S.latest_level_table(spark, out).collect())
-    want = sorted(tuple(r) for r in V.latest_level_per_user(spark, small_dir).collect())
-    assert got == want
-
-
-def test_running_pv_stream_matches_batch(spark, small_dir, tmp):
-    src = os.path.join(small_dir, "click_log.parquet")
-    land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
-    deduped = os.path.join(tmp, "dedup")
-    # Distinct clicks land in arrival order; the stateful count continues across a restart.
-    pq.write_table(pq.read_table(src).group_by("seq").aggregate([("user_name", "max")])
-                   .rename_columns(["seq", "user_name"]), os.path.join(tmp, "clicks.parquet"))
-    del deduped
-    _land_parquet(os.path.join(tmp, "clicks.parquet"), land, 4, "seq", 0, 2)
-    stream = spark.readStream.schema("seq BIGINT, user_name STRING").option("maxFilesPerTrigger", 1).parquet(land)
-    _run(S.running_user_pv_stream(stream).writeStream.format("parquet").option("checkpointLocation", ck)
-         .trigger(availableNow=True).start(out))
-    _land_parquet(os.path.join(tmp, "clicks.parquet"), land, 4, "seq", 2, 4)
-    stream = spark.readStream.schema("seq BIGINT, user_name STRING").option("maxFilesPerTrigger", 1).parquet(land)
-    _run(S.running_user_pv_stream(stream).writeStream.format("parquet").option("checkpointLocation", ck)
-         .trigger(availableNow=True).start(out))
-    got = _rows(spark, out, ["seq", "user_name", "pv"])
-    want = sorted(tuple(r) for r in R.running_user_pv(spark, small_dir).collect())
-    assert got == want
-
-
 def test_pair_join_stream_matches_batch(spark, small_dir, tmp):
     from tidemark.plans import joins as J
 
@@ -451,17 +378,3 @@ def test_processing_time_followups_fire(spark, small_dir, tmp):
             break
     q.stop()
     assert total == want
-
-
-def test_click_dedup_keeps_clicks_of_files_that_land_out_of_order(spark, tmp):
-    # Invented clicks, two hours apart from file to file, with a copy of each in another file.
-    land, out, ck = os.path.join(tmp, "in"), os.path.join(tmp, "out"), os.path.join(tmp, "ck")
-    os.makedirs(land)
-    schema = "seq BIGINT, user_name STRING, url STRING, ts_ms BIGINT, arrival_ms BIGINT"
-    files = [[(10 * f + i, "Ida", "./a", f * 7_200_000 + i, f * 7_200_000 + i) for i in range(10)] for f in range(5)]
-    for i, f in enumerate((4, 0, 3, 1, 2)):
-        path = os.path.join(land, f"part-{i:04d}.parquet")
-        spark.createDataFrame(files[f] + files[f - 1][:3], schema).toPandas().to_parquet(path)
-        os.utime(path, (1_000_000 + i, 1_000_000 + i))
-        _run(S.start_click_dedup(click_stream(spark, land, 1), out, ck))
-    assert sorted(tuple(r) for r in spark.read.parquet(out).select("seq", "ts_ms").collect()) == sorted((r[0], r[3]) for f in files for r in f)

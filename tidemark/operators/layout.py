@@ -31,6 +31,14 @@ def partition_by_expr(df: DataFrame, n: int, expr: Column) -> DataFrame:
     return df.repartitionById(n, expr)
 
 
+def write_by_rule(df: DataFrame, path: str, rule: Column, name: str = "part_no") -> None:
+    """Write a new folder with one partition for each value of ``rule``.
+
+    Partitions are folders, not tasks: a large one is written by many tasks, into several files.
+    """
+    df.withColumn(name, rule).hint("rebalance", name).write.partitionBy(name).parquet(path)
+
+
 def with_partition_id(df: DataFrame, name: str = "part_no") -> DataFrame:
     """Tag each row with the index of the partition holding it."""
     return df.withColumn(name, F.spark_partition_id())

@@ -11,6 +11,7 @@ from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import assign_sessions
 from tidemark.session import new_run_folder
 from tidemark.sources.clicks import accepted_clicks, distinct_clicks, parse_click_lines, rejected_lines
+from tidemark.sources.escaped import write_escaped
 from tidemark.sources.tables import read_table
 
 
@@ -151,6 +152,17 @@ def click_sources_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.unionByName(csv)
 
 
+def click_text_export(spark: SparkSession, data_dir: str, files: int = 2) -> DataFrame:
+    """The lines of a text export of the click log, read back from its files.
+
+    ``read_escaped`` turns the lines into the same rows again.
+    """
+    path = new_run_folder(spark, "click-export")
+    log = read_table(spark, data_dir, "click_log").select("seq", "user_name", "url", "ts_ms", "arrival_ms")
+    write_escaped(log, path, files)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
 def click_csv_filter_insert(spark: SparkSession, data_dir: str, user: str = "Bob") -> DataFrame:
     """One user's parsed CSV clicks as ``(url, user_name)`` rows, ready to insert by name."""
     clicks = click_csv_ingest(spark, data_dir)
@@ -311,3 +323,14 @@ SELECT prev_url AS from_url, url AS to_url, count(*) AS transitions
 FROM p WHERE prev_ts IS NOT NULL AND prev_url IS NOT NULL AND url IS NOT NULL AND ts_ms - prev_ts <= 1800000
 GROUP BY ALL
 """
+
+
+def _escaped_sql(column: str) -> str:
+    return (f"""coalesce(replace(replace(replace(replace({column}, '\\', '\\\\'), chr(9), '\\t'), chr(10), '\\n'), """
+            f"""chr(13), '\\r'), '\\N')""")
+
+
+CLICK_TEXT_EXPORT_SQL = f"""
+SELECT concat(seq, chr(9), {_escaped_sql('user_name')}, chr(9), {_escaped_sql('url')}, chr(9), ts_ms, chr(9), arrival_ms) AS line
+FROM click_log
+"""

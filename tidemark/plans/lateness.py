@@ -84,10 +84,10 @@ def allowed_lateness_count(spark: SparkSession, data_dir: str, delay_ms: int = 5
 
 def watermarked_tumble_user_count(spark: SparkSession, data_dir: str, size_ms: int = 10 * SECOND,
                                   delay_ms: int = 5 * SECOND) -> DataFrame:
-    """Closed 10-second windows of clicks per user under a 5-second disorder watermark."""
-    clicks = _clicks(spark, data_dir).where(F.col("user_name").isNotNull())
+    """Closed 10-second windows of clicks per user under a 5-second disorder watermark, which all clicks move on."""
+    clicks = _clicks(spark, data_dir)
     tagged = on_time_and_late(clicks, size_ms, delay_ms)
-    counts = tagged.where(~F.col("late")).groupBy("_start_ms", "_end_ms", "user_name").agg(
+    counts = tagged.where(F.col("user_name").isNotNull() & ~F.col("late")).groupBy("_start_ms", "_end_ms", "user_name").agg(
         F.count(F.lit(1)).alias("cnt")
     )
     closed = _closed_only(counts, clicks, delay_ms)
@@ -124,8 +124,8 @@ def merge_counts(target: DataFrame, updates: DataFrame, key: list[str], cnt: str
 def streaming_sliding_url_restart(spark: SparkSession, data_dir: str, size_ms: int = 10 * SECOND,
                                   slide_ms: int = 5 * SECOND, delay_ms: int = 5 * SECOND) -> DataFrame:
     """The closed sliding URL windows a watermarked stream appends, whatever its restarts."""
-    clicks = _clicks(spark, data_dir).where(F.col("url").isNotNull())
-    tagged = with_watermark_at_arrival(clicks, delay_ms=delay_ms)
+    clicks = _clicks(spark, data_dir)
+    tagged = with_watermark_at_arrival(clicks, delay_ms=delay_ms).where(F.col("url").isNotNull())
     w = F.window(ms_to_ts(F.col("ts_ms")), f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
     per_window = tagged.select("url", "wm", w.alias("w")).select(
         "url", "wm",
@@ -142,10 +142,10 @@ def streaming_sliding_url_restart(spark: SparkSession, data_dir: str, size_ms: i
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-def _wm_sql(filter_sql: str = "", delay: int = 0) -> str:
+def _wm_sql(delay: int = 0) -> str:
     return f"""SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                       - {delay} - 1 AS wm
-               FROM (SELECT DISTINCT seq, user_name, url, ts_ms FROM click_log {filter_sql})"""
+               FROM (SELECT DISTINCT seq, user_name, url, ts_ms FROM click_log)"""
 
 
 def _start(x: str = "ts_ms", step: int = 10000) -> str:
@@ -158,22 +158,22 @@ SELECT seq, ts_ms, wm, wm - ts_ms AS lag_ms, coalesce(ts_ms <= wm, false) AS beh
 
 LATE_CLICK_SIDE_OUTPUT_SQL = f"""
 SELECT seq, user_name, url, ts_ms, make_timestamp({_start()} * 1000) AS window_start, wm
-FROM ({_wm_sql(delay=5000)}) WHERE wm IS NOT NULL AND {_start()} + 10000 - 1 <= wm
+FROM ({_wm_sql(5000)}) WHERE wm IS NOT NULL AND {_start()} + 10000 - 1 <= wm
 """
 
 ALLOWED_LATENESS_COUNT_SQL = f"""
 SELECT make_timestamp({_start()} * 1000) AS window_start, make_timestamp(({_start()} + 10000) * 1000) AS window_end,
        user_name, count(*) AS cnt
-FROM ({_wm_sql(delay=5000)})
+FROM ({_wm_sql(5000)})
 WHERE user_name IS NOT NULL AND (wm IS NULL OR {_start()} + 10000 - 1 + 2000 > wm) GROUP BY ALL
 """
 
 WATERMARKED_TUMBLE_USER_COUNT_SQL = f"""
-WITH t AS ({_wm_sql('WHERE user_name IS NOT NULL', 5000)}),
+WITH t AS ({_wm_sql(5000)}),
 f AS (SELECT max(ts_ms) - 5000 - 1 AS fwm FROM t)
 SELECT make_timestamp({_start()} * 1000) AS window_start, make_timestamp(({_start()} + 10000) * 1000) AS window_end,
        user_name, count(*) AS cnt
-FROM t, f WHERE (wm IS NULL OR {_start()} + 10000 - 1 > wm) AND {_start()} + 10000 - 1 <= fwm GROUP BY ALL
+FROM t, f WHERE user_name IS NOT NULL AND (wm IS NULL OR {_start()} + 10000 - 1 > wm) AND {_start()} + 10000 - 1 <= fwm GROUP BY ALL
 """
 
 WINDOW_COUNT_UPSERT_LATE_SQL = f"""
@@ -183,9 +183,9 @@ FROM (SELECT DISTINCT seq, user_name, ts_ms FROM click_log WHERE user_name IS NO
 """
 
 STREAMING_SLIDING_URL_RESTART_SQL = f"""
-WITH t AS ({_wm_sql('WHERE url IS NOT NULL', 5000)}),
+WITH t AS ({_wm_sql(5000)}),
 f AS (SELECT max(ts_ms) - 5000 - 1 AS fwm FROM t),
 w AS (SELECT url, wm, {_start('ts_ms', 5000)} - k * 5000 AS s FROM t, range(0, 2) r(k))
 SELECT make_timestamp(s * 1000) AS window_start, make_timestamp((s + 10000) * 1000) AS window_end, url, count(*) AS cnt
-FROM w, f WHERE (wm IS NULL OR s + 10000 - 1 > wm) AND s + 10000 - 1 <= fwm GROUP BY ALL
+FROM w, f WHERE url IS NOT NULL AND (wm IS NULL OR s + 10000 - 1 > wm) AND s + 10000 - 1 <= fwm GROUP BY ALL
 """

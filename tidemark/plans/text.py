@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import strict_long
 from tidemark.operators.ranking import rank_within
-from tidemark.operators.routing import route_column
+from tidemark.operators.routing import route_column, split_even_odd, write_routes
 from tidemark.operators.scan import Running, keyed_scan
+from tidemark.session import new_run_folder
 from tidemark.sources.tables import read_table
 from tidemark.sources.text import tab_fields, tokens
 
@@ -74,6 +75,18 @@ def number_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_numbers(read_table(spark, data_dir, "number_text"))
 
 
+def number_tag_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole numbers by tag: even ones are ``first``, odd ones ``second``; other values are left out.
+
+    One pass delivers each tag's rows to a folder of its own, which its readers can follow alone.
+    """
+    path = new_run_folder(spark, "number-tags")
+    numbers = read_table(spark, data_dir, "number_text").select("seq", strict_long(F.col("value")).alias("n"))
+    tagged = split_even_odd(numbers.where(F.col("n").isNotNull()), "n")
+    write_routes(tagged.select("seq", "n", F.explode("tags").alias("tag")), path, "tag")
+    return spark.read.schema("seq BIGINT, n BIGINT, tag STRING").parquet(path)
+
+
 def score_tsv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three tab-separated fields of every line of the score files."""
     return tab_fields(read_table(spark, data_dir, "score_tsv")).select("file_name", "line_no", "f1", "f2", "f3")
@@ -116,6 +129,10 @@ WITH p AS (SELECT seq, value,
 SELECT seq, value, n, CASE WHEN n > 100 THEN 'main' ELSE 'side' END AS route FROM p
 """
 
+NUMBER_TAG_SPLIT_SQL = f"""
+SELECT seq, n, CASE WHEN n % 2 = 0 THEN 'first' ELSE 'second' END AS tag FROM ({NUMBER_SIDE_OUTPUT_SQL}) WHERE n IS NOT NULL
+"""
+
 SCORE_TSV_SCAN_SQL = """
 SELECT file_name, line_no, s[1] AS f1, s[2] AS f2, s[3] AS f3
 FROM (SELECT file_name, line_no, string_split(line, chr(9)) AS s FROM score_tsv)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.ranking import bottom_up_ranking, top_n
+from tidemark.operators.series import unbroken_series, with_mean_before
 from tidemark.operators.windows import (
     assign_sessions,
     cumulate_aggregate,
@@ -187,6 +188,17 @@ def window_process_summary(spark: SparkSession, data_dir: str, size_ms: int = 10
     )
 
 
+def minute_traffic_drops(spark: SparkSession, data_dir: str, minutes: int = 60) -> DataFrame:
+    """Clicks per minute without gaps, and whether they fell below half the mean of the ``minutes`` before."""
+    clicks = distinct_clicks(read_table(spark, data_dir, "click_log"), "ts_ms")
+    per_minute = clicks.groupBy(F.floor(F.col("ts_ms") / F.lit(60 * SECOND)).alias("minute")).agg(F.count(F.lit(1)).alias("pv"))
+    series = with_mean_before(unbroken_series(per_minute, "minute", "pv"), "minute", "pv", minutes)
+    return series.select(
+        ms_to_ts(F.col("minute") * (60 * SECOND)).alias("minute_start"), "pv", "baseline",
+        F.coalesce(F.col("pv") < F.col("baseline") / 2, F.lit(False)).alias("dropped"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _DISTINCT_CLICKS = "SELECT DISTINCT seq, user_name, url, ts_ms FROM click_log"
@@ -293,3 +305,12 @@ SELECT user_name, make_timestamp({_floor('ts_ms', 10000)} * 1000) AS window_star
        list(url ORDER BY ts_ms, seq) AS path
 FROM c GROUP BY ALL
 """
+
+MINUTE_TRAFFIC_DROPS_SQL = """
+WITH c AS (SELECT ts_ms // 60000 - CASE WHEN ts_ms % 60000 < 0 THEN 1 ELSE 0 END AS m
+           FROM (SELECT DISTINCT seq, ts_ms FROM click_log)),
+s AS (SELECT unnest(range(min(m), max(m) + 1)) AS m FROM c),
+p AS (SELECT s.m, count(c.m) AS pv FROM s LEFT JOIN c ON s.m = c.m GROUP BY s.m),
+b AS (SELECT m, pv, avg(pv) OVER (ORDER BY m ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING) AS baseline FROM p)
+SELECT make_timestamp(m * 60000000) AS minute_start, pv, baseline, coalesce(pv < baseline / 2, false) AS dropped FROM b
+"""

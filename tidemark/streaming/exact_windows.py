@@ -8,7 +8,7 @@ so far, minus the delay, minus 1 ms), and is dropped from every window whose
 ``end - 1 ms`` is at or below that watermark. A window is emitted once, in the
 micro-batch whose watermark first reaches its ``end - 1 ms``.
 
-State lives in three tables below ``root``, each written per batch id with overwrite
+Redeliveries count once. State lives in tables below ``root``, each written per batch id with overwrite
 (a replayed batch rewrites exactly its own rows):
 
 * ``high/``      the largest event time seen up to each batch (one row per batch);
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.watermark import is_late, with_watermark_at_arrival
-from tidemark.streaming.jobs import drop_redeliveries
+from tidemark.streaming.tables import SeenClicks
 
 
 _HOUR = 3_600_000
@@ -59,7 +59,7 @@ def close_windows_batch(batch: DataFrame, batch_id: int, root: str, key: str, si
     """Process one micro-batch of clicks (``seq, ts_ms, key``)."""
     spark = batch.sparkSession
     prev_high = _high_before(spark, root, batch_id)
-    rows = batch.where(F.col(key).isNotNull()).select("seq", "ts_ms", key).persist()
+    rows = batch.select("seq", "ts_ms", key).persist()
     try:
         # Row-level watermark: earlier batches enter as one synthetic leading row.
         seeded = rows
@@ -67,7 +67,9 @@ def close_windows_batch(batch: DataFrame, batch_id: int, root: str, key: str, si
             seeded = rows.unionByName(
                 spark.createDataFrame([(-1 << 62, prev_high, None)], f"seq BIGINT, ts_ms BIGINT, {key} STRING")
             )
-        tagged = with_watermark_at_arrival(seeded, delay_ms=delay_ms).where(F.col("seq") != F.lit(-1 << 62))
+        tagged = with_watermark_at_arrival(seeded, delay_ms=delay_ms).where(
+            (F.col("seq") != F.lit(-1 << 62)) & F.col(key).isNotNull()  # clicks without a key only move the watermark
+        )
         n = size_ms // slide_ms
         first_start = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(slide_ms))
         per_window = tagged.select(
@@ -111,18 +113,18 @@ def close_windows_batch(batch: DataFrame, batch_id: int, root: str, key: str, si
 
 
 def start_exact_closed_windows(clicks: DataFrame, root: str, checkpoint: str, key: str, size_ms: int,
-                               slide_ms: int | None, delay_ms: int,
-                               dedup_delay_ms: int | None = None) -> StreamingQuery:
+                               slide_ms: int | None, delay_ms: int) -> StreamingQuery:
     """Start the stream; closed windows accumulate in ``<root>/closed``."""
     slide = slide_ms or size_ms
     if size_ms % slide:
         raise ValueError("the window size must be a multiple of the slide")
-    deduped = drop_redeliveries(clicks, dedup_delay_ms)
+    seen = SeenClicks(clicks.sparkSession, _folder(root, "seen"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        close_windows_batch(batch, batch_id, root, key, size_ms, slide, delay_ms)
+        with seen.new_clicks(batch_id, batch) as new:
+            close_windows_batch(new, batch_id, root, key, size_ms, slide, delay_ms)
 
-    return (deduped.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
+    return (clicks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
             .trigger(availableNow=True).start())
 
 

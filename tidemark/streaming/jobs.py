@@ -1,6 +1,5 @@
-"""Streaming click jobs with checkpoints: closed-window counts and rankings under a
-watermark, redelivery removal with expiring state, restartable counts, an upserting
-count sink, CSV file ingestion, latest-level merging and stateful running counts.
+"""Streaming click jobs with checkpoints: closed-window counts under a watermark, restartable
+record counts, CSV file ingestion, lookups and stateful running counts.
 
 Sinks that must survive replays write per micro-batch into a folder named by the
 batch id with overwrite: a batch replayed after a failure replaces its own output.
@@ -20,7 +19,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.time import ms_to_ts
 from tidemark.operators.windows import duration
-from tidemark.plans.levels import merge_latest
 from tidemark.sources.clicks import accepted_clicks, parse_click_lines, rejected_lines
 
 
@@ -61,52 +59,7 @@ def start_closed_window_counts(clicks: DataFrame, key: str, size_ms: int, slide_
     return _start(counts, path, checkpoint)
 
 
-def closed_window_top_n(clicks: DataFrame, n: int = 2, size_ms: int = 10_000, slide_ms: int = 5_000,
-                        delay_ms: int = 5_000) -> DataFrame:
-    """The ``n`` most-viewed URLs of each closed sliding window (two chained aggregations).
-
-    The second aggregation groups the closed URL counts by their window and keeps a
-    bounded, sorted slice of ``n`` entries, so no full per-window list is emitted.
-    """
-    counts = closed_window_counts(clicks, "url", size_ms, slide_ms, delay_ms)
-    top = counts.groupBy("window").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct((-F.col("cnt")).alias("neg"), F.col("url")))), 1, n).alias("top")
-    )
-    ranked = top.select("window", F.posexplode("top").alias("pos", "e"))
-    return ranked.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        (F.col("pos") + 1).cast("int").alias("rank"), F.col("e.url").alias("url"),
-        (-F.col("e.neg")).alias("cnt"),
-    )
-
-
-def start_top_urls(clicks: DataFrame, path: str, checkpoint: str, n: int = 2, size_ms: int = 10_000,
-                   slide_ms: int = 5_000, delay_ms: int = 5_000) -> StreamingQuery:
-    """Append the top URLs of every closed sliding window to a Parquet table."""
-    return _start(closed_window_top_n(clicks, n, size_ms, slide_ms, delay_ms), path, checkpoint)
-
-
-# ---------------------------------------------------------------- redeliveries and counts
-
-def drop_redeliveries(clicks: DataFrame, delay_ms: int | None = None) -> DataFrame:
-    """Drop rows whose ``seq`` was already seen.
-
-    By default every ``seq`` is remembered, so no click is lost however late or out of order its file lands;
-    the state (one entry a click) belongs in the RocksDB provider. With ``delay_ms``, state expires once the
-    arrival-time watermark has passed it, at a price: clicks that land later than that are dropped unseen.
-    """
-    if delay_ms is None:
-        return clicks.dropDuplicates(["seq"])
-    arrived = clicks.withColumn("_arrival", ms_to_ts(F.col("arrival_ms")))
-    return arrived.withWatermark("_arrival", duration(delay_ms)).dropDuplicatesWithinWatermark(["seq"]).drop(
-        "_arrival"
-    )
-
-
-def start_click_dedup(clicks: DataFrame, path: str, checkpoint: str, delay_ms: int | None = None) -> StreamingQuery:
-    """Write each click once, whatever the redeliveries, file order, batch split or restarts."""
-    return _start(drop_redeliveries(clicks, delay_ms), path, checkpoint)
-
+# ---------------------------------------------------------------- record counts
 
 def start_record_count(records: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Keep the number of records read so far; progress and count share one checkpoint.
@@ -129,30 +82,6 @@ def latest_record_count(spark, path: str) -> DataFrame:
     return counts.orderBy(F.col("batch_id").desc()).limit(1).select("records")
 
 
-def start_user_count_sink(clicks: DataFrame, path: str, checkpoint: str,
-                          delay_ms: int | None = None) -> StreamingQuery:
-    """Keep a table of click counts per user current while the stream runs.
-
-    Redeliveries are dropped first. Each batch writes the users whose counts changed
-    under its batch id (replays overwrite); readers take each user's largest count,
-    which is the newest since counts never go backwards.
-    """
-    counts = drop_redeliveries(clicks, delay_ms).where(F.col("user_name").isNotNull()).groupBy("user_name").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(path, batch_id))
-
-    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(write).trigger(availableNow=True).start())
-
-
-def current_user_counts(spark, path: str) -> DataFrame:
-    """The sink as readers see it: one row per user with its newest count."""
-    return spark.read.parquet(path).groupBy("user_name").agg(F.max("cnt").alias("cnt"))
-
-
 # ---------------------------------------------------------------- file ingestion
 
 def lines_of_files(files: DataFrame) -> DataFrame:
@@ -189,58 +118,6 @@ def start_click_file_ingest(files: DataFrame, clicks_path: str, quarantine_path:
             .trigger(availableNow=True).start())
 
 
-# ---------------------------------------------------------------- latest level upserts
-
-def start_latest_level_merge(levels: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
-    """Merge arriving level rows into a latest-level-per-user table.
-
-    Each batch writes its own latest row per user under its batch id (a replay
-    overwrites it); the table is the latest-row merge of all batches. The merge rule
-    is order-insensitive and idempotent, so batch splits and replays change nothing.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        empty = spark.createDataFrame([], "time1 BIGINT, uid STRING, level BIGINT")
-        merge_latest(empty, batch).write.mode("overwrite").parquet(_batch_folder(table_path, batch_id))
-
-    return (levels.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-            .trigger(availableNow=True).start())
-
-
-def latest_level_table(spark, table_path: str) -> DataFrame:
-    """The latest-level table: the latest-row merge of every batch's rows."""
-    deltas = spark.read.parquet(table_path).drop("batch_id")
-    return merge_latest(spark.createDataFrame([], "time1 BIGINT, uid STRING, level BIGINT"), deltas).select(
-        "uid", "level", "time1"
-    )
-
-
-# ---------------------------------------------------------------- stateful running counts
-
-RUNNING_PV_SCHEMA = "seq BIGINT, user_name STRING, pv BIGINT"
-
-
-def _running_pv(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = state.get[0] if state.exists else 0
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-    pv = seen + pd.RangeIndex(1, len(rows) + 1)
-    state.update((int(seen + len(rows)),))
-    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "user_name": key[0], "pv": pv.to_numpy(dtype="int64")})
-
-
-def running_user_pv_stream(clicks: DataFrame) -> DataFrame:
-    """Each user's running click count after every click, kept in per-user state.
-
-    Within a micro-batch a user's rows are ordered by ``seq``; the count carried in
-    state continues across batches and restarts.
-    """
-    users = clicks.where(F.col("user_name").isNotNull()).select("seq", "user_name")
-    return users.groupBy("user_name").applyInPandasWithState(
-        _running_pv, RUNNING_PV_SCHEMA, "count BIGINT", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 # ---------------------------------------------------------------- stream-stream join
 
 def start_pair_join(pairs: DataFrame, path: str, checkpoint: str, bound_ms: int | None = None) -> StreamingQuery:
