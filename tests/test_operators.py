@@ -152,8 +152,8 @@ def test_sessions_match_brute_force_for_any_bucket_width(spark):
                 start = ts
             want[seq] = start
             last = ts
-    for width in (1000, 4000, 50_000, 10**9):
-        got = assign_sessions(df, ["key"], "ts", "seq", 2000, bucket_ms=width).collect()
+    for width in (1, 7, 60, 10**9):
+        got = assign_sessions(df, ["key"], "ts", "seq", 2000, bucket_rows=width).collect()
         assert {r["seq"]: r["session_start_ms"] for r in got} == want, width
 
 

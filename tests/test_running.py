@@ -43,7 +43,7 @@ NARROW = [
     (lambda s, d: R.running_user_pv(s, d, bucket_width=64), R.RUNNING_USER_PV_SQL),
     (lambda s, d: R.every_fifth_avg_ts(s, d, bucket_width=50), R.EVERY_FIFTH_AVG_TS_SQL),
     (lambda s, d: R.count_window_user(s, d, bucket_width=33), R.COUNT_WINDOW_USER_SQL),
-    (lambda s, d: R.moving_avg_ts(s, d, bucket_ms=60_000), R.MOVING_AVG_TS_SQL),
+    (lambda s, d: R.moving_avg_ts(s, d, bucket_rows=50), R.MOVING_AVG_TS_SQL),
     (lambda s, d: R.idle_reset_visit_counter(s, d, bucket_width=40), R.IDLE_RESET_VISIT_COUNTER_SQL),
 ]
 

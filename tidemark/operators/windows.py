@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import ms_to_ts
+from tidemark.operators.buckets import BUCKET, BUCKET_ROWS, with_row_bucket
 
 
 def duration(ms: int) -> str:
@@ -82,7 +83,7 @@ def assign_sessions(
     ts_ms: str,
     tiebreak: str,
     gap_ms: int,
-    bucket_ms: int = 86_400_000,
+    bucket_rows: int = BUCKET_ROWS,
     distinct_rows: bool = False,
 ) -> DataFrame:
     """Tag every row with ``session_start_ms``, the time of its session's first row.
@@ -90,7 +91,7 @@ def assign_sessions(
     Each row at ``t`` spans ``[t, t + gap)``; a key's spans that overlap or touch merge
     into one session, so a row starts a session when it is the key's first or lies more
     than ``gap`` after the previous row. Computed in one bucketed pass (buckets of
-    ``bucket_ms`` event time), so a very active key is spread over many tasks:
+    about ``bucket_rows`` rows), so a very active key is spread over many tasks:
 
     * inside each ``(key, bucket)`` a window finds the previous row and the latest
       session start among the bucket's rows after its first;
@@ -100,8 +101,8 @@ def assign_sessions(
     * the summary is joined back on ``(key, bucket)``.
     """
     keys = list(keys)
-    b = "_sess_b"
-    data = df.withColumn(b, F.coalesce(F.floor(F.col(ts_ms) / F.lit(bucket_ms)).cast("bigint"), F.lit(0).cast("bigint")))
+    b = BUCKET
+    data = with_row_bucket(df, keys, ts_ms, bucket_rows)
     if distinct_rows:  # exact duplicates share key and bucket: drop them after this one shuffle
         data = data.repartition(*keys, b).distinct()
     w = Window.partitionBy(*keys, b).orderBy(ts_ms, tiebreak)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import MS_PER_HOUR, floor_ms, ms_to_ts, utc_day, utc_day_string
+from tidemark.operators.buckets import BUCKET, BUCKET_ROWS, with_row_bucket
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import assign_sessions
 from tidemark.session import new_run_folder
@@ -289,12 +290,12 @@ FROM s WHERE entry_url IS NOT NULL GROUP BY entry_url
 
 
 def url_transition_counts(spark: SparkSession, data_dir: str, gap_ms: int = 30 * 60 * 1000,
-                          bucket_ms: int = 86_400_000) -> DataFrame:
+                          bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Page flow: how often users went from one URL straight to another.
 
     A transition joins two consecutive clicks of a user in event-time order (ties by
     ``seq``) that are at most ``gap_ms`` apart and both have a URL. The previous click
-    comes from a skew-safe scan bucketed by event day, so a very active user is spread
+    comes from a skew-safe scan in buckets of rows, so a very active user is spread
     over many tasks; the pair counts are mergeable aggregates.
     """
     from tidemark.operators.scan import Running, keyed_scan
@@ -303,7 +304,7 @@ def url_transition_counts(spark: SparkSession, data_dir: str, gap_ms: int = 30 *
         F.col("user_name").isNotNull()
     )
     scanned = keyed_scan(
-        deliveries, ["user_name"], ["ts_ms", "seq"], F.floor(F.col("ts_ms") / F.lit(bucket_ms)),
+        with_row_bucket(deliveries, ["user_name"], "ts_ms", bucket_rows), ["user_name"], ["ts_ms", "seq"], F.col(BUCKET),
         [Running("_prev", "previous", F.struct("ts_ms", "url"))], distinct_rows=True,
     )
     moves = scanned.where(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.buckets import BUCKET, BUCKET_ROWS, with_row_bucket
 from tidemark.operators.scan import Running, keyed_scan, position_in_runs, trailing_frame
 from tidemark.sources.clicks import distinct_clicks
 from tidemark.sources.tables import read_table
@@ -118,16 +119,16 @@ def count_window_user(spark: SparkSession, data_dir: str, size: int = 10, slide:
 
 
 def moving_avg_ts(spark: SparkSession, data_dir: str, preceding: int = 3,
-                  bucket_ms: int = 3_600_000) -> DataFrame:
+                  bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Per click, the floored mean event time of the user's click and the three before it.
 
     Clicks are ordered per user by event time truncated to whole seconds, then by
-    ``seq``. Positions come from a skew-safe scan bucketed by event hour; the frame of
+    ``seq``. Positions come from a skew-safe scan in buckets of rows; the frame of
     four rows then runs inside bounded chunks.
     """
     clicks = _user_deliveries(spark, data_dir, "ts_ms").withColumn("_sec", F.floor(F.col("ts_ms") / 1000))
     numbered = keyed_scan(
-        clicks, ["user_name"], ["_sec", "seq"], F.floor(F.col("ts_ms") / F.lit(bucket_ms)),
+        with_row_bucket(clicks, ["user_name"], "_sec", bucket_rows, cell=1), ["user_name"], ["_sec", "seq"], F.col(BUCKET),
         [Running("_pos", "count")], distinct_rows=True,
     )
     framed = trailing_frame(

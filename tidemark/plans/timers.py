@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.buckets import BUCKET, BUCKET_ROWS, with_row_bucket
 from tidemark.operators.scan import Running, keyed_scan
 from tidemark.sources.clicks import distinct_clicks
 from tidemark.sources.tables import read_table
 
-HOUR_MS = 3_600_000
 
 
 def _user_clicks(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
@@ -22,7 +22,7 @@ def _user_clicks(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return clicks.where(F.col("user_name").isNotNull())
 
 
-def count_upto_timers(deliveries: DataFrame, delay_ms: int, bucket_ms: int = HOUR_MS) -> DataFrame:
+def count_upto_timers(deliveries: DataFrame, delay_ms: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """For every distinct ``(user_name, ts_ms + delay)`` timer, the user's clicks up to it.
 
     ``deliveries`` may still hold redelivered copies (same ``seq``): clicks are counted
@@ -38,7 +38,7 @@ def count_upto_timers(deliveries: DataFrame, delay_ms: int, bucket_ms: int = HOU
         .select("user_name", "t", F.lit(1).alias("kind"), F.lit(0).cast("bigint").alias("c"))
     )
     scanned = keyed_scan(
-        events, ["user_name"], ["t", "kind"], F.floor(F.col("t") / F.lit(bucket_ms)),
+        with_row_bucket(events, ["user_name"], "t", bucket_rows), ["user_name"], ["t", "kind"], F.col(BUCKET),
         [Running("pv", "sum", F.col("c"))],
     )
     return scanned.where(F.col("kind") == 1).select("user_name", F.col("t").alias("timer_ms"), "pv")
