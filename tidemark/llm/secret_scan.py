@@ -37,6 +37,10 @@ _LEAST_BASE64 = 19
 #: Base64 on one line or several, and the part on each line.
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-](?:[ \t]*+\r?\n[ \t]*+(?=[A-Za-z0-9+/_-]))?+){%d,}+={0,2}" % _LEAST_BASE64)
 _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]++={0,2}")
+#: These belong to base64, but also stand before it in addresses and names.
+_SEPARATORS = re.compile(r"[/_-]")
+#: Characters of base64 that show whether anything readable begins there.
+_PROBE = 32
 
 Span = tuple[int, int, str]
 
@@ -81,20 +85,48 @@ def _unescape(text: str) -> tuple[str, list[int], list[int]] | None:
     return "".join([*pieces, text[at:]]), starts, ends
 
 
+def _as_text(data: bytes) -> str | None:
+    """Bytes as text, in UTF-8 or UTF-16; a character that the end cuts off is left out."""
+    code = "utf-16" if data[:2] in (b"\xff\xfe", b"\xfe\xff") else "utf-16-le" if data[1:4:2] == b"\0\0" else "utf-16-be" if data[:3:2] == b"\0\0" else "utf-8"
+    try:
+        return data.decode(code)
+    except UnicodeDecodeError as error:
+        return data[: error.start].decode(code) if error.start and error.reason in ("unexpected end of data", "truncated data") else None
+
+
+def _is_packed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"x" and int.from_bytes(data[:2]) % 31 == 0
+
+
 def _unpack(run: str, most: int) -> str | None:
     """The text that a run of base64 holds, plain or compressed; at most ``most`` bytes of it are unpacked."""
     run = run.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
         seen = set()
-        while (data[:2] == b"\x1f\x8b" or data[:1] == b"x" and int.from_bytes(data[:2]) % 31 == 0) and data not in seen:
+        while _is_packed(data) and data not in seen:
             seen.add(data)
             data = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, most)
-        return data.decode()
-    except (binascii.Error, zlib.error, UnicodeDecodeError):
+        return _as_text(data)
+    except (binascii.Error, zlib.error):
         return None
 
 
+def _after_separator(line: str, max_unpacked: int) -> tuple[int, str] | None:
+    """Where in a run that does not decode as a whole a readable one begins, and its content."""
+    for m in _SEPARATORS.finditer(line):
+        at = m.end()
+        if len(line) - at < _LEAST_BASE64:
+            return None
+        probe = line[at : at + _PROBE].replace("-", "+").replace("_", "/").rstrip("=")
+        start = base64.b64decode(probe[: len(probe) // 4 * 4])
+        if _is_packed(start) or _as_text(start) is not None:
+            inner = _unpack(line[at:], max_unpacked)
+            if inner is not None:
+                return at, inner
+    return None
+
+
 def _wrapped(lines: list[str], at: int, shared: bool, max_unpacked: int) -> tuple[int, str | None]:
     """Where the wrapped run of base64 that starts with line ``at`` ends, and its content.
 
@@ -131,6 +163,8 @@ def _encoded(text: str, max_unpacked: int) -> Iterator[tuple[int, int, str]]:
                     inner = _unpack(lines[i], max_unpacked) if len(lines[i]) >= _LEAST_BASE64 else None
                     if inner is not None:
                         yield *places[i], inner
+                    elif later := _after_separator(lines[i], max_unpacked):
+                        yield places[i][0] + later[0], places[i][1], later[1]
             at = to
 
 
