@@ -18,12 +18,21 @@ from tidemark.llm.storage import anti_join
 from tidemark.session import new_run_folder
 
 
+#: Text that an executor hands to a Python worker at once. Both sides hold a batch whole, for every core.
+BATCH_SIZE = "8m"
+
+
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_SIZE)
+    return docs
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the models of labelled toxic and ordinary texts take for toxic.
 
     Each repeated row is judged alike. Without labels of both classes, nothing tells toxic texts apart.
     """
-    model = toxicity.fit_toxicity(spark.read.parquet(f"{data_dir}/labels.parquet"), docs)
+    model = toxicity.fit_toxicity(spark.read.parquet(f"{data_dir}/labels.parquet"), _in_small_batches(docs))
     return toxicity.drop_toxic(docs, model)
 
 
@@ -32,13 +41,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     Rows that repeat a doc_id are one document and stay or go together; rows without a doc_id stay.
     """
-    groups = ngram_join.similar_documents(docs, length=5, percent=80)
+    groups = ngram_join.similar_documents(_in_small_batches(docs), length=5, percent=80)
     return anti_join(docs, groups.filter("doc_id <> component_id"), "doc_id")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets, also encoded ones, by their kind; no row goes."""
-    return secret_scan.mask_documents(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return secret_scan.mask_documents(_in_small_batches(docs)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document of the mix, one row for each; an empty text has none."""
-    return piece_codec.encode_documents(docs, piece_codec.load_pieces(piece_codec.default_model()))
+    return piece_codec.encode_documents(_in_small_batches(docs), piece_codec.load_pieces(piece_codec.default_model()))
 
 
 STAGES = [
