@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.storage import cut_lineage
 
 
+#: This many links at most are searched by one task, which then shuffles nothing: about 16 MB.
+ONE_TASK = 1_000_000
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest of the node and its neighbours."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -22,12 +26,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lower.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, one_task: int = ONE_TASK) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); the component is its smallest node.
 
     Loops and repeated edges do no harm; no edges give no rows. The number of passes grows with the logarithm
     of the longest chain (Kiveris et al., Connected components in MapReduce and beyond), and no node's
-    neighbours are gathered in one place.
+    neighbours are gathered in one place. Once no more than ``one_task`` links are left, a pass is a single task.
     """
     edges = cut_lineage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
     state = None
@@ -38,4 +42,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         state = tuple(found)
-        edges = cut_lineage(_small_star(_large_star(edges)))
+        edges = cut_lineage(_small_star(_large_star(edges.coalesce(1) if found[0] <= one_task else edges)))
