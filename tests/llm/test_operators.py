@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import base64
 import gzip
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -210,12 +212,29 @@ def test_language_model_beats_unigrams_on_ordered_text(spark, odd, empty):
     docs = frame(spark, {i: " ".join(WORDS[(i + k) % len(WORDS)] for k in range(60)) for i in range(200)})
     rows = language_model.score_texts(docs, F.col("doc_id") < 150).filter("doc_id >= 150").collect()
     assert all(r["score"] > 0.7 * r["base_score"] and r["n_tokens"] == r["n_known"] == 61 and r["train_tokens"] == 150 * 61 for r in rows)
-    table = language_model.train_log_bilinear(np.random.default_rng(1).integers(0, 9, (20, 20)), steps=20)
-    assert np.exp(table).sum(axis=1) == pytest.approx(np.ones(20), abs=1e-4)
+    model = language_model.LogBilinear(np.arange(1, 21))
+    model.learn([tuple(np.random.default_rng(1).integers(0, 20, (2, 5000)))])
+    scores = model.context @ model.token.T - model.log_totals(np.arange(20))[:, None]
+    assert np.exp(scores).sum(axis=1) == pytest.approx(np.ones(20), abs=1e-4)
     assert sorted(r["n_tokens"] for r in language_model.score_texts(odd, F.col("doc_id") > 4).collect())[:3] == [1, 1, 1]
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_token_counts_and_base_score_equal_a_plain_count(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "ROOT_BYTES", 2)  # words need several uses, so that some have no vector
+    texts = {i: " ".join(f"W{(i * k) % 37 if k % 3 else i * k}" for k in range(i % 23)) for i in range(80)} | {80: None, 81: " \t", 82: "w1\u00a0x W1"}
+    tokens = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for i, t in texts.items()}
+    counts = Counter(t for i, ts in tokens.items() if i % 2 for t in ts)
+    total, size = sum(counts.values()), len(counts)
+    rows = language_model.score_texts(frame(spark, texts), F.col("doc_id") % 2 == 1).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        mine = tokens[r["doc_id"]]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(mine), sum(counts[t] > 0 for t in mine), total)
+        assert r["base_score"] == pytest.approx(sum(math.log10((counts[t] + 1) / (total + size + 1)) for t in mine))
+        assert r["score"] < 0
+
+
 def test_pieces_match_the_library_and_decode(odd, empty):
     path = piece_codec.default_model()
     pieces = piece_codec.load_pieces(path)
