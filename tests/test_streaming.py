@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.plans import clicks as C
 from tidemark.plans import running as R
 from tidemark.streaming import jobs as S
-from tidemark.streaming.sources import click_stream, whole_file_stream
+from tidemark.streaming.sources import click_stream, text_file_stream
 
 
 def _land_parquet(src: str, folder: str, parts: int, order: str | None, first: int, last: int) -> None:
@@ -110,9 +110,9 @@ def test_click_file_ingest_with_restart(spark, small_dir, tmp):
     half = len(names) // 2
     clicks_out, quarantine, ck = (os.path.join(tmp, x) for x in ("clicks", "quarantine", "ck"))
     land_files(list(enumerate(names))[:half])
-    _run(S.start_click_file_ingest(whole_file_stream(spark, land, 2), clicks_out, quarantine, ck))
+    _run(S.start_click_file_ingest(text_file_stream(spark, land, 2), clicks_out, quarantine, ck))
     land_files(list(enumerate(names))[half:])
-    _run(S.start_click_file_ingest(whole_file_stream(spark, land, 2), clicks_out, quarantine, ck))
+    _run(S.start_click_file_ingest(text_file_stream(spark, land, 2), clicks_out, quarantine, ck))
 
     def rename(rows):
         return sorted((local_name[os.path.basename(r[0])],) + tuple(r[1:]) for r in rows)
@@ -269,23 +269,47 @@ def test_late_clicks_merge_back_to_exact_totals(spark, small_dir, tmp):
 
 
 def test_owner_asof_stream_matches_batch(spark, small_dir, tmp):
+    """Readings and dictionary lines arrive together, by time, with a restart; earlier files are not read again."""
     from tidemark.plans import traffic as TR
-    from tidemark.sources.traffic import parse_readings
-
-    topic = os.path.join(small_dir, "traffic_topic.parquet")
-    land, dict_dir, out, ck = (os.path.join(tmp, x) for x in ("in", "dict", "out", "ck"))
-    os.makedirs(dict_dir)
-    pq.write_table(pq.read_table(os.path.join(small_dir, "plate_dict.parquet")), os.path.join(dict_dir, "d.parquet"))
-    schema = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
-              "timestampType INT")
-    for lo, hi in ((0, 1), (1, 2)):
-        _land_parquet(topic, land, 2, None, lo, hi)
-        recs = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(land)
-        _run(S.start_owner_asof(parse_readings(recs), dict_dir, out, ck))
-    got = _rows(spark, out, ["partition", "offset", "car_id", "owner"])
+    from tidemark.sources.traffic import parse_plate_lines, parse_readings
+    from tidemark.streaming import maintained as M
+
+    topic, lines = (spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")) for t in ("traffic_topic", "plate_dict"))
+    middle = topic.agg(F.expr("percentile_approx(unix_millis(timestamp), 0.5)")).first()[0]
+    topics, dictionary, root, ck = (os.path.join(tmp, x) for x in ("in", "dict", "out", "ck"))
+    for late in (False, True):
+        topic.where((F.unix_millis("timestamp") > middle) == late).write.mode("append").parquet(topics)
+        lines.where((F.col("loaded_ms") > middle) == late).write.mode("append").parquet(dictionary)
+        _run(M.start_owner_asof(
+            parse_readings(spark.readStream.schema(topic.schema).parquet(topics)),
+            parse_plate_lines(spark.readStream.schema(lines.schema).parquet(dictionary)), root, ck,
+        ))
+    got = sorted(tuple(r) for r in M.owner_asof_table(spark, root).collect())
     assert got == sorted(tuple(r) for r in TR.plate_owner_asof(spark, small_dir).collect())
 
 
+def test_lines_of_split_files_have_exact_numbers(spark, tmp):
+    """Files cut into splits of 100 bytes, with and without a byte order mark and a final newline."""
+    texts = {
+        "long": "".join(f"line {i}\r\n" if i % 9 else "\n" for i in range(500)), "marked": "\ufeffä,b\n" + "x" * 350 + "\nend",
+        "marked-too": "\ufeffone\n", "plain": "one", "empty": "",
+    }
+    land, out = os.path.join(tmp, "land"), os.path.join(tmp, "out")
+    os.makedirs(land)
+    for name, text in texts.items():
+        with open(os.path.join(land, name), "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        _run(text_file_stream(spark, land).writeStream.option("checkpointLocation", os.path.join(tmp, "ck")).trigger(availableNow=True)
+             .foreachBatch(lambda batch, _: S.lines_of_files(batch).write.parquet(out)).start())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    got = sorted((os.path.basename(r["file_name"]), r["line_no"], r["line"]) for r in spark.read.parquet(out).collect())
+    assert got == sorted((n, i, line) for n, t in texts.items() if t for i, line in enumerate(t.removesuffix("\n").split("\n"), 1))
+
+
 def _dedup_click_files(spark, small_dir, tmp, parts=4):
     src = os.path.join(small_dir, "click_log.parquet")
     path = os.path.join(tmp, "clicks.parquet")

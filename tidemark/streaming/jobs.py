@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -84,21 +84,32 @@ def latest_record_count(spark, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- file ingestion
 
-def lines_of_files(files: DataFrame) -> DataFrame:
-    """Split whole files into ``file_name, line_no, line`` (1-based, exact positions).
+def lines_of_files(lines: DataFrame) -> DataFrame:
+    """Number the lines of a batch of ``text_file_stream``: ``file_name, line_no, line`` (1-based, exact positions).
 
-    Lines end at ``\\n``; a ``\\r`` before it stays in the line. A final newline does
-    not start another line.
+    Lines end at ``\\n``; a ``\\r`` before it stays in the line. A final newline does not start another line. Every
+    task numbers its own lines; the lines of the splits before are added up. Spark's reader drops a byte order mark
+    at the start of a file: it is put back where the lines are three bytes short of an uncompressed file's size.
     """
-    body = F.when(F.col("content").endswith("\n"), F.expr("substring(content, 1, length(content) - 1)")).otherwise(
-        F.col("content")
+    numbered = lines.withColumn("_row", F.monotonically_increasing_id())
+    splits = numbered.groupBy("file_name", "file_size", "split_start").agg(
+        F.min("_row").alias("_first"), F.count("*").alias("_lines"), F.sum(F.octet_length("line") + 1).alias("_bytes")
     )
-    return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
+    whole_file = Window.partitionBy("file_name")
+    before = whole_file.orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    missing = F.col("file_size") - F.sum("_bytes").over(whole_file)  # one less without a final newline
+    splits = splits.select(
+        "file_name", "split_start", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+        missing.isin(2, 3).alias("_marked"),
+    )
+    number = F.col("_row") + F.col("_shift")
+    return numbered.join(splits, ["file_name", "split_start"]).select(
+        "file_name", number.alias("line_no"),
+        F.when(F.col("_marked") & (number == 1), F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")).alias("line"),
     )
 
 
-def start_click_file_ingest(files: DataFrame, clicks_path: str, quarantine_path: str,
+def start_click_file_ingest(lines: DataFrame, clicks_path: str, quarantine_path: str,
                             checkpoint: str) -> StreamingQuery:
     """Ingest newly landed click CSV files into the typed click table and the quarantine.
 
@@ -114,7 +125,7 @@ def start_click_file_ingest(files: DataFrame, clicks_path: str, quarantine_path:
         finally:
             parsed.unpersist()
 
-    return (files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return (lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
             .trigger(availableNow=True).start())
 
 
@@ -184,24 +195,6 @@ def start_owner_lookup(readings: DataFrame, dictionary_path: str, path: str, che
             .trigger(availableNow=True).start())
 
 
-def start_owner_asof(readings: DataFrame, dictionary_path: str, path: str, checkpoint: str) -> StreamingQuery:
-    """Enrich each micro-batch of readings with the owner known before each reading.
-
-    The dictionary folder is re-read for every batch and the as-of rule applies per
-    reading (entries loaded strictly before the record time), so late-arriving
-    dictionary files never rewrite the owner of an earlier reading.
-    """
-    from tidemark.plans.traffic import owners_as_of
-    from tidemark.sources.traffic import parse_plate_lines
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        entries = parse_plate_lines(batch.sparkSession.read.parquet(dictionary_path))
-        owners_as_of(batch, entries).write.mode("overwrite").parquet(_batch_folder(path, batch_id))
-
-    return (readings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-            .trigger(availableNow=True).start())
-
-
 def start_lateness_updates(clicks: DataFrame, path: str, checkpoint: str, size_ms: int = 10_000,
                            delay_ms: int = 5_000, grace_ms: int = 2_000) -> StreamingQuery:
     """Counts per user and tumbling window as updates: early results, then corrections

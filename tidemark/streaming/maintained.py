@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.scan import Running, keyed_scan
 from tidemark.plans.levels import LEVEL_SCHEMA, latest_rows, merge_latest
+from tidemark.plans.traffic import owners_as_of
 from tidemark.plans.windows import top_urls, url_view_counts
 from tidemark.session import use_utc
 from tidemark.sources.clicks import CLICK_LOG_SCHEMA, with_event_time
@@ -178,3 +179,35 @@ def start_monitor_counts(records: DataFrame, root: str, checkpoint: str) -> Stre
 def current_monitor_counts(spark: SparkSession, root: str) -> DataFrame:
     """Readings per road monitor among the records read so far."""
     return VersionedTable(spark, root, "monitor_id STRING, cnt BIGINT").read()
+
+
+# ---------------------------------------------------------------- owners as known when a reading arrived
+
+ENTRIES = "loaded_ms BIGINT, file_name STRING, line_no BIGINT, plate STRING, owner STRING"
+OWNERS = "partition INT, offset BIGINT, car_id STRING, owner STRING"
+
+
+def start_owner_asof(readings: DataFrame, entries: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Add to each reading the owner known strictly before its record time; both inputs are streams.
+
+    Dictionary entries are kept by plate, so each file is read once and a batch reads only the plates' buckets that
+    it needs. Entries take effect from the batch that they arrive in: what was emitted before stays as it is.
+    """
+    spark = readings.sparkSession
+    known, log = VersionedTable(spark, f"{root}/entries", ENTRIES), VersionedTable(spark, f"{root}/owners", OWNERS)
+    both = readings.select(F.struct("partition", "offset", "ts_ms", "car_id").alias("reading")).unionByName(
+        entries.select(F.struct("loaded_ms", "file_name", "line_no", "plate", "owner").alias("entry")), allowMissingColumns=True
+    )
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        known.upsert(batch_id, batch.where("entry IS NOT NULL").select("entry.*"), hash_bucket("plate"), lambda old, new: old.unionByName(new).distinct())
+        reads = batch.where("reading IS NOT NULL").select("reading.*")
+        buckets = [r[0] for r in reads.select(hash_bucket("car_id")).distinct().collect()]
+        log.append(batch_id, owners_as_of(reads, known.read(buckets)))
+
+    return _start(both, checkpoint, run)
+
+
+def owner_asof_table(spark: SparkSession, root: str) -> DataFrame:
+    """The readings with their owners emitted so far."""
+    return VersionedTable(spark, f"{root}/owners", OWNERS).read()

@@ -19,16 +19,16 @@ def click_stream(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.parquet(folder)
 
 
-def whole_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Newly arriving text files as ``file_name, content`` (one row per whole file).
+def text_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of newly arriving text files, with the file and the split of it that they were read from.
 
-    Reading whole files keeps each line's position, so line numbers are exact; a
-    landing file must fit in one task's memory, as CSV drops normally do.
+    Large files are read by many tasks; ``jobs.lines_of_files`` numbers the lines of a batch.
     """
     use_utc(spark)
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder).select(
-        percent_decode(F.col("_metadata.file_path")).alias("file_name"), F.col("value").alias("content")
+        percent_decode(F.col("_metadata.file_path")).alias("file_name"), F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("split_start"), F.col("value").alias("line"),
     )
