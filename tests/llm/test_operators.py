@@ -282,3 +282,9 @@ def test_neighbours_match_brute_force(spark):
     assert len(got) == 45 and np.mean(right) >= 0.9
     assert got[120] == [i for i in range(100, 111) if i != 120][:10]
     assert neighbour_graph.nearest_vectors(table.filter("false"), F.lit(True)).count() == 0
+
+
+def test_neighbours_have_the_same_length(spark):
+    rows = [(i, [1.0 + i] * (2 + i % 2)) for i in range(8)] + [(8, [1.0]), (9, []), (10, None)]
+    found = neighbour_graph.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.lit(True), k=5).collect()
+    assert {(r["query_id"], r["vec_id"]) for r in found} == {(i, j) for i in range(8) for j in range(8) if i != j and i % 2 == j % 2}

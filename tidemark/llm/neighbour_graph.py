@@ -139,7 +139,7 @@ def _build(table: pa.Table) -> pa.Table:
     graph = build_graph(level)
     ids = table.column("ids").combine_chunks()
     return pa.table({
-        "shard": table.column("shard")[:1], "entries": pa.array([graph.entries.tolist()], pa.list_(pa.int64())), "size": pa.array([len(vectors)]),
+        "length": table.column("length")[:1], "shard": table.column("shard")[:1], "entries": pa.array([graph.entries.tolist()], pa.list_(pa.int64())), "size": pa.array([len(vectors)]),
         "links": pa.array([graph.links.astype(np.int32).tobytes()], pa.binary()), "level": pa.array([level.tobytes()], pa.binary()),
         "vectors": pa.array([vectors.tobytes()], pa.binary()), "ids": pa.array([ids.flatten().to_pylist()], pa.list_(pa.int64())),
         "copies": pa.array([np.diff(np.asarray(ids.offsets)).tolist()], pa.list_(pa.int64())),
@@ -181,7 +181,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, beam: int
 
     ``vectors`` has (vec_id, embedding). Returns (query_id, rank, vec_id, score), nearest first, ties to the
     smaller vec_id. Rows whose vector is null, zero or has null, infinite or undefined components, or whose id
-    is null, take no part. Equal vectors are indexed once, with the ids that any result can need.
+    is null, take no part. Vectors are compared with those of the same length only.
+    Equal vectors are indexed once, with the ids that any result can need.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), queries.alias("asks")).filter(usable & F.col("vec_id").isNotNull())
@@ -190,19 +191,19 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, beam: int
     points = cut_lineage(
         rows.select("vec_id", "embedding").distinct().withColumn("nth", F.row_number().over(few)).filter(F.col("nth") <= k + 1)
         .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-        .select(F.col("embedding").alias("vector"), "ids", F.col("ids")[0].alias("point"))
+        .select(F.col("embedding").alias("vector"), "ids", F.col("ids")[0].alias("point"), F.size("embedding").alias("length"))
     )
     shards = points.count() // SHARD_VECTORS + 1
-    graphs = points.withColumn("shard", F.pmod(F.xxhash64("point"), F.lit(shards))).groupBy("shard").applyInArrow(
-        _build, "shard long, entries array<long>, size long, links binary, level binary, vectors binary, ids array<long>, copies array<long>"
+    graphs = points.withColumn("shard", F.pmod(F.xxhash64("point"), F.lit(shards))).groupBy("length", "shard").applyInArrow(
+        _build, "length int, shard long, entries array<long>, size long, links binary, level binary, vectors binary, ids array<long>, copies array<long>"
     )
     asking = cut_lineage(rows.filter("asks").select("vec_id", "embedding").distinct().join(points.select(F.col("vector").alias("embedding"), "point"), "embedding").select("vec_id", "point"))
-    asked = points.select("point", "vector").join(asking.select("point").distinct(), "point")
+    asked = points.select("point", "vector", "length").join(asking.select("point").distinct(), "point")
     blocks = asking.count() // BLOCK_QUERIES + 1
     numbers = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("point", F.lit(1)), F.lit(blocks))).withColumn("of", numbers(shards))
     graphs = cut_lineage(graphs).withColumn("for", numbers(blocks))
-    found = graphs.groupBy("shard", "for").cogroup(asked.groupBy("of", "block")).applyInArrow(_find(k + 1, beam), "point long, vec_id long, score double")
+    found = graphs.groupBy("length", "shard", "for").cogroup(asked.groupBy("length", "of", "block")).applyInArrow(_find(k + 1, beam), "point long, vec_id long, score double")
     order = (F.desc("score"), "vec_id")
     best = found.withColumn("rank", F.row_number().over(Window.partitionBy("point").orderBy(*order))).filter(F.col("rank") <= k + 1).drop("rank")
     results = asking.withColumnRenamed("vec_id", "query_id").join(best, "point").filter("query_id <> vec_id")
