@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from tests.oracle import assert_same_rows
-from tidemark.operators.buckets import BUCKET, with_row_bucket
+from tidemark.operators.buckets import BUCKET, deal, with_row_bucket
 from tidemark.plans import clicks, timers, traffic
 from tidemark.sources.tables import read_table
 
@@ -36,3 +36,10 @@ def test_buckets_hold_about_the_same_number_of_rows(spark):
 @pytest.mark.parametrize("rows", [3, 40])
 def test_results_do_not_depend_on_the_cuts(spark, small_dir, job, sql, rows):
     assert_same_rows(job(spark, small_dir, rows), sql, small_dir)
+
+
+def test_tasks_take_a_bounded_number_of_rows(spark):
+    rows = spark.range(20_000).selectExpr("id div 2 as key", "id")
+    parts = [[r.key for r in part] for part in deal(rows, 20_000, "key", task_rows=500).rdd.glom().collect()]
+    assert sum(map(len, parts)) == 20_000 and max(map(len, parts)) < 1_000
+    assert sum(len(set(part)) for part in parts) == 10_000

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import ms_to_ts
-from tidemark.operators.buckets import BUCKET, BUCKET_ROWS, with_row_bucket
+from tidemark.operators.buckets import BUCKET, BUCKET_ROWS, deal, with_row_bucket
 
 
 def duration(ms: int) -> str:
@@ -104,7 +104,7 @@ def assign_sessions(
     b = BUCKET
     data = with_row_bucket(df, keys, ts_ms, bucket_rows)
     if distinct_rows:  # exact duplicates share key and bucket: drop them after this one shuffle
-        data = data.repartition(*keys, b).distinct()
+        data = deal(data, df.count(), *keys, b).distinct()
     w = Window.partitionBy(*keys, b).orderBy(ts_ms, tiebreak)
     prev = F.lag(ts_ms).over(w)
     rn = F.row_number().over(w)
