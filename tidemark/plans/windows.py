@@ -8,7 +8,7 @@ watermarked streaming forms live in ``tidemark.streaming``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.ranking import bottom_up_ranking, top_n
@@ -116,6 +116,29 @@ def visitors_per_window(clicks: DataFrame, size_ms: int, slide_ms: int | None) -
     )
 
 
+def visitors_per_sliding_window(clicks: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
+    """``pv`` and exact ``uv`` per sliding window, without repeating the clicks for every window they lie in.
+
+    Time is cut into steps of one slide. A user's step adds the user to those of its windows that the user's step
+    before does not lie in. Only the counts of each step, no longer the users, are then repeated per window.
+    """
+    if size_ms % slide_ms:
+        return visitors_per_window(clicks, size_ms, slide_ms)
+    windows = size_ms // slide_ms
+    step = F.floor(F.col("ts_ms") / F.lit(slide_ms))
+    steps = clicks.where("user_name is not null and ts_ms is not null").groupBy("user_name", step.alias("step")).agg(F.count(F.lit(1)).alias("pv"))
+    since = F.col("step") - F.lag("step").over(Window.partitionBy("user_name").orderBy("step"))
+    counts = steps.withColumn("joined", F.least(since, F.lit(windows))).groupBy("step", "joined").agg(
+        F.sum("pv").alias("pv"), F.count(F.lit(1)).alias("users")
+    )
+    per_window = counts.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(windows - 1)))).groupBy((F.col("step") - F.col("back")).alias("start")).agg(
+        F.sum("pv").alias("pv"), F.sum(F.when(F.col("back") < F.col("joined"), F.col("users")).otherwise(0)).alias("uv")
+    )
+    return per_window.select(
+        ms_to_ts(F.col("start") * slide_ms).alias("window_start"), ms_to_ts(F.col("start") * slide_ms + size_ms).alias("window_end"), "pv", "uv"
+    )
+
+
 def tumble_unique_visitors(spark: SparkSession, data_dir: str, size_ms: int = 10 * SECOND) -> DataFrame:
     """Exact distinct users (and their clicks) per 10-second tumbling window."""
     v = visitors_per_window(_clicks(spark, data_dir, "user_name"), size_ms, None)
@@ -125,7 +148,7 @@ def tumble_unique_visitors(spark: SparkSession, data_dir: str, size_ms: int = 10
 def sliding_pv_per_uv(spark: SparkSession, data_dir: str, size_ms: int = 10 * SECOND,
                       slide_ms: int = 2 * SECOND) -> DataFrame:
     """Page views per unique visitor in 10-second windows sliding every 2 seconds."""
-    v = visitors_per_window(_clicks(spark, data_dir, "user_name"), size_ms, slide_ms)
+    v = visitors_per_sliding_window(_clicks(spark, data_dir, "user_name"), size_ms, slide_ms)
     return v.select("window_start", "window_end", "pv", "uv", (F.col("pv") / F.col("uv")).alias("ratio"))
 
 
