@@ -275,15 +275,17 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     table = context.broadcast(_frequencies(passed.filter("block is not null").select("block", "counts")))
     sets = members.filter("n > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    a_list = Window.partitionBy("ngram", "salt")
-    by_size = a_list.orderBy("n", "set_id")
-    # A set that is alone in its part of a list may share the n-gram with sets in the other parts, so it stays.
+    by_size = Window.partitionBy("ngram", "salt").orderBy("n", "set_id")
+    # Nearly all n-grams are in one set only. One sort serves every step up to the filter that drops them: copies of
+    # a set follow each other in it. A set that is alone in its part of a list may share the n-gram with sets in the
+    # other parts, so it stays.
     shared = cut_lineage(
         docs.filter("doc_id is not null").select("text").mapInArrow(_rarest_ngrams(length, percent, table), "ngram long, salt int, n long, set_id long")
-        .repartition("ngram", "salt").groupBy("ngram", "salt", "set_id").agg(F.min("n").alias("n"))
-        .withColumn("many", F.count("*").over(a_list))
+        .repartition("ngram", "salt")
+        .withColumn("copy_of", F.lag("set_id").over(by_size)).filter("copy_of is null or copy_of <> set_id").drop("copy_of")
         .withColumn("before", F.lag("set_id").over(by_size)).withColumn("n_before", F.lag("n").over(by_size))
-        .filter("many > 1 or salt > 0").select("ngram", "n", "set_id", "before", "n_before")
+        .withColumn("after", F.lead("set_id").over(by_size))
+        .filter("before is not null or after is not null or salt > 0").select("ngram", "n", "set_id", "before", "n_before")
     )
     in_reach = f"100 * {{0}} >= {percent} * {{1}}"
     # Of the first n - needed + 1 n-grams of either set, those of the one that ends first are missing in the other
