@@ -104,6 +104,12 @@ def test_many_variants_of_a_text_match_brute_force(spark, monkeypatch, block):
     assert_grouped(spark, variants(bases=3, documents=200, edits=6))
 
 
+def test_frequent_ngrams_stand_out_among_a_billion():
+    """An n-gram of a long list hardly ever counts among the rarest of a text, whatever else shares its count."""
+    others = np.random.default_rng(1).poisson(1.4e9 / ngram_join.COUNTS, 1_000_000)
+    assert np.mean(others + ngram_join.LONG_LIST < np.quantile(others, 0.15)) < 0.0005
+
+
 def test_lists_in_parts_match_brute_force(spark, monkeypatch):
     """Texts with many exact copies and one near copy: two sets, whose common n-grams are sorted in two parts."""
     monkeypatch.setattr(ngram_join, "LIST_ROWS", 5)

@@ -29,8 +29,9 @@ from tidemark.llm.components import connected_components
 from tidemark.llm.storage import cut_lineage, semi_join
 from tidemark.llm.words import mix, sequence_hashes, signed, slices, split_words
 
-#: Counts in the frequency table, and how many of them travel in one row.
-COUNTS = 1 << 20
+#: Counts in the frequency table, and how many of them travel in one row. Where many n-grams share a count, frequent
+#: ones pass for rare, and the long lists that they then have join unrelated documents to one large family.
+COUNTS = 1 << 22
 COUNTS_IN_ROW = 1 << 16
 #: Rows of one n-gram that are sorted in one task, and pairs in a block on average.
 LIST_ROWS = 50_000
