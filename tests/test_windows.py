@@ -26,3 +26,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_window_job_matches_sql(spark, small_dir, job, sql):
     assert assert_same_rows(job(spark, small_dir), sql, small_dir) > 0
+
+
+def test_clicks_are_not_repeated_to_count_visitors(spark, small_dir, capsys):
+    W.sliding_pv_per_uv(spark, small_dir).explain()
+    assert "Expand" not in capsys.readouterr().out
+    W.sliding_user_count(spark, small_dir).explain()
+    assert "Expand" in capsys.readouterr().out  # how the plan shows rows that are repeated per window
