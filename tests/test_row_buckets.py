@@ -10,6 +10,7 @@ import pytest
 from tests.oracle import assert_same_rows
 from tidemark.operators.buckets import BUCKET, deal, with_row_bucket
 from tidemark.plans import clicks, timers, traffic
+from tidemark.sources.clicks import distinct_clicks
 from tidemark.sources.tables import read_table
 
 
@@ -43,3 +44,9 @@ def test_tasks_take_a_bounded_number_of_rows(spark):
     parts = [[r.key for r in part] for part in deal(rows, 20_000, "key", task_rows=500).rdd.glom().collect()]
     assert sum(map(len, parts)) == 20_000 and max(map(len, parts)) < 1_000
     assert sum(len(set(part)) for part in parts) == 10_000
+
+
+def test_redeliveries_are_removed_in_bounded_tasks(spark):
+    log = spark.range(10_000).selectExpr("id div 2 as seq", "'Ida' as user_name")
+    parts = distinct_clicks(log, "user_name", task_rows=500).rdd.glom().map(len).collect()
+    assert sum(parts) == 5_000 and len(parts) == 20 and max(parts) < 500

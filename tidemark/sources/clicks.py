@@ -12,22 +12,26 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import ascii_trim, strict_long
 from tidemark.functions.time import ms_to_ts
+from tidemark.operators.buckets import TASK_ROWS, deal
 
 CLICK_LOG_SCHEMA = "seq BIGINT, user_name STRING, url STRING, ts_ms BIGINT, arrival_ms BIGINT"
 CLICK_LINES_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
 
 
-def distinct_clicks(log: DataFrame, *columns: str) -> DataFrame:
+def distinct_clicks(log: DataFrame, *columns: str, task_rows: int = TASK_ROWS) -> DataFrame:
     """One row per ``seq``: drop at-least-once redeliveries.
 
     Rows sharing a ``seq`` are identical copies, so a plain ``distinct`` over the kept
     columns (``seq`` always among them) removes exactly the redeliveries. It plans as
-    a hash aggregate with map-side combining, and its shuffle is keyed by the whole
-    row, unique ``seq`` included, so it stays balanced whatever the user or URL skew.
-    ``columns`` prunes before the shuffle.
+    a hash aggregate, and its shuffle is keyed by the unique ``seq``, so it stays
+    balanced whatever the user or URL skew. Large logs are dealt over tasks of about
+    ``task_rows`` rows, which bounds the memory of a task and of what it does next with
+    its clicks. ``columns`` prunes before the shuffle.
     """
     cols = ["seq", *[c for c in columns if c != "seq"]] if columns else log.columns
-    return log.select(*cols).distinct()
+    rows = log.count()
+    log = log.select(*cols)
+    return (deal(log, rows, "seq", task_rows=task_rows) if rows > task_rows else log).distinct()
 
 
 def with_event_time(clicks: DataFrame, ts_ms: str = "ts_ms", name: str = "ts") -> DataFrame:
