@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
+from tidemark.operators.layout import write_by_rule
 from tidemark.operators.series import unbroken_series, with_mean_before
 from tidemark.plans import clicks, lateness, layout, text, windows
 from tidemark.sources.clicks import CLICK_LOG_SCHEMA
@@ -63,6 +64,16 @@ def test_partitions_follow_the_rule(spark, small_dir):
     assert {(r.n, r.right) for r in parts.collect()} == {(1, True)}
 
 
+def test_no_task_writes_many_rows_of_a_partition(spark, tmp):
+    # Nearly all rows are of one partition.
+    df = spark.range(10_000).withColumn("small", F.when(F.col("id") % 100 == 0, F.col("id") % 7).otherwise(9))
+    write_by_rule(df, f"{tmp}/parts", F.col("small"), task_rows=1_000)
+    found = spark.read.parquet(f"{tmp}/parts")
+    files = found.groupBy("part_no", F.input_file_name()).count().collect()
+    assert max(r["count"] for r in files) < 2_000 and len(files) < 30
+    assert found.count() == 10_000 and found.filter("small <> part_no").isEmpty()
+
+
 def test_clicks_without_a_key_close_windows(spark, tmp):
     # Invented clicks: only the last one, without user or url, is late enough to close the first window.
     rows = [(1, "Ida", "./a", 1_000, 1_000), (2, "Ida", "./a", 2_000, 2_000), (3, None, None, 60_000, 60_000)]

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.buckets import TASK_ROWS
+
 
 def partition_by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
     """Hash-partition into ``n`` partitions so that equal keys (NULL included) share one."""
@@ -31,12 +33,15 @@ def partition_by_expr(df: DataFrame, n: int, expr: Column) -> DataFrame:
     return df.repartitionById(n, expr)
 
 
-def write_by_rule(df: DataFrame, path: str, rule: Column, name: str = "part_no") -> None:
+def write_by_rule(df: DataFrame, path: str, rule: Column, name: str = "part_no", task_rows: int = TASK_ROWS) -> None:
     """Write a new folder with one partition for each value of ``rule``.
 
-    Partitions are folders, not tasks: a large one is written by many tasks, into several files.
+    Partitions are folders, not tasks: a large one is written by many tasks, into several files, and a task of about
+    ``task_rows`` rows may write several small ones.
     """
-    df.withColumn(name, rule).hint("rebalance", name).write.partitionBy(name).parquet(path)
+    tasks = max(1, -(-df.count() // task_rows))
+    placed = df.withColumn(name, rule).withColumn("_position", F.monotonically_increasing_id())
+    placed.repartitionByRange(tasks, name, "_position").drop("_position").write.partitionBy(name).parquet(path)
 
 
 def with_partition_id(df: DataFrame, name: str = "part_no") -> DataFrame:
