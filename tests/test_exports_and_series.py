@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -12,6 +13,7 @@ from tests.oracle import assert_same_rows
 from tidemark.operators.layout import write_by_rule
 from tidemark.operators.series import unbroken_series, with_mean_before
 from tidemark.plans import clicks, lateness, layout, text, windows
+from tidemark.session import checkpoint_root
 from tidemark.sources.clicks import CLICK_LOG_SCHEMA
 from tidemark.sources.escaped import read_escaped, write_escaped
 
@@ -47,6 +49,18 @@ def test_the_click_log_comes_back_from_its_export(spark, small_dir, tmp):
     assert back.exceptAll(log).count() == log.exceptAll(back).count() == 0
 
 
+def test_writers_of_few_files_read_packed_rows(spark, tmp):
+    known = set(glob.glob(f"{checkpoint_root(spark)}/packed-rows-*"))
+    log = spark.range(200_000).select("id", F.lit("Ida").alias("user_name"), (F.col("id") * 997 + 1_772_409_601_586).alias("ts_ms"))
+    write_escaped(log, f"{tmp}/log", 2)
+    size = lambda pattern: [os.path.getsize(f) for f in glob.glob(pattern)]
+    lines = size(f"{tmp}/log/part-*")
+    packed, = set(glob.glob(f"{checkpoint_root(spark)}/packed-rows-*")) - known
+    assert len(lines) == 2 and max(lines) < 2 * min(lines)
+    assert 4 * sum(size(f"{packed}/part-*")) < sum(lines)
+    assert read_escaped(spark, f"{tmp}/log", log.schema).exceptAll(log).count() == 0
+
+
 def test_means_are_whole_across_chunks(spark):
     counts = spark.createDataFrame([(-5, 4), (0, 10), (3, 1), (9, 7)], "step long, pv long")
     series = {r.step: (r.pv, r.baseline) for r in with_mean_before(unbroken_series(counts, "step", "pv"), "step", "pv", 3, chunk=4).collect()}

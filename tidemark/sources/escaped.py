@@ -8,22 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
+from tidemark.session import new_run_folder
+
+#: Rows of a packed file: some megabytes, which Spark reads in one piece.
+PACKED_ROWS = 1 << 18
 _NULL = r"\N"
 _ESCAPES = [("\t", r"\t"), ("\n", r"\n"), ("\r", r"\r")]
 
 
-def escaped_line(*columns: str) -> Column:
-    """The columns of a row as one line."""
-
-    def field(name: str) -> Column:
-        text = F.replace(F.col(name).cast("string"), F.lit("\\"), F.lit("\\\\"))
-        for plain, written in _ESCAPES:
-            text = F.replace(text, F.lit(plain), F.lit(written))
-        return F.coalesce(text, F.lit(_NULL))
-
-    return F.concat_ws("\t", *map(field, columns))
+def _escaped(field: Column) -> Column:
+    text = F.replace(field.cast("string"), F.lit("\\"), F.lit("\\\\"))
+    for plain, written in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(written))
+    return text
 
 
 def _unescaped(field: Column) -> Column:
@@ -37,10 +36,27 @@ def _unescaped(field: Column) -> Column:
     return F.when(field != _NULL, F.array_join(pieces, "\\"))
 
 
+def _in_tasks(df: DataFrame, tasks: int) -> DataFrame:
+    """The rows in so many tasks of about equal size, by way of packed files below the checkpoint folder.
+
+    Columns of rows that stay in order take a fraction of the bytes that the same rows take in a shuffle.
+    """
+    folder = new_run_folder(df.sparkSession, "packed-rows")
+    # Version 2 of the format stores numbers by their differences.
+    df.write.options(maxRecordsPerFile=PACKED_ROWS, compression="zstd", **{"parquet.writer.version": "v2"}).parquet(folder)
+    packed = df.sparkSession.read.schema(df.schema).parquet(folder)
+    return packed.coalesce(tasks) if packed.rdd.getNumPartitions() >= tasks else packed.repartition(tasks)
+
+
 def write_escaped(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Write one line per row into a new folder, spread over ``files`` files if given."""
-    lines = df.select(escaped_line(*df.columns).alias("value"))
-    (lines.repartition(files) if files else lines).write.text(path)
+    """Write one line per row into a new folder, spread over ``files`` files if given.
+
+    A file has one writer. With few files, texts are escaped before by all tasks, and the writers only join the fields.
+    """
+    fields = df.select(*(F.col(f.name) if isinstance(f.dataType, NumericType) else _escaped(F.col(f.name)).alias(f.name) for f in df.schema))
+    fields = _in_tasks(fields, files) if files else fields
+    line = F.concat_ws("\t", *(F.coalesce(F.col(c).cast("string"), F.lit(_NULL)) for c in fields.columns))
+    fields.select(line.alias("value")).write.text(path)
 
 
 def read_escaped(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
