@@ -21,3 +21,12 @@ def test_components_equal_a_plain_search(spark, one_task):
     found = connected_components(spark.createDataFrame(edges, "a long, b long").repartition(5), one_task).collect()
     assert {r.node: r.component for r in found} == group and len(found) == len(group)
     assert connected_components(spark.createDataFrame([], "a long, b long"), one_task).count() == 0
+
+
+def test_few_links_take_few_jobs(spark):
+    context = spark.sparkContext
+    context.setJobGroup("chain of links", "")
+    found = connected_components(spark.range(1000).selectExpr("id as a", "id + 1 as b"))
+    assert found.filter("component = 0").count() == 1001
+    assert len(context.statusTracker().getJobIdsForGroup("chain of links")) < 12
+    context.setLocalProperty("spark.jobGroup.id", None)

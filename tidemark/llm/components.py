@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import cut_lineage
 
 
-#: This many links at most are searched by one task, which then shuffles nothing: about 16 MB.
+#: This many links at most are settled by one task: about 16 MB.
 ONE_TASK = 1_000_000
 
 
@@ -26,20 +30,39 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lower.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
 
 
+def _to_smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link every node of the task's edges to the smallest that they lead to."""
+    links = [np.stack([b.column("a").to_numpy(), b.column("b").to_numpy()]) for b in batches]
+    if links:
+        nodes, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
+        a, b = ends.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (apart := root[a] != root[b]).any():
+            a, b = a[apart], b[apart]
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        linked = root != np.arange(len(nodes))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[root[linked]])], names=["a", "b"])
+
+
 def connected_components(edges: DataFrame, one_task: int = ONE_TASK) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); the component is its smallest node.
 
     Loops and repeated edges do no harm; no edges give no rows. The number of passes grows with the logarithm
     of the longest chain (Kiveris et al., Connected components in MapReduce and beyond), and no node's
-    neighbours are gathered in one place. Once no more than ``one_task`` links are left, a pass is a single task.
+    neighbours are gathered in one place. Once no more than ``one_task`` links are left, a single task settles them.
     """
     edges = cut_lineage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
     state = None
     while True:
         found = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if tuple(found) == state:
+        few = 0 < found[0] <= one_task
+        if few:
+            edges = cut_lineage(edges.coalesce(1).mapInArrow(_to_smallest, edges.schema))
+        if few or tuple(found) == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         state = tuple(found)
-        edges = cut_lineage(_small_star(_large_star(edges.coalesce(1) if found[0] <= one_task else edges)))
+        edges = cut_lineage(_small_star(_large_star(edges)))

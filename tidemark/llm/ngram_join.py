@@ -102,15 +102,18 @@ def _documents_and_counts(length: int):
 
 def _add_counts(group: pa.Table) -> pa.Table:
     total = sum(np.frombuffer(c.as_py(), np.uint16).astype(np.int64) for c in group.column("counts"))
-    return pa.table({"block": group.column("block")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+    narrow = total.astype(np.min_scalar_type(total.max()))
+    return pa.table({"block": group.column("block")[:1], "counts": pa.array([narrow.tobytes()], pa.binary())})
 
 
 def _frequencies(rows: DataFrame) -> np.ndarray:
-    """The counts of all tasks added up: a table of fixed size."""
-    table = np.zeros(COUNTS, np.int64)
-    for row in rows.groupBy("block").applyInArrow(_add_counts, "block int, counts binary").collect():
+    """The counts of all tasks added up: a table of fixed size, in numbers no wider than the largest count needs."""
+    found = rows.groupBy("block").applyInArrow(_add_counts, "block int, counts binary").collect()
+    width = lambda row: len(row["counts"]) // COUNTS_IN_ROW
+    table = np.zeros(COUNTS, f"u{max(map(width, found), default=1)}")
+    for row in found:
         at = row["block"] * COUNTS_IN_ROW
-        table[at : at + COUNTS_IN_ROW] = np.frombuffer(row["counts"], np.int64)
+        table[at : at + COUNTS_IN_ROW] = np.frombuffer(row["counts"], f"u{width(row)}")
     return table
 
 
@@ -131,7 +134,7 @@ def _rarest_ngrams(length: int, percent: int, table) -> object:
                 taken = np.zeros(len(ids), np.int64)
                 taken[first] = np.where(sizes[first] > 0, sizes[first] - _needed(sizes[first], percent) + 1, 0)
                 rows = np.repeat(np.arange(len(ids)), sizes)
-                often = counts[(hashes % np.uint64(COUNTS)).astype(np.int64)]
+                often = counts[(hashes % np.uint64(COUNTS)).astype(np.int64)].astype(np.int64)
                 order = np.lexsort((hashes, often, rows))
                 rank = np.arange(len(hashes)) - bounds[rows]
                 keep = order[rank < taken[rows]]
