@@ -39,6 +39,22 @@ def test_results_do_not_depend_on_the_cuts(spark, small_dir, job, sql, rows):
     assert_same_rows(job(spark, small_dir, rows), sql, small_dir)
 
 
+@pytest.mark.parametrize("bucket_rows", [2, 1000])
+def test_timers_count_each_click_once(spark, bucket_rows):
+    # Invented: copies of a click, a number that comes back at another time, clicks at one time, and a click when a timer fires.
+    rows = [(1, "Ida", 0), (1, "Ida", 0), (2, "Ida", 0), (3, "Ida", 10), (4, "Ida", 11), (4, "Ida", 25), (5, "", 3), (6, "Bo", -7), (6, "Bo", -7)]
+    log = spark.createDataFrame(rows, "seq long, user_name string, ts_ms long")
+    want = {(user, at + 10, len({(s, t) for s, u, t in rows if u == user and t <= at + 10})) for _, user, at in rows}
+    assert sorted(map(tuple, timers.count_upto_timers(log, 10, bucket_rows).collect())) == sorted(want)
+    assert timers.count_upto_timers(log.limit(0), 10, bucket_rows).collect() == []
+
+
+def test_timers_do_not_group_clicks_before_the_scan(spark, small_dir):
+    plan = timers.periodic_user_pv(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2  # for the running sum and for the sums of the buckets
+    assert not [line for line in plan.split("\n") if "Exchange" in line and "ts_ms" in line]
+
+
 def test_tasks_take_a_bounded_number_of_rows(spark):
     rows = spark.range(20_000).selectExpr("id div 2 as key", "id")
     parts = [[r.key for r in part] for part in deal(rows, 20_000, "key", task_rows=500).rdd.glom().collect()]

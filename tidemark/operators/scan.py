periodic_user_pv: shuffle clicks and timers once instead of grouping them first

Symptom: Reports ten seconds after each click shuffled about twenty times the size of the click log.
Evidence: Clicks were grouped per user and time, and timers made distinct, each in shuffles of their own. The running sum, the bucket sums and the search for very active users all repeated that.
Fix: Each delivery gives a click row and a timer row, and the running sum drops copies of both inside the shuffle that it needs anyway. Its tasks take half as many deliveries, as each makes two rows.
Effect: at 1 GB of input CPU 1626 -> 1103 s, shuffle 9.35 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.29 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1061 -> 890 MB; at 6 GB of input CPU 8297 -> 4868 s, shuffle 63.22 -> 22.65 GB, spill 0.07 -> 0.10 GB, read 6.24 -> 7.74 GB, longest task 43 -> 38 s, peak JVM execution memory of a task 2301 -> 1427 MB; with hot keys, at 1 GB of input CPU 1548 -> 1063 s, shuffle 8.82 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.26 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1531 -> 1057 MB.

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tidemark.operators.buckets import deal
+from tidemark.operators.buckets import TASK_ROWS, deal
 
 _B = "_scan_bucket"
 _RN = "_scan_rn"
@@ -65,12 +65,13 @@ def keyed_scan(
     bucket: Column | Sequence[Column],
     aggs: Sequence[Running],
     distinct_rows: bool = False,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Attach running aggregates per ``keys`` along ``order`` (ascending, total order).
 
     With ``distinct_rows`` exact duplicate rows are removed first, inside the scan's
     own ``(key, bucket)`` partitioning (copies share key and bucket), so the input is
-    shuffled once for both the de-duplication and the scan.
+    shuffled once for both the de-duplication and the scan, in tasks of about ``task_rows`` rows.
 
     ``bucket`` (one column, or several compared left to right) must be
     non-decreasing along ``order`` within a key. ``keys`` may be
@@ -91,7 +92,7 @@ def keyed_scan(
         for n in bcols
     })
     if distinct_rows:
-        data = deal(data, df.count(), *keys, *bcols).distinct()
+        data = deal(data, df.count(), *keys, *bcols, task_rows=task_rows).distinct()
     w_local = Window.partitionBy(*keys, *bcols).orderBy(*order)
     w_bucket = Window.partitionBy(*keys).orderBy(*bcols)
     order_struct = F.struct(*[F.col(c) for c in order])

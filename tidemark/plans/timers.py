@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.buckets import BUCKET, BUCKET_ROWS, with_row_bucket
+from tidemark.operators.buckets import BUCKET, BUCKET_ROWS, TASK_ROWS, with_row_bucket
 from tidemark.operators.scan import Running, keyed_scan
 from tidemark.sources.clicks import distinct_clicks
 from tidemark.sources.tables import read_table
@@ -25,21 +25,18 @@ def _user_clicks(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
 def count_upto_timers(deliveries: DataFrame, delay_ms: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """For every distinct ``(user_name, ts_ms + delay)`` timer, the user's clicks up to it.
 
-    ``deliveries`` may still hold redelivered copies (same ``seq``): clicks are counted
-    per ``(user, ts_ms)`` as distinct ``seq`` values, and timers are a distinct set, so
-    no separate de-duplication shuffle is needed. Timers and click counts are then
-    merged in time order (clicks before timers at equal times, since ``<=`` counts)
-    and a skew-safe running sum gives each timer its count. No per-timer range join.
+    ``deliveries`` may still hold redelivered copies (same ``seq``). Each delivery gives a
+    click and a timer, which are merged in time order (clicks before timers at equal times,
+    since ``<=`` counts), and a skew-safe running sum gives each timer its count. The scan
+    drops copies of both inside its own shuffle, so clicks are not grouped before it. No
+    per-timer range join. A delivery makes two rows, so a task takes half as many deliveries.
     """
-    clicks = deliveries
-    at_time = clicks.groupBy("user_name", F.col("ts_ms").alias("t")).agg(F.count_distinct("seq").alias("c"))
-    events = at_time.select("user_name", "t", F.lit(0).alias("kind"), "c").unionByName(
-        clicks.select("user_name", (F.col("ts_ms") + delay_ms).alias("t")).distinct()
-        .select("user_name", "t", F.lit(1).alias("kind"), F.lit(0).cast("bigint").alias("c"))
-    )
+    events = deliveries.select("user_name", F.stack(
+        F.lit(2), F.col("ts_ms"), F.lit(0), F.col("seq"), F.col("ts_ms") + delay_ms, F.lit(1), F.lit(None),
+    ).alias("t", "kind", "seq"))
     scanned = keyed_scan(
         with_row_bucket(events, ["user_name"], "t", bucket_rows), ["user_name"], ["t", "kind"], F.col(BUCKET),
-        [Running("pv", "sum", F.col("c"))],
+        [Running("pv", "sum", F.col("seq").isNotNull().cast("bigint"))], distinct_rows=True, task_rows=TASK_ROWS // 2,
     )
     return scanned.where(F.col("kind") == 1).select("user_name", F.col("t").alias("timer_ms"), "pv")
 
