@@ -66,6 +66,35 @@ def test_exact_closed_windows_match_batch_and_restart(spark, small_dir, tmp, key
     assert got and got == want
 
 
+def test_clicks_of_a_batch_meet_the_watermark_once(spark, small_dir, tmp, monkeypatch):
+    from tidemark.streaming import exact_windows as E
+
+    met, scan = spark.sparkContext.accumulator(0), E.with_watermark_at_arrival
+
+    @F.udf("long")
+    def counted(seq):
+        met.add(1)
+        return seq
+
+    monkeypatch.setattr(E, "with_watermark_at_arrival", lambda *a, **k: scan(*a, **k).withColumn("seq", counted("seq")))
+    clicks = spark.read.parquet(os.path.join(small_dir, "click_log.parquet"))
+    E.close_windows_batch(clicks, 0, tmp, "url", 10_000, 5_000, 5_000)
+    assert met.value == clicks.count()
+
+
+def test_windows_close_over_batches_without_keys_or_clicks(spark, tmp):
+    from tidemark.streaming.exact_windows import close_windows_batch, closed_windows, late_clicks
+
+    # Invented clicks: one without a user closes the first window, so the next one there is late; the last batch is empty.
+    batches = [[(1, "Ida", 1_000), (2, None, 60_000)], [(3, "Ida", 2_000), (4, "Bo", 50_000), (5, "Bo", 80_000)], []]
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame(rows, "seq long, user_name string, ts_ms long")
+        close_windows_batch(batch, number, tmp, "user_name", 10_000, 10_000, 5_000)
+    found = closed_windows(spark, tmp).select(F.unix_millis("window_start"), "user_name", "cnt").collect()
+    assert sorted(map(tuple, found)) == [(0, "Ida", 1), (50_000, "Bo", 1)]
+    assert [r.seq for r in late_clicks(spark, tmp).collect()] == [3]
+
+
 def test_native_watermark_windows_emit_once(spark, small_dir, tmp):
     src = os.path.join(small_dir, "click_log.parquet")
     land = os.path.join(tmp, "in")

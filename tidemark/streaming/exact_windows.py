@@ -59,15 +59,16 @@ def close_windows_batch(batch: DataFrame, batch_id: int, root: str, key: str, si
     """Process one micro-batch of clicks (``seq, ts_ms, key``)."""
     spark = batch.sparkSession
     prev_high = _high_before(spark, root, batch_id)
-    rows = batch.select("seq", "ts_ms", key).persist()
+    # Row-level watermark: earlier batches enter as one synthetic leading row.
+    seeded = batch.select("seq", "ts_ms", key)
+    if prev_high is not None:
+        seeded = seeded.unionByName(
+            spark.createDataFrame([(-1 << 62, prev_high, None)], f"seq BIGINT, ts_ms BIGINT, {key} STRING")
+        )
+    # Kept, as the counts, the late clicks and the new largest event time all come from it.
+    marked = with_watermark_at_arrival(seeded, delay_ms=delay_ms).persist()
     try:
-        # Row-level watermark: earlier batches enter as one synthetic leading row.
-        seeded = rows
-        if prev_high is not None:
-            seeded = rows.unionByName(
-                spark.createDataFrame([(-1 << 62, prev_high, None)], f"seq BIGINT, ts_ms BIGINT, {key} STRING")
-            )
-        tagged = with_watermark_at_arrival(seeded, delay_ms=delay_ms).where(
+        tagged = marked.where(
             (F.col("seq") != F.lit(-1 << 62)) & F.col(key).isNotNull()  # clicks without a key only move the watermark
         )
         n = size_ms // slide_ms
@@ -89,9 +90,7 @@ def close_windows_batch(batch: DataFrame, batch_id: int, root: str, key: str, si
             F.timestamp_millis("end_ms").alias("window_end"), "wm",
         ).write.mode("overwrite").parquet(_folder(root, "late", batch_id))
 
-        batch_high = rows.agg(F.max("ts_ms").alias("h")).first()["h"]
-        highs = [h for h in (prev_high, batch_high) if h is not None]
-        high = max(highs) if highs else None
+        high = marked.agg(F.max("ts_ms").alias("h")).first()["h"]  # of earlier batches too, by the leading row
         spark.createDataFrame([(high,)], "high BIGINT").write.mode("overwrite").parquet(
             _folder(root, "high", batch_id)
         )
@@ -109,7 +108,7 @@ def close_windows_batch(batch: DataFrame, batch_id: int, root: str, key: str, si
             key, F.col("cnt").cast("bigint").alias("cnt"),
         ).write.mode("overwrite").parquet(_folder(root, "closed", batch_id))
     finally:
-        rows.unpersist()
+        marked.unpersist()
 
 
 def start_exact_closed_windows(clicks: DataFrame, root: str, checkpoint: str, key: str, size_ms: int,
