@@ -82,6 +82,23 @@ def test_clicks_of_a_batch_meet_the_watermark_once(spark, small_dir, tmp, monkey
     assert met.value == clicks.count()
 
 
+def test_closed_windows_read_each_click_of_the_source_once(spark, small_dir, tmp):
+    from tidemark.streaming.exact_windows import start_exact_closed_windows
+
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(seq):
+        read.add(1)
+        return seq
+
+    land = os.path.join(tmp, "in")
+    _land_parquet(os.path.join(small_dir, "click_log.parquet"), land, 1, "seq", 0, 1)
+    clicks = click_stream(spark, land, 1).withColumn("seq", counted("seq"))
+    _run(start_exact_closed_windows(clicks, os.path.join(tmp, "root"), os.path.join(tmp, "ck"), "url", 10_000, 5_000, 5_000))
+    assert read.value == spark.read.parquet(land).count()
+
+
 def test_windows_close_over_batches_without_keys_or_clicks(spark, tmp):
     from tidemark.streaming.exact_windows import close_windows_batch, closed_windows, late_clicks
 

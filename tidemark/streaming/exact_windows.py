@@ -120,8 +120,13 @@ def start_exact_closed_windows(clicks: DataFrame, root: str, checkpoint: str, ke
     seen = SeenClicks(clicks.sparkSession, _folder(root, "seen"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with seen.new_clicks(batch_id, batch) as new:
-            close_windows_batch(new, batch_id, root, key, size_ms, slide, delay_ms)
+        # Kept, as the memory of seen clicks looks at the batch twice: the source is read once, and only what is needed.
+        clicks = batch.select("seq", "ts_ms", key).persist()
+        try:
+            with seen.new_clicks(batch_id, clicks) as new:
+                close_windows_batch(new, batch_id, root, key, size_ms, slide, delay_ms)
+        finally:
+            clicks.unpersist()
 
     return (clicks.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
             .trigger(availableNow=True).start())
